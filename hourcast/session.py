@@ -3,7 +3,7 @@
 Jobs that must write tables (the readings table, quarantine tables, model
 versions, stream sinks and checkpoints) write them under a *store* folder.
 On a cluster this folder must be shared storage; it is taken, in order, from
-the session setting ``hourcast.store`` or from a ``hourcast-store`` folder
+the session setting ``spark.hourcast.store`` or from a ``hourcast-store`` folder
 under ``spark.checkpoint.dir``.  Only a local-mode session with neither set
 gets a fresh folder of its own under the system temporary directory.
 """
@@ -16,7 +16,7 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-STORE_CONF = "hourcast.store"
+STORE_CONF = "spark.hourcast.store"
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 

@@ -39,7 +39,7 @@ def spark():
         **{
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": os.path.join(work, "checkpoints"),
-            "hourcast.store": os.path.join(work, "store"),
+            "spark.hourcast.store": os.path.join(work, "store"),
             "spark.driver.memory": "4g",
         },
     )
