@@ -26,8 +26,7 @@ def decode_message(value: str | Column) -> Column:
     strictly as ``yyyy-MM-ddTHH:mm[:ss]``.
     """
     v = col_of(value)
-    text = v.cast("string")
-    m = F.from_json(text, MESSAGE, {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true"})
+    m = F.from_json(v.cast("string"), MESSAGE, {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true"})
     return F.struct(
         parse_local_datetime(m["timestamp"]).alias("timestamp"),
         m["temperature"].alias("temperature"),
@@ -37,6 +36,30 @@ def decode_message(value: str | Column) -> Column:
     )
 
 
+def decoded_fields(df, value: str = "value", keep=()):
+    """``keep`` columns plus the five decoded fields, parsing each message once.
+
+    The JSON is parsed into one struct column in its own projection, which
+    the optimizer keeps separate instead of inlining the parse into every
+    field that reads it.
+    """
+    parsed = df.select(
+        *keep,
+        F.from_json(
+            F.col(value).cast("string"), MESSAGE, {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true"}
+        ).alias("_json"),
+    )
+    j = F.col("_json")
+    return parsed.select(
+        *keep,
+        parse_local_datetime(j["timestamp"]).alias("timestamp"),
+        j["temperature"].alias("temperature"),
+        j["humidity"].alias("humidity"),
+        j["latitude"].alias("latitude"),
+        j["longitude"].alias("longitude"),
+    )
+
+
 def encode_message(
     timestamp: str | Column,
     temperature: str | Column,

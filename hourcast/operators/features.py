@@ -185,3 +185,34 @@ def error_summary(scored: DataFrame, keys: Sequence[str] = STATION, predicted: s
         (F.col("_sq") / F.col("windows")).alias("mse"),
         F.sqrt(F.col("_sq") / F.col("windows")).alias("rmse"),
     )
+
+
+def scalers_wide(scalers: DataFrame, keys: Sequence[str] = STATION, columns: Sequence[str] = FEATURES) -> DataFrame:
+    """Long per-series scalers -> one row per series with ``<c>_mean/_scale`` and ``y_mean/y_scale``."""
+    aggs = []
+    for c in columns:
+        sel = F.col("feature") == c
+        aggs += [F.max(F.when(sel, F.col("mean"))).alias(f"{c}_mean"), F.max(F.when(sel, F.col("scale"))).alias(f"{c}_scale")]
+    t = F.col("feature") == "temperature"
+    aggs += [F.max(F.when(t, F.col("mean"))).alias("y_mean"), F.max(F.when(t, F.col("scale"))).alias("y_scale")]
+    return scalers.groupBy(*keys).agg(*aggs)
+
+
+def pooled_scalers(split: DataFrame, columns: Sequence[str] = FEATURES) -> list[tuple[str, str, float, float, int]]:
+    """Global (scaler, feature, mean, scale, n_samples) rows over all series' train rows.
+
+    A single aggregation whose result is a handful of numbers.
+    """
+    train = split.filter(F.col("split") == TRAIN)
+    aggs = [F.count(F.lit(1)).alias("n")]
+    for c in columns:
+        aggs += [F.avg(c).alias(f"{c}_m"), F.stddev_pop(c).alias(f"{c}_s")]
+    r = train.agg(*aggs).collect()[0]
+    rows = []
+    for c in columns:
+        s = r[f"{c}_s"]
+        s = 1.0 if s is None or s == 0 else float(s)
+        rows.append(("X", c, float(r[f"{c}_m"]) if r[f"{c}_m"] is not None else 0.0, s, int(r["n"])))
+    t = next(x for x in rows if x[1] == "temperature")
+    rows.append(("y", "temperature", t[2], t[3], t[4]))
+    return rows

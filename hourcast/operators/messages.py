@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourcast.functions import quality
-from hourcast.functions.codec import MESSAGE_FIELDS, decode_message
+from hourcast.functions.codec import MESSAGE_FIELDS, decoded_fields
 from hourcast.functions.time import hour_start, ntz_epoch_seconds, one_hour, utc_day, utc_wall_clock
 
 RECORD_ID = ("topic", "partition", "offset")
@@ -19,7 +19,7 @@ RECORD_ID = ("topic", "partition", "offset")
 
 def decode_records(records: DataFrame, keep: tuple[str, ...] = RECORD_ID) -> DataFrame:
     """One row per record: ``keep`` columns then the five decoded reading fields."""
-    return records.select(*keep, decode_message("value").alias("_m")).select(*keep, "_m.*")
+    return decoded_fields(records, "value", keep)
 
 
 def classify_records(records: DataFrame) -> DataFrame:
@@ -28,12 +28,13 @@ def classify_records(records: DataFrame) -> DataFrame:
     Columns: topic, partition, offset, status, the five fields, raw, and the
     broker ``timestamp`` as ``broker_ts``.
     """
-    decoded = records.select(
+    base = records.select(
         *RECORD_ID,
         F.col("timestamp").alias("broker_ts"),
         F.col("value").cast("string").alias("raw"),
-        decode_message("value").alias("_m"),
-    ).select(*RECORD_ID, "broker_ts", "raw", "_m.*")
+        "value",
+    )
+    decoded = decoded_fields(base, "value", (*RECORD_ID, "broker_ts", "raw"))
     return decoded.select(*RECORD_ID, quality.status().alias("status"), *MESSAGE_FIELDS, "raw", "broker_ts")
 
 

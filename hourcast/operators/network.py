@@ -70,26 +70,98 @@ def init_params(seed: int, n_features: int = 4, units: int = 64, dense: int = 32
 
 
 def _sigmoid(z):
-    return 0.5 * (np.tanh(0.5 * z) + 1.0)
+    return _sigmoid_(np.array(z, dtype=np.result_type(z, np.float32), copy=True))
 
 
-def forward(params: dict[str, np.ndarray], x: np.ndarray) -> np.ndarray:
-    """Scaled forecasts ``[batch, horizon]`` for inputs ``x`` ``[batch, steps, features]``."""
-    K, R, b = params["lstm/kernel"], params["lstm/recurrent_kernel"], params["lstm/bias"]
-    units = R.shape[0]
-    x = np.asarray(x, dtype=np.float32)
+def _tanh(z):
+    return _tanh_(np.array(z, dtype=np.result_type(z, np.float32), copy=True))
+
+
+def _input_terms(x: np.ndarray, K: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``x @ K + b`` for every step, time-major ``[steps, batch, 4*units]``.
+
+    One 2-D product over all (step, row) pairs; a batched 3-D product with
+    an inner dimension of 4 is far slower in NumPy.
+    """
+    n, steps, nf = x.shape
+    tm = np.ascontiguousarray(x.transpose(1, 0, 2)).reshape(steps * n, nf)
+    out = tm @ K
+    out += b
+    return out.reshape(steps, n, K.shape[1])
+
+
+def _sigmoid_(z: np.ndarray) -> np.ndarray:
+    """Logistic function computed in place."""
+    with np.errstate(over="ignore"):
+        np.negative(z, out=z)
+        np.exp(z, out=z)
+    z += 1.0
+    np.reciprocal(z, out=z)
+    return z
+
+
+def _tanh_(z: np.ndarray) -> np.ndarray:
+    """Hyperbolic tangent computed in place, as 2*sigmoid(2z) - 1."""
+    z *= 2.0
+    _sigmoid_(z)
+    z *= 2.0
+    z -= 1.0
+    return z
+
+
+def _sigmoid(z):
+    return _sigmoid_(np.array(z, dtype=np.result_type(z, np.float32), copy=True))
+
+
+def _tanh(z):
+    return _tanh_(np.array(z, dtype=np.result_type(z, np.float32), copy=True))
+
+
+def _doubled_cell_gate(K, R, b, u):
+    """Copies of the LSTM tensors with the cell-gate block doubled.
+
+    Then one sigmoid over all four gate blocks yields sigmoid(2 z_g) for
+    the cell gate, and tanh(z_g) = 2 sigmoid(2 z_g) - 1 needs no second pass.
+    """
+    dt_ = np.result_type(K, np.float32)
+    K2, R2, b2 = K.astype(dt_).copy(), R.astype(dt_).copy(), b.astype(dt_).copy()
+    for a in (K2, R2):
+        a[:, 2 * u : 3 * u] *= 2.0
+    b2[2 * u : 3 * u] *= 2.0
+    return K2, R2, b2
+
+
+def _forward_chunk(x, K2, R2, b2, u):
     n, steps, _ = x.shape
-    xk = x @ K + b
-    h = np.zeros((n, units), dtype=np.float32)
-    c = np.zeros((n, units), dtype=np.float32)
+    xk = _input_terms(x, K2, b2)
+    h = np.zeros((n, u), dtype=np.float32)
+    c = np.zeros((n, u), dtype=np.float32)
+    tc = np.empty_like(c)
     for t in range(steps):
-        z = xk[:, t] + h @ R
-        i = _sigmoid(z[:, :units])
-        f = _sigmoid(z[:, units : 2 * units])
-        g = np.tanh(z[:, 2 * units : 3 * units])
-        o = _sigmoid(z[:, 3 * units :])
-        c = f * c + i * g
-        h = o * np.tanh(c)
+        z = xk[t]
+        z += h @ R2
+        _sigmoid_(z)
+        g = z[:, 2 * u : 3 * u]
+        g *= 2.0
+        g -= 1.0
+        c *= z[:, u : 2 * u]
+        c += z[:, :u] * g
+        np.copyto(tc, c)
+        h = z[:, 3 * u :] * _tanh_(tc)
+    return h
+
+
+def forward(params: dict[str, np.ndarray], x: np.ndarray, chunk: int = 512) -> np.ndarray:
+    """Scaled forecasts ``[batch, horizon]`` for inputs ``x`` ``[batch, steps, features]``.
+
+    Rows are processed in chunks small enough for the step arrays to stay in cache.
+    """
+    R = params["lstm/recurrent_kernel"]
+    u = R.shape[0]
+    K2, R2, b2 = _doubled_cell_gate(params["lstm/kernel"], R, params["lstm/bias"], u)
+    x = np.asarray(x, dtype=np.float32)
+    hs = [_forward_chunk(x[i : i + chunk], K2, R2, b2, u) for i in range(0, len(x), chunk)]
+    h = np.concatenate(hs) if hs else np.zeros((0, u), dtype=np.float32)
     a = np.maximum(h @ params["dense/kernel"] + params["dense/bias"], 0.0)
     return a @ params["dense_1/kernel"] + params["dense_1/bias"]
 
@@ -104,18 +176,20 @@ def loss_and_grads(
     x = np.asarray(x, dtype=np.float32)
     y = np.asarray(y, dtype=np.float32)
     n, steps, _ = x.shape
-    xk = x @ K + b
+    K2, R2, b2 = _doubled_cell_gate(K, R, b, u)
+    xk = _input_terms(x, K2, b2)
     h = np.zeros((n, u), dtype=np.float32)
     c = np.zeros((n, u), dtype=np.float32)
     hs, cs, gates = [h], [c], []
     for t in range(steps):
-        z = xk[:, t] + h @ R
-        i = _sigmoid(z[:, :u])
-        f = _sigmoid(z[:, u : 2 * u])
-        g = np.tanh(z[:, 2 * u : 3 * u])
-        o = _sigmoid(z[:, 3 * u :])
+        z = xk[t]
+        z += h @ R2
+        _sigmoid_(z)
+        i, f, g, o = z[:, :u], z[:, u : 2 * u], z[:, 2 * u : 3 * u], z[:, 3 * u :]
+        g *= 2.0
+        g -= 1.0
         c = f * c + i * g
-        tc = np.tanh(c)
+        tc = _tanh_(c.copy())
         h = o * tc
         gates.append((i, f, g, o, tc))
         hs.append(h)
@@ -139,9 +213,8 @@ def loss_and_grads(
     grads["dense/bias"] = dpre.sum(0)
     dh = (dpre @ D1.T) * mask
     dc = np.zeros_like(dh)
-    dK = np.zeros_like(K)
     dR = np.zeros_like(R)
-    db = np.zeros_like(b)
+    dzs = np.empty((steps, n, 4 * u), dtype=dh.dtype)
     for t in range(steps - 1, -1, -1):
         i, f, g, o, tc = gates[t]
         c_prev, h_prev = cs[t], hs[t]
@@ -153,11 +226,15 @@ def loss_and_grads(
         dz = np.concatenate(
             [di * i * (1.0 - i), df * f * (1.0 - f), dg * (1.0 - g * g), do * o * (1.0 - o)], axis=1
         )
-        dK += x[:, t].T @ dz
+        dzs[t] = dz
         dR += h_prev.T @ dz
-        db += dz.sum(0)
         dh = dz @ R.T
         dc = dc * f
+    # input-kernel and bias gradients for all steps in one product
+    xt = np.ascontiguousarray(x.transpose(1, 0, 2)).reshape(steps * n, -1)
+    dzf = dzs.reshape(steps * n, -1)
+    dK = xt.T @ dzf
+    db = dzf.sum(0)
     grads["lstm/kernel"] = dK
     grads["lstm/recurrent_kernel"] = dR
     grads["lstm/bias"] = db

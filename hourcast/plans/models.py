@@ -21,6 +21,7 @@ from hourcast.operators import registry as reg
 from hourcast.operators import scoring
 from hourcast.plans.common import load, store
 from hourcast.plans.training_data import FRACTION, HORIZON, STEPS, station_features
+from hourcast.session import ship_package
 from hourcast.sources.tables import append_batch
 
 ST = list(STATION)
@@ -144,6 +145,7 @@ def version_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     if not paths:
         return spark.createDataFrame([], schema)
     models = {p: (reg.load_weights(registry, p), reg.global_scalers(registry, p)) for p in paths}
+    ship_package(spark)
     shipped = spark.sparkContext.broadcast(models)
     windows = ft.sliding_windows(station_features(spark, tables_dir), ST, STEPS, HORIZON, FRACTION)
     val = windows.filter(F.col("split") == ft.VALIDATION).select("x", F.element_at("y", 1).alias("actual"))

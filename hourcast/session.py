@@ -78,3 +78,32 @@ def store_root(spark: SparkSession) -> str:
 def new_run_id(prefix: str = "run") -> str:
     """A unique id for one job run, used to tag appended rows."""
     return f"{prefix}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (once per application).
+
+    Tasks that run NumPy kernels (scoring, training) unpickle functions of
+    this package, so executors must be able to import it.  The package is
+    zipped once and distributed with ``addPyFile``.
+    """
+    import zipfile
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    out_dir = tempfile.mkdtemp(prefix="hourcast-pyfiles-")
+    archive = os.path.join(out_dir, "hourcast.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _, files in os.walk(pkg_dir):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(root, f)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)

@@ -17,7 +17,7 @@ from hourcast.sources.tables import append_batch
 
 def read_topic_stream(
     spark: SparkSession,
-    topic: str,
+    topic: str | None,
     brokers: str | None = None,
     folder: str | None = None,
     starting_offsets: str = "latest",
@@ -30,6 +30,8 @@ def read_topic_stream(
     ``starting_offsets="earliest"``; a restart resumes from the checkpoint.
     """
     if brokers:
+        if topic is None:
+            raise ValueError("a topic is required with Kafka")
         return (
             spark.readStream.format("kafka")
             .option("kafka.bootstrap.servers", brokers)
@@ -44,7 +46,8 @@ def read_topic_stream(
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
-    return reader.parquet(folder).filter(F.col("topic") == topic)
+    stream = reader.parquet(folder)
+    return stream if topic is None else stream.filter(F.col("topic") == topic)
 
 
 def publish_messages(
