@@ -10,10 +10,11 @@ import pandas as pd
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NA:
         return None
     if isinstance(v, float) and math.isnan(v):
-        return "NaN"
+        # pandas turns a null double into NaN on both sides, so NaN and null compare equal
+        return None
     if isinstance(v, (np.floating,)):
         return None if np.isnan(v) else float(v)
     if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
