@@ -276,3 +276,67 @@ def prediction_history(spark: SparkSession, tables_dir: str, n: int = 100) -> Da
     # numbering runs over at most n rows
     pos = F.row_number().over(Window.orderBy(*order)).cast("int")
     return top.select(pos.alias("position"), "pred_ts", "predicted_temperature")
+
+
+# ---------------------------------------------------------------------------
+# DuckDB statements of the same results, over views named after the tables.
+
+_COMPLETE = """
+WITH t AS (
+  SELECT path, tensor, min(CASE WHEN len("values") = list_product(shape) THEN 1 ELSE 0 END) AS ok
+  FROM model_tensors GROUP BY path, tensor),
+tp AS (SELECT path, count(*) AS tensors,
+              count(*) FILTER (WHERE ok = 1 AND tensor IN ('lstm/kernel', 'lstm/recurrent_kernel', 'lstm/bias',
+                'dense/kernel', 'dense/bias', 'dense_1/kernel', 'dense_1/bias')) AS good
+       FROM t GROUP BY path),
+sp AS (SELECT path, count(DISTINCT feature) FILTER (WHERE scaler = 'X' AND feature IN ('temperature', 'humidity', 'hour', 'dow')) AS x,
+              count(*) FILTER (WHERE scaler = 'y' AND feature = 'temperature') AS y
+       FROM model_scalers GROUP BY path)
+SELECT coalesce(tp.path, sp.path) AS path, coalesce(tensors, 0) AS tensors,
+       coalesce(good, 0) = 7 AND coalesce(x, 0) = 4 AND coalesce(y, 0) >= 1 AS complete
+FROM tp FULL OUTER JOIN sp ON tp.path = sp.path
+"""
+
+CURRENT_MODEL_SQL = f"""
+WITH c AS ({_COMPLETE}),
+cur AS (SELECT path, saved_at FROM model_versions ORDER BY saved_at DESC, path DESC LIMIT 1)
+SELECT cur.path, cur.saved_at, CAST(coalesce(c.tensors, 0) AS BIGINT) AS tensors, coalesce(c.complete, false) AS loadable
+FROM cur LEFT JOIN c ON cur.path = c.path
+"""
+
+REGISTRY_AUDIT_SQL = f"""
+WITH c AS ({_COMPLETE}),
+paths AS (SELECT path FROM model_versions UNION SELECT path FROM model_tensors
+          UNION SELECT path FROM model_scalers UNION SELECT path FROM model_metrics),
+cur AS (SELECT path FROM model_versions ORDER BY saved_at DESC, path DESC LIMIT 1)
+SELECT p.path,
+  (SELECT count(*) FROM model_versions v WHERE v.path = p.path) AS publishes,
+  (SELECT count(DISTINCT tensor) FROM model_tensors t WHERE t.path = p.path) AS tensors,
+  (SELECT count(*) FROM model_scalers s WHERE s.path = p.path) AS scaler_rows,
+  (SELECT count(*) FROM model_metrics m WHERE m.path = p.path) AS metric_rows,
+  coalesce(c.complete, false) AS complete,
+  p.path IN (SELECT path FROM cur) AS is_current
+FROM paths p LEFT JOIN c ON p.path = c.path
+"""
+
+METRICS_BY_VERSION_SQL = """
+WITH v AS (SELECT DISTINCT path, saved_at FROM model_versions),
+m AS (SELECT path, arg_max(mae, saved_at) AS mae, arg_max(rmse, saved_at) AS rmse, count(*) AS logged
+      FROM model_metrics GROUP BY path)
+SELECT v.path, v.saved_at, m.mae, m.rmse, coalesce(m.logged, 0) AS logged,
+       CAST(dense_rank() OVER (ORDER BY v.saved_at DESC) AS INTEGER) AS rank,
+       dense_rank() OVER (ORDER BY v.saved_at DESC) = 1 AS is_current
+FROM v LEFT JOIN m ON v.path = m.path
+"""
+
+VERSION_STAMP_SQL = """
+SELECT path, saved_at, strftime(saved_at, '%Y%m%dT%H%M%SZ') AS version,
+       ends_with(path, 'model_' || strftime(saved_at, '%Y%m%dT%H%M%SZ')) AS matches_path
+FROM model_metrics
+"""
+
+PREDICTION_HISTORY_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY pred_ts DESC, predicted_temperature DESC) AS INTEGER) AS position,
+       pred_ts, predicted_temperature
+FROM predictions ORDER BY pred_ts DESC, predicted_temperature DESC LIMIT 100
+"""
