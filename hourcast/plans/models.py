@@ -82,14 +82,29 @@ def _scored_schema() -> T.StructType:
     )
 
 
-def scored_windows(spark: SparkSession, tables_dir: str, registry: reg.Registry | None = None) -> DataFrame:
-    """Every window of every station scored with the current version, in °C."""
+def scored_windows(
+    spark: SparkSession,
+    tables_dir: str,
+    registry: reg.Registry | None = None,
+    split: str | None = None,
+    first_n: int | None = None,
+) -> DataFrame:
+    """Windows of every station scored with the current version, in °C.
+
+    ``split`` and ``first_n`` (the first n windows per station in time order)
+    select windows before scoring, so the network runs only where needed.
+    """
     registry = registry or given_registry(spark, tables_dir)
     resolved = _resolve(registry)
     if resolved is None:
         return spark.createDataFrame([], _scored_schema())
     path, params, global_rows, per_station = resolved
     windows = ft.sliding_windows(station_features(spark, tables_dir), ST, STEPS, HORIZON, FRACTION)
+    if split is not None:
+        windows = windows.filter(F.col("split") == split)
+    if first_n is not None:
+        first = F.row_number().over(Window.partitionBy(*ST).orderBy("ts"))
+        windows = windows.withColumn("_n", first).filter(F.col("_n") <= first_n).drop("_n")
     out = scoring.score(spark, windows, params, global_rows, per_station, ST, STEPS)
     return out.select(*ST, "split", "ts", "actual", "predicted", F.lit(path).alias("path"))
 
@@ -101,13 +116,13 @@ def score_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def forecast_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The current model's validation error per station and pooled over all stations."""
-    val = scored_windows(spark, tables_dir).filter(F.col("split") == ft.VALIDATION)
+    val = scored_windows(spark, tables_dir, split=ft.VALIDATION)
     return ft.error_summary(val, ST)
 
 
 def validation_trace(spark: SparkSession, tables_dir: str, n: int = 200) -> DataFrame:
     """First ``n`` validation pairs per station in time order, for plotting."""
-    val = scored_windows(spark, tables_dir).filter(F.col("split") == ft.VALIDATION)
+    val = scored_windows(spark, tables_dir, split=ft.VALIDATION, first_n=n)
     pos = F.row_number().over(Window.partitionBy(*ST).orderBy("ts"))
     return (
         val.withColumn("position", pos.cast("int"))
@@ -148,7 +163,11 @@ def version_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     ship_package(spark)
     shipped = spark.sparkContext.broadcast(models)
     windows = ft.sliding_windows(station_features(spark, tables_dir), ST, STEPS, HORIZON, FRACTION)
-    val = windows.filter(F.col("split") == ft.VALIDATION).select("x", F.element_at("y", 1).alias("actual"))
+    val = scoring.spread(
+        spark,
+        windows.filter(F.col("split") == ft.VALIDATION).select(*ST, "ts", "x", F.element_at("y", 1).alias("actual")),
+        [*ST, "ts"],
+    ).select("x", "actual")
     nf = len(reg.SCALER_FEATURES)
 
     def partial(batches):

@@ -4,8 +4,8 @@ None of these keeps Spark state: each micro-batch is reduced to mergeable
 partials (sums, counts, maxima) and folded into a stored table by key with
 :func:`hourcast.streaming.merge.merge_by_key`, so late records simply update
 their (old) hour, nothing is dropped for lateness, and a replayed batch
-changes nothing.  The stored tables are partitioned by day so a batch
-rewrites only the days it touched.
+changes nothing.  The hourly table is partitioned by month and the status
+counts by day, so a batch rewrites only the partitions it touched.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ HOURLY_VALUES = {"temperature_sum": SUM, "temperature_n": SUM, "humidity_sum": S
 
 
 def hourly_partials(readings: DataFrame) -> DataFrame:
-    """Readings -> per (station, hour) sums and counts of each measure, with the hour's day."""
+    """Readings -> per (station, hour) sums and counts of each measure, with the hour's month."""
     t, h = nan_to_null("temperature"), nan_to_null("humidity")
     return (
         readings.filter(F.col("timestamp").isNotNull())
@@ -37,7 +37,7 @@ def hourly_partials(readings: DataFrame) -> DataFrame:
             F.count(h).alias("humidity_n"),
             F.count(F.lit(1)).alias("n_rows"),
         )
-        .withColumn("day", F.to_date("ts"))
+        .withColumn("month", F.trunc(F.to_date("ts"), "month"))
     )
 
 
@@ -53,7 +53,7 @@ def hourly_means_view(stored: DataFrame) -> DataFrame:
 
 
 def merge_hourly(spark: SparkSession, path: str, readings: DataFrame, batch_seq: int, staging_root: str) -> None:
-    merge_by_key(spark, path, hourly_partials(readings), [*STATION, "ts"], "day", HOURLY_VALUES, batch_seq, staging_root)
+    merge_by_key(spark, path, hourly_partials(readings), [*STATION, "ts"], "month", HOURLY_VALUES, batch_seq, staging_root)
 
 
 def hourly_handler(path: str, staging_root: str, seq_base: int = 1) -> Callable[[DataFrame, int], None]:
