@@ -18,7 +18,7 @@ from hourcast.operators import features as ft
 from hourcast.operators import hourly
 from hourcast.operators import network as nw
 from hourcast.operators import registry as reg
-from hourcast.operators import scoring
+from hourcast.operators import scoring, series_scoring
 from hourcast.plans.common import load, store
 from hourcast.plans.training_data import FRACTION, HORIZON, STEPS, station_features
 from hourcast.session import ship_package
@@ -99,13 +99,15 @@ def scored_windows(
     if resolved is None:
         return spark.createDataFrame([], _scored_schema())
     path, params, global_rows, per_station = resolved
-    windows = ft.sliding_windows(station_features(spark, tables_dir), ST, STEPS, HORIZON, FRACTION)
+    rows = ft.split_chronological(station_features(spark, tables_dir), ST, FRACTION)
     if split is not None:
-        windows = windows.filter(F.col("split") == split)
+        rows = rows.filter(F.col("split") == split)
     if first_n is not None:
-        first = F.row_number().over(Window.partitionBy(*ST).orderBy("ts"))
-        windows = windows.withColumn("_n", first).filter(F.col("_n") <= first_n).drop("_n")
-    out = scoring.score(spark, windows, params, global_rows, per_station, ST, STEPS)
+        # the first n windows of a split need its first n + steps + horizon - 1 hours
+        in_split = F.row_number().over(Window.partitionBy(*ST, "split").orderBy("ts"))
+        rows = rows.withColumn("_k", in_split).filter(F.col("_k") < first_n + STEPS + HORIZON).drop("_k")
+    stats = scoring.attach_scalers(rows, global_rows, per_station, ST)
+    out = series_scoring.score_series(spark, stats, params, ST, STEPS, HORIZON)
     return out.select(*ST, "split", "ts", "actual", "predicted", F.lit(path).alias("path"))
 
 
@@ -160,38 +162,10 @@ def version_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     if not paths:
         return spark.createDataFrame([], schema)
     models = {p: (reg.load_weights(registry, p), reg.global_scalers(registry, p)) for p in paths}
-    ship_package(spark)
-    shipped = spark.sparkContext.broadcast(models)
-    windows = ft.sliding_windows(station_features(spark, tables_dir), ST, STEPS, HORIZON, FRACTION)
-    val = scoring.spread(
-        spark,
-        windows.filter(F.col("split") == ft.VALIDATION).select(*ST, "ts", "x", F.element_at("y", 1).alias("actual")),
-        [*ST, "ts"],
-    ).select("x", "actual")
-    nf = len(reg.SCALER_FEATURES)
-
-    def partial(batches):
-        sums = {p: [0, 0.0, 0.0] for p in shipped.value}
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            x = np.stack([np.asarray(v, dtype=np.float64) for v in pdf["x"]]).reshape(-1, STEPS, nf)
-            actual = pdf["actual"].to_numpy(dtype=np.float64)
-            for p, (params, g) in shipped.value.items():
-                mean = np.array([g[("X", f)][0] for f in reg.SCALER_FEATURES])
-                scale = np.array([g[("X", f)][1] for f in reg.SCALER_FEATURES])
-                ym, ys = g[("y", "temperature")]
-                pred = nw.forward(params, ((x - mean) / scale).astype(np.float32))[:, 0] * ys + ym
-                e = pred - actual
-                s = sums[p]
-                s[0] += len(e)
-                s[1] += float(np.abs(e).sum())
-                s[2] += float((e * e).sum())
-        yield pd.DataFrame(
-            [(p, s[0], s[1], s[2]) for p, s in sums.items()], columns=["path", "n", "abs", "sq"]
-        )
-
-    parts = val.mapInPandas(partial, "path string, n long, abs double, sq double")
+    rows = ft.split_chronological(station_features(spark, tables_dir), ST, FRACTION).filter(
+        F.col("split") == ft.VALIDATION
+    )
+    parts = series_scoring.window_partials(spark, rows, models, ST, STEPS, HORIZON)
     totals = parts.groupBy("path").agg(F.sum("n").alias("windows"), F.sum("abs").alias("_a"), F.sum("sq").alias("_s"))
     totals = totals.filter(F.col("windows") > 0)
     out = totals.select(
