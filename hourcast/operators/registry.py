@@ -189,19 +189,41 @@ def metrics_by_version(registry: Registry) -> DataFrame:
     )
 
 
+def load_models(
+    registry: Registry, paths: list[str]
+) -> dict[str, tuple[dict[str, np.ndarray], dict[tuple[str, str], tuple[float, float]]]]:
+    """Weights and global scalers of several versions, on the driver, in two small jobs.
+
+    The total size is checked first: it is bounded by the number of versions
+    times the fixed architecture, not by any data.
+    """
+    tensors = registry.tensors().filter(F.col("path").isin(paths) & F.col("tensor").isin(*nw.TENSORS))
+    total = tensors.agg(F.sum(F.size("values"))).collect()[0][0] or 0
+    if total > MAX_MODEL_VALUES:
+        raise ValueError(f"{len(paths)} models hold {total} values, above the {MAX_MODEL_VALUES} limit")
+    weights: dict[str, dict[str, np.ndarray]] = {p: {} for p in paths}
+    for r in tensors.dropDuplicates(["path", "tensor"]).collect():
+        weights[r["path"]][r["tensor"]] = np.asarray(r["values"], dtype=np.float32).reshape(tuple(r["shape"]))
+    for p, params in weights.items():
+        missing = [k for k in nw.TENSORS if k not in params]
+        if missing:
+            raise ValueError(f"model {p} lacks tensors {missing}")
+    scalers: dict[str, dict[tuple[str, str], tuple[float, float]]] = {p: {} for p in paths}
+    rows = (
+        registry.scalers()
+        .filter(F.col("path").isin(paths) & ~F.col("per_station"))
+        .select("path", "scaler", "feature", "mean", "scale")
+        .dropDuplicates(["path", "scaler", "feature"])
+        .collect()
+    )
+    for r in rows:
+        scalers[r["path"]][(r["scaler"], r["feature"])] = (float(r["mean"]), float(r["scale"]))
+    return {p: (weights[p], scalers[p]) for p in paths}
+
+
 def load_weights(registry: Registry, path: str) -> dict[str, np.ndarray]:
     """The seven weight arrays of one version, on the driver (size checked first)."""
-    rows = registry.tensors().filter(F.col("path") == path).filter(F.col("tensor").isin(*nw.TENSORS))
-    total = rows.agg(F.sum(F.size("values"))).collect()[0][0] or 0
-    if total > MAX_MODEL_VALUES:
-        raise ValueError(f"model {path} has {total} values, above the {MAX_MODEL_VALUES} limit")
-    params = {}
-    for r in rows.dropDuplicates(["tensor"]).collect():
-        params[r["tensor"]] = np.asarray(r["values"], dtype=np.float32).reshape(tuple(r["shape"]))
-    missing = [k for k in nw.TENSORS if k not in params]
-    if missing:
-        raise ValueError(f"model {path} lacks tensors {missing}")
-    return params
+    return load_models(registry, [path])[path][0]
 
 
 def global_scalers(registry: Registry, path: str) -> dict[tuple[str, str], tuple[float, float]]:

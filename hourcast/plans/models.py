@@ -65,7 +65,8 @@ def _resolve(registry: reg.Registry) -> tuple[str, dict, dict, DataFrame] | None
     if not cur or not cur[0]["loadable"]:
         return None
     path = cur[0]["path"]
-    return path, reg.load_weights(registry, path), reg.global_scalers(registry, path), reg.station_scalers(registry, path)
+    params, global_rows = reg.load_models(registry, [path])[path]
+    return path, params, global_rows, reg.station_scalers(registry, path)
 
 
 def _scored_schema() -> T.StructType:
@@ -161,7 +162,7 @@ def version_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     schema = "path string, windows bigint, mae double, rmse double, logged_mae double, rank int"
     if not paths:
         return spark.createDataFrame([], schema)
-    models = {p: (reg.load_weights(registry, p), reg.global_scalers(registry, p)) for p in paths}
+    models = reg.load_models(registry, paths)
     rows = ft.split_chronological(station_features(spark, tables_dir), ST, FRACTION).filter(
         F.col("split") == ft.VALIDATION
     )

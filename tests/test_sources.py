@@ -52,3 +52,30 @@ def test_folder_topic_publish_and_stream(spark):
     got = spark.sql("select cast(value as string) v, key from topic_probe").collect()
     assert sorted(r.v for r in got) == ['{"timestamp": "2024-01-01T00:00"}', "{}"]
     assert all(r.key is None for r in got)
+
+
+def test_archive_files_read_with_declared_schema(spark):
+    import json
+
+    from hourcast.operators import archive
+    from hourcast.sources.archive import read_archive
+
+    folder = tempfile.mkdtemp(prefix="hourcast-archive-")
+    doc = {"latitude": 1.5, "longitude": 2.5, "hourly": {"time": ["2024-01-01T00:00", "2024-01-01T01:00"], "temperature_2m": [3, None], "relative_humidity_2m": [70, 71]}}
+    with open(os.path.join(folder, "a.json"), "w") as f:
+        json.dump(doc, f, indent=2)
+    rows = archive.unnest(read_archive(spark, folder)).orderBy("timestamp").collect()
+    assert [(r.temperature, r.humidity, r.latitude) for r in rows] == [(3.0, 70.0, 1.5), (None, 71.0, 1.5)]
+
+
+def test_validation_steps(spark):
+    from hourcast.operators.validation import drop_incomplete, filter_ranges, validate
+
+    df = spark.createDataFrame(
+        [(dt.datetime(2024, 1, 1), -50.0, 0.0, 1.0, 2.0), (dt.datetime(2024, 1, 1), 60.01, 50.0, 1.0, 2.0),
+         (dt.datetime(2024, 1, 1), float("nan"), 50.0, 1.0, 2.0), (None, 10.0, 50.0, 1.0, 2.0)],
+        READINGS,
+    )
+    assert drop_incomplete(df).count() == 3
+    assert filter_ranges(df).count() == 2
+    assert validate(df).count() == 1
