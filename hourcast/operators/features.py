@@ -216,3 +216,26 @@ def pooled_scalers(split: DataFrame, columns: Sequence[str] = FEATURES) -> list[
     t = next(x for x in rows if x[1] == "temperature")
     rows.append(("y", "temperature", t[2], t[3], t[4]))
     return rows
+
+
+def persistence_pairs(features: DataFrame, keys: Sequence[str] = STATION, steps: int = 24, horizon: int = 1,
+                      fraction: float = 0.8) -> DataFrame:
+    """For every sliding window: the last input hour's temperature and the next hour's.
+
+    The same windows as :func:`sliding_windows` (a window ends at a row with
+    at least ``steps`` rows of its split so far and ``horizon`` more after
+    it), found with two offsets instead of materializing the input arrays.
+    """
+    keys = list(keys)
+    split = split_chronological(features, keys, fraction)
+    w = Window.partitionBy(*keys, "split").orderBy("ts")
+    rows = split.select(
+        *keys,
+        "split",
+        "ts",
+        F.row_number().over(w).alias("_pos"),
+        F.col("temperature").alias("predicted"),
+        F.lead("temperature", 1).over(w).alias("actual"),
+        F.lead("ts", horizon).over(w).alias("_end"),
+    )
+    return rows.filter((F.col("_pos") >= steps) & F.col("_end").isNotNull()).drop("_pos", "_end")

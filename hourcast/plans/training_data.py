@@ -67,11 +67,8 @@ def history_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def persistence_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """'Same as last hour' error on each station's validation windows, and pooled."""
-    windows = ft.sliding_windows(station_features(spark, tables_dir), ST, STEPS, HORIZON, FRACTION)
-    last_temperature = F.element_at("x", (STEPS - 1) * len(hourly.FEATURES) + 1)
-    scored = windows.filter(F.col("split") == ft.VALIDATION).select(
-        *ST, last_temperature.alias("predicted"), F.element_at("y", 1).alias("actual")
-    )
+    pairs = ft.persistence_pairs(station_features(spark, tables_dir), ST, STEPS, HORIZON, FRACTION)
+    scored = pairs.filter(F.col("split") == ft.VALIDATION)
     return ft.error_summary(scored, ST).select(*ST, "windows", "mae", "rmse")
 
 
