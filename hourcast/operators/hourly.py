@@ -161,3 +161,55 @@ def gap_runs(grid: DataFrame, keys: Sequence[str] = STATION) -> DataFrame:
         .agg(F.min("ts").alias("gap_start"), F.max("ts").alias("gap_end"), F.count(F.lit(1)).alias("hours"))
         .drop("island")
     )
+
+
+def reading_islands(readings: DataFrame, keys: Sequence[str] = STATION, gap_hours: int = 720) -> DataFrame:
+    """Per series, maximal runs of hour buckets with no gap longer than ``gap_hours``.
+
+    Columns: keys, island_start, island_end, hours_with_data, rows,
+    gap_before and gap_after (hours to the neighbouring island, null at the
+    ends) and share (the island's part of the series' rows).  Works on hour
+    buckets, so a series costs its number of distinct hours, and never
+    expands the empty hours in between.
+    """
+    keys = list(keys)
+    buckets = resample_hourly(readings, keys).select(*keys, "ts", "n_rows")
+    w = _series_window(keys)
+    h = ntz_epoch_hours("ts")
+    starts = buckets.withColumn("_h", h).withColumn("_prev", F.lag("_h").over(w))
+    starts = starts.withColumn(
+        "_new", F.when(F.col("_prev").isNull() | (F.col("_h") - F.col("_prev") > gap_hours), 1).otherwise(0)
+    )
+    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    tagged = starts.withColumn("_island", F.sum("_new").over(running))
+    islands = tagged.groupBy(*keys, "_island").agg(
+        F.min("ts").alias("island_start"),
+        F.max("ts").alias("island_end"),
+        F.count(F.lit(1)).alias("hours_with_data"),
+        F.sum("n_rows").alias("rows"),
+    )
+    iw = _series_window(keys).orderBy("_island") if keys else Window.orderBy("_island")
+    total = F.sum("rows").over(_whole_series(keys))
+    gap_before = ntz_epoch_hours("island_start") - ntz_epoch_hours(F.lag("island_end").over(iw))
+    gap_after = ntz_epoch_hours(F.lead("island_start").over(iw)) - ntz_epoch_hours("island_end")
+    return islands.select(
+        *keys,
+        "island_start",
+        "island_end",
+        "hours_with_data",
+        F.col("rows").cast("long").alias("rows"),
+        gap_before.alias("gap_before"),
+        gap_after.alias("gap_after"),
+        (F.col("rows") / total).alias("share"),
+    )
+
+
+def stray_islands(readings: DataFrame, keys: Sequence[str] = STATION, gap_hours: int = 720,
+                  max_share: float = 0.01) -> DataFrame:
+    """Islands holding under ``max_share`` of their series' rows, cut off by gaps over ``gap_hours``.
+
+    Such islands are typically reset clocks or mistyped dates; each one
+    stretches the gap-free hourly grid, and every window cut from it, across
+    the whole gap.
+    """
+    return reading_islands(readings, keys, gap_hours).filter(F.col("share") < max_share)

@@ -219,3 +219,38 @@ FROM (
   FROM readings WHERE "timestamp" IS NOT NULL)
 WHERE rn <= 24
 """
+
+STRAY_GAP_HOURS = 720
+STRAY_MAX_SHARE = 0.01
+
+
+def stray_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Isolated islands of readings (under 1% of a station's rows, over 30 days from the rest).
+
+    Reset clocks (a reading stamped 2000-01-01) or mistyped dates make the
+    gap-free hourly series span decades of invented hours; this report lists
+    them per station before they distort filling, splits and scalers.
+    """
+    return hourly.stray_islands(load(spark, tables_dir, "readings"), ST, STRAY_GAP_HOURS, STRAY_MAX_SHARE)
+
+
+STRAY_TIMESTAMPS_SQL = """
+WITH b AS (
+  SELECT latitude, longitude, date_trunc('hour', "timestamp") AS ts, count(*) AS n_rows
+  FROM readings WHERE "timestamp" IS NOT NULL GROUP BY 1, 2, 3),
+s AS (
+  SELECT *, CASE WHEN lag(ts) OVER w IS NULL OR epoch(ts) / 3600 - epoch(lag(ts) OVER w) / 3600 > 720 THEN 1 ELSE 0 END AS new_island
+  FROM b WINDOW w AS (PARTITION BY latitude, longitude ORDER BY ts)),
+t AS (SELECT *, sum(new_island) OVER (PARTITION BY latitude, longitude ORDER BY ts ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS island FROM s),
+i AS (
+  SELECT latitude, longitude, island, min(ts) AS island_start, max(ts) AS island_end,
+         count(*) AS hours_with_data, sum(n_rows) AS rows
+  FROM t GROUP BY latitude, longitude, island),
+g AS (
+  SELECT latitude, longitude, island_start, island_end, hours_with_data, CAST(rows AS BIGINT) AS rows,
+         CAST(epoch(island_start) / 3600 - epoch(lag(island_end) OVER v) / 3600 AS BIGINT) AS gap_before,
+         CAST(epoch(lead(island_start) OVER v) / 3600 - epoch(island_end) / 3600 AS BIGINT) AS gap_after,
+         rows / sum(rows) OVER (PARTITION BY latitude, longitude) AS share
+  FROM i WINDOW v AS (PARTITION BY latitude, longitude ORDER BY island))
+SELECT * FROM g WHERE share < 0.01
+"""

@@ -25,6 +25,7 @@ CASES = [
     ("latest_conditions", series.latest_conditions, series.LATEST_CONDITIONS_SQL),
     ("series_order", series.series_order, series.SERIES_ORDER_SQL),
     ("latest_readings", series.latest_readings, series.LATEST_READINGS_SQL),
+    ("stray_timestamps", series.stray_timestamps, series.STRAY_TIMESTAMPS_SQL),
 ]
 
 
