@@ -29,7 +29,7 @@ TENSORS = (
     "dense_1/bias",
 )
 
-# Adam defaults of the original trainer's framework
+# Adam constants: first and second moment decay rates and the stability epsilon
 BETA1, BETA2, EPSILON = 0.9, 0.999, 1e-7
 
 
