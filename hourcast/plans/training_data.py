@@ -52,7 +52,8 @@ def sliding_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def training_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The standardized training set end to end; scalers and windows written as tables."""
-    feats = station_features(spark, tables_dir)
+    # written once, so the scalers and the windows do not both recompute the hourly series
+    feats = snapshot(spark, station_features(spark, tables_dir), "hourly_features")
     run = new_run_id("windows")
     split = ft.split_chronological(feats, ST, FRACTION)
     ft.fit_scalers(split, ST).write.mode("overwrite").parquet(store(spark, "tables", "station_scalers", f"snapshot={run}"))
