@@ -80,6 +80,7 @@ def test_message_rules(spark):
 
 
 def test_archive_edge_cases(spark):
+    # made-up archive documents, one deliberately not JSON
     docs = [
         ("a", json.dumps({"latitude": 1.0, "longitude": 2.0, "hourly": {"time": ["2024-01-01T00:00", "2024-01-01T01:00", "2024-01-01T02:00"], "temperature_2m": [1, 2, None], "relative_humidity_2m": [50, 60]}})),
         ("b", json.dumps({"latitude": 3.0, "longitude": 4.0, "hourly": {"time": ["2024-01-01T00:00"], "temperature_2m": [1.5]}})),
@@ -109,6 +110,7 @@ def test_replay_encoding_round_trips(spark, small_dir):
 
 
 def test_response_flattening(spark):
+    # made-up poller responses, including error pages and an empty body
     bodies = [
         (200, json.dumps({"latitude": 1.0, "longitude": 2.0, "current": {"time": "2025-10-01T00:15", "temperature_2m": 3.5, "relative_humidity_2m": 80}})),
         (200, json.dumps({"latitude": None, "longitude": 2.0, "current": {"time": "2025-10-01T00:30", "temperature_2m": None}})),
