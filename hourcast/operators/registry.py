@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 
 from hourcast.operators import network as nw
 from hourcast.schemas import MODEL_METRICS, MODEL_SCALERS, MODEL_TENSORS, MODEL_VERSIONS
-from hourcast.sources.tables import BATCH_COL, append_batch, table_exists
+from hourcast.sources.tables import append_batch, table_exists
 
 SCALER_FEATURES = ("temperature", "humidity", "hour", "dow")
 

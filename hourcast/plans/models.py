@@ -6,8 +6,6 @@ import datetime as dt
 import hashlib
 import os
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,13 +13,10 @@ from pyspark.sql import types as T
 from hourcast import STATION
 from hourcast.functions.time import day_of_week, hour_of_day, one_hour, version_stamp as stamp_of
 from hourcast.operators import features as ft
-from hourcast.operators import hourly
-from hourcast.operators import network as nw
 from hourcast.operators import registry as reg
 from hourcast.operators import scoring, series_scoring
 from hourcast.plans.common import load, store
 from hourcast.plans.training_data import FRACTION, HORIZON, STEPS, station_features
-from hourcast.session import ship_package
 from hourcast.sources.tables import append_batch
 
 ST = list(STATION)

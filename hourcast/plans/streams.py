@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hourcast.operators import hourly
 from hourcast.plans.common import load, store
 from hourcast.session import new_run_id
 from hourcast.sources.topic import read_topic_stream
