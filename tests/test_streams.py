@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from hourcast.operators import hourly, messages
 from hourcast.operators import readings as rd
 from hourcast.plans import streams
+from hourcast.sources.topic import read_topic_stream
 from hourcast.plans.common import load
 from hourcast.streaming import aggregates as agg
 from hourcast.streaming import ingest
@@ -73,3 +74,27 @@ def test_upsert_equals_means_over_union_and_is_idempotent(spark, small_dir):
     assert_same_rows(twice, once)
     touched_days = live.select(F.to_date(hourly.hour_start("timestamp")).alias("d")).distinct().count()
     assert touched_days > 0
+
+
+def test_hourly_stream_restart_after_crash_does_not_double_count(spark, small_dir):
+    records = load(spark, small_dir, "topic_records")
+    cut = records.selectExpr("percentile_approx(unix_micros(timestamp), 0.5)").first()[0]
+    work = tempfile.mkdtemp(prefix="hourcast-restart-")
+    landing, checkpoint = os.path.join(work, "landing"), os.path.join(work, "checkpoint")
+    table, staging = os.path.join(work, "hourly"), os.path.join(work, "staging")
+    groups = [records.filter(F.unix_micros("timestamp") <= cut), records.filter(F.unix_micros("timestamp") > cut)]
+    for i, group in enumerate(groups):
+        group.write.parquet(os.path.join(landing, f"group-{i}"))
+        source = read_topic_stream(spark, None, folder=os.path.join(landing, "*"))
+        q = ingest.run_stream(ingest.classify_stream(source), agg.hourly_handler(table, staging), checkpoint)
+        q.awaitTermination()
+        if i == 0:
+            # as if the job died after writing its last micro-batch but before committing it
+            commits = os.path.join(checkpoint, "commits")
+            last = max(int(f) for f in os.listdir(commits) if f.isdigit())
+            for name in (str(last), f".{last}.crc"):
+                if os.path.exists(os.path.join(commits, name)):
+                    os.remove(os.path.join(commits, name))
+    got = agg.hourly_means_view(spark.read.parquet(table)).toPandas()
+    want = hourly.resample_hourly(_valid_live(spark, small_dir)).toPandas()
+    assert_same_rows(got[list(want.columns)], want)
