@@ -128,3 +128,20 @@ def test_training_beats_persistence_on_seasonal_series(spark):
     persistence = raw.select(F.avg(F.abs(last - F.element_at("y", 1)))).collect()[0][0]
     assert model_mae < persistence
     windows.unpersist()
+
+
+def test_published_version_rescores_to_its_reported_error(spark, small_dir):
+    from hourcast.plans import training
+
+    run = training.initial_training(spark, small_dir, epochs=1).collect()[0]
+    assert run.epochs == 1 and run.best_epoch == 1
+    registry = models.working_registry(spark, small_dir)
+    current = reg.current_model(registry).collect()[0]
+    assert current.path == run.path and current.loadable
+    val = models.scored_windows(spark, small_dir, registry=registry, split="validation")
+    pooled = ft.error_summary(val).filter(F.col("latitude").isNull() & F.col("longitude").isNull()).collect()[0]
+    assert pooled.mae == pytest.approx(run.mae, abs=1e-3)
+    assert pooled.rmse == pytest.approx(run.rmse, abs=1e-3)
+    assert run.rmse >= run.mae
+    logged = registry.metrics().filter(F.col("path") == run.path).count()
+    assert logged == 1
