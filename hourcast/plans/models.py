@@ -102,8 +102,11 @@ def scored_windows(
         # the first n windows of a split need its first n + steps + horizon - 1 hours
         in_split = F.row_number().over(Window.partitionBy(*ST, "split").orderBy("ts"))
         rows = rows.withColumn("_k", in_split).filter(F.col("_k") < first_n + STEPS + HORIZON).drop("_k")
-    stats = scoring.attach_scalers(rows, global_rows, per_station, ST)
-    out = series_scoring.score_series(spark, stats, params, ST, STEPS, HORIZON)
+    if per_station.limit(1).count():
+        # a station's own scalers travel with its rows; the global ones with the weights
+        per = per_station.select(*[F.col(k).alias(f"_s_{k}") for k in ST], *[c for c in per_station.columns if c not in ST])
+        rows = rows.join(per, [F.col(k).eqNullSafe(F.col(f"_s_{k}")) for k in ST], "left").drop(*[f"_s_{k}" for k in ST])
+    out = series_scoring.score_series(spark, rows, params, ST, STEPS, HORIZON, global_rows=global_rows)
     return out.select(*ST, "split", "ts", "actual", "predicted", F.lit(path).alias("path"))
 
 
