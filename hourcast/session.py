@@ -71,8 +71,10 @@ def store_root(spark: SparkSession) -> str:
     if configured:
         return configured
     root = checkpoint_dir(spark).rstrip("/")
-    # setCheckpointDir adds a per-application sub-folder; keep the store beside it
-    return os.path.join(os.path.dirname(root) if _is_local(spark) else root, "hourcast-store")
+    # Spark adds a per-application sub-folder to the configured checkpoint
+    # folder; the store sits in the configured folder so that it outlives the
+    # application (the registry and the readings table are long-lived)
+    return os.path.join(os.path.dirname(root), "hourcast-store")
 
 
 def new_run_id(prefix: str = "run") -> str:
