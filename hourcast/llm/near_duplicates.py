@@ -41,44 +41,40 @@ FRONT = 1 << 15
 
 
 def size_levels(percent: int, up_to: int) -> list[tuple[int, int]]:
-    """(smallest size, segments) of each size class up to the one that holds ``up_to``.
+    """(smallest size, differences) of each size class up to the one that holds ``up_to``.
 
-    Two sets of at most ``high`` elements, linked at ``percent``, differ in
-    at most ``2 * high * (100 - percent) / (100 + percent)`` elements.  There
-    are more segments than that, with a reserve for empty ones.
+    Two linked sets of at most ``high`` elements differ in at most
+    ``2 * high * (100 - percent) / (100 + percent)`` elements.
     """
     levels, low = [], 1
     while low <= up_to:
         following = max(low + 1, low * 7 // 5)
-        differ = 2 * (following - 1) * (100 - percent) // (100 + percent)
-        levels.append((low, differ + 1 + (differ > 0) * _reserve(differ)))
+        levels.append((low, 2 * (following - 1) * (100 - percent) // (100 + percent)))
         low = following
     return levels
 
 
-def _reserve(differ: int) -> int:
-    return 1 + differ // 40
-
-
 def segment_keys(hashes: np.ndarray, levels: list[tuple[int, int]], percent: int) -> np.ndarray:
     """Keys of the segments of a set of sorted hashes; linked sets share at least one.
 
     A set has the segments of its own size class and of every class above
-    that holds sizes it can still be linked with.  An empty segment has a key
-    only if the set has more of them than the reserve allows for.
+    that holds sizes it can still be linked with.  There is one segment more
+    than differences, and a reserve of segments that may be empty.  Empty
+    segments have keys only in a set with more of them than the reserve.
     """
     n, out, spread = len(hashes), [], mix(hashes ^ U(0x5555555555555555))
-    for i, (low, segments) in enumerate(levels):
-        above = levels[i + 1][0] if i + 1 < len(levels) else n + 1
-        if above <= n:
+    for i, (low, differences) in enumerate(levels):
+        if i + 1 < len(levels) and levels[i + 1][0] <= n:
             continue
         if low * percent > n * 100:
             break
+        reserve = 1 + differences // 40 if differences else 0
+        segments = differences + 1 + reserve
         segment = ((hashes >> U(32)) * U(segments)) >> U(32)
         starts = np.flatnonzero(np.concatenate([[True], segment[1:] != segment[:-1]]))
         tag = U((i << 40) + (1 << 39))
         out.append(mix(np.add.reduceat(spread, starts) + mix(segment[starts] + tag)))
-        if segments - len(starts) > max(segments // 50, 1):
+        if segments - len(starts) > reserve:
             empty = np.setdiff1d(np.arange(segments, dtype=np.uint64), segment[starts])
             out.append(mix(mix(empty + tag)))
     return np.concatenate(out) if out else hashes[:0]
@@ -212,12 +208,6 @@ def _possible(one: tuple, two: tuple, i: np.ndarray, j: np.ndarray, percent: int
     return fits
 
 
-def _children(i: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each node the nodes below it, and which node each is from."""
-    below = i[:, None] * FANOUT + np.arange(FANOUT)
-    return np.where(below < size, below, -1), i
-
-
 def linked_pairs(one: list[np.ndarray], two: list[np.ndarray] | None, percent: int) -> list[tuple[int, int]]:
     """Links that connect all linked sets of ``one`` (with ``two``: between the lists) as positions in both, joined.
 
