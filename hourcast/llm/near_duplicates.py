@@ -6,7 +6,9 @@ similarity of at least a threshold.  The join has three steps.
 1. *Candidates.*  If two sets are that similar, they differ in few elements.
    Hash ranges cut the elements into more segments than that, so the pair
    agrees in at least one whole segment.  Documents that share a segment are
-   joined into candidate groups; no link lies outside them.
+   joined into candidate groups; no link lies outside them.  Common passages
+   chain unlike documents together, so the groups are cut by those of further
+   hash functions, which no link leaves either.
 2. *Signature trees.*  In each group the documents are leaves of a tree whose
    nodes hold the combined bitmap of the shingles below and the range of set
    sizes.  Walking two trees at once drops every pair of nodes whose bitmaps
@@ -35,6 +37,8 @@ from hourcast.sources.tables import read_table
 
 #: Segment keys that one task sorts at once, and shingles that one task compares.
 KEYS_PER_TASK, SHINGLES_PER_TASK = 1_000_000, 1_500_000
+#: Hash functions whose candidate groups cut those of the first.
+CUTS = 2
 FANOUT = 8
 #: Pairs of nodes that are looked at together.
 FRONT = 1 << 15
@@ -80,31 +84,23 @@ def segment_keys(hashes: np.ndarray, levels: list[tuple[int, int]], percent: int
     return np.concatenate(out) if out else hashes[:0]
 
 
-def shingle_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """(doc_id, n_shingles, digest_a, digest_b, keys) for every row of ``docs`` (doc_id, text).
-
-    The digests tell sets apart; ``keys`` are the packed segment keys.
-    """
+def shingle_sets(docs: DataFrame, size: int) -> DataFrame:
+    """(doc_id, n_shingles, digest_a, digest_b) for every row of ``docs`` (doc_id, text); the digests tell sets apart."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        levels = size_levels(percent, 1 << 16)
         for b in batches:
-            n, one, two, keys = [], [], [], []
+            n, one, two = [], [], []
             for h in shingle_hashes(*text_buffer(b.column(1)), size):
-                if len(h) * 100 >= levels[-1][0] * percent:
-                    levels = size_levels(percent, len(h) * 4)
                 n.append(len(h))
                 one.append(int(h.sum(dtype=np.uint64)))
                 two.append(int(mix(h + U(1)).sum(dtype=np.uint64)))
-                keys.append(segment_keys(h, levels, percent).tobytes())
             digests = [pa.array(np.array(x, np.uint64).view(np.int64)) for x in (one, two)]
             yield pa.RecordBatch.from_arrays(
-                [b.column(0), pa.array(n, pa.int64()), *digests, pa.array(keys, pa.binary())],
-                names=["doc_id", "n_shingles", "digest_a", "digest_b", "keys"],
+                [b.column(0), pa.array(n, pa.int64()), *digests], names=["doc_id", "n_shingles", "digest_a", "digest_b"]
             )
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        sign, "doc_id long, n_shingles long, digest_a long, digest_b long, keys binary"
+        sign, "doc_id long, n_shingles long, digest_a long, digest_b long"
     )
 
 
@@ -122,21 +118,26 @@ def _unique_pairs(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return pairs[:, 0], pairs[:, 1]
 
 
-def candidate_edges(sets: DataFrame) -> DataFrame:
-    """(src, dst) edges that connect all documents sharing a segment key.
+def candidate_edges(docs: DataFrame, shingles: int, size: int, percent: int, seed: int) -> DataFrame:
+    """(src, dst) edges that connect all of ``docs`` (doc_id, text) sharing a segment key.
 
-    Keys travel packed, in buckets.  Before the shuffle each batch connects
-    its own documents of one key and sends that key once, so a key of very
-    many documents stays small.
+    ``shingles`` is their number in all texts.  Keys travel packed, in
+    buckets.  Before the shuffle each batch connects its own documents of one
+    key and sends that key once, so a key of very many documents stays small.
     """
-    total = sets.agg(F.sum(F.length("keys"))).head()[0] or 0
-    buckets = total // 8 // KEYS_PER_TASK + 1
+    buckets = shingles // (3 * KEYS_PER_TASK) + 1  # there is about one key for three shingles
+    turn = mix(np.array([seed], np.uint64))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        levels = size_levels(percent, 1 << 16)
         for b in batches:
-            packed = b.column(1).to_pylist()
-            docs = np.repeat(b.column(0).to_numpy(), [len(x) // 8 for x in packed])
-            keys, docs, hubs = _hubs(np.frombuffer(b"".join(packed), np.uint64), docs)
+            found = []
+            for h in shingle_hashes(*text_buffer(b.column(1)), size):
+                if len(h) * 100 >= levels[-1][0] * percent:
+                    levels = size_levels(percent, len(h) * 4)
+                found.append(segment_keys(np.sort(mix(h ^ turn)) if seed else h, levels, percent))
+            docs = np.repeat(b.column(0).to_numpy(), [len(x) for x in found])
+            keys, docs, hubs = _hubs(np.concatenate([np.zeros(0, np.uint64), *found]), docs)
             src, dst = _unique_pairs(docs, hubs)
             lead = docs == hubs
             keys, hubs = keys[lead], hubs[lead]
@@ -165,7 +166,7 @@ def candidate_edges(sets: DataFrame) -> DataFrame:
         )
         return pa.table({"src": src, "dst": dst})
 
-    packed = sets.filter("doc_id is not null and n_shingles > 0").select("doc_id", "keys").mapInArrow(
+    packed = docs.filter("doc_id is not null").select("doc_id", "text").mapInArrow(
         pack, "bucket long, linked boolean, a binary, b binary"
     )
     return packed.groupBy("bucket").applyInArrow(connect, "src long, dst long")
@@ -265,8 +266,47 @@ def linked_pairs(one: list[np.ndarray], two: list[np.ndarray] | None, percent: i
     return links
 
 
-def _verified_links(texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """(src, dst) links from rows (unit, i, j, side, grp, doc_id, text) of one comparison each."""
+def _grouped(members: DataFrame) -> DataFrame:
+    """``members`` whose component has others too."""
+    several = members.groupBy("component").agg(F.count("*").alias("n")).filter("n > 1").select("component")
+    return members.join(several, "component")
+
+
+def _comparisons(members: DataFrame) -> DataFrame:
+    """(cut, unit, i, j, side, grp, class_id): which documents each task compares.
+
+    Small groups share a unit.  A large one is a unit of its own, cut into
+    blocks, and every pair of its blocks (i, j) is one comparison.
+    """
+    sizes = members.groupBy("component").agg(F.sum("n_shingles").alias("size"))
+    large = F.col("size") > SHINGLES_PER_TASK
+    sizes = sizes.withColumn("blocks", F.when(large, F.ceil(2 * F.col("size") / SHINGLES_PER_TASK)).otherwise(1)).checkpoint()
+    units = (sizes.filter("blocks = 1").agg(F.sum("size")).head()[0] or 0) // SHINGLES_PER_TASK + 1
+    unit = F.pmod(F.xxhash64("component"), F.lit(units))
+    return (
+        members.join(sizes, "component")
+        .select(
+            (F.col("blocks") > 1).alias("cut"),
+            F.when(F.col("blocks") > 1, F.col("component")).otherwise(unit).alias("unit"),
+            F.col("component").alias("grp"),
+            "class_id",
+            F.pmod(F.xxhash64("class_id"), F.col("blocks")).alias("own"),
+            F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other"),
+        )
+        .select(
+            "cut",
+            "unit",
+            F.least("own", "other").alias("i"),
+            F.greatest("own", "other").alias("j"),
+            (F.col("own") > F.col("other")).cast("int").alias("side"),
+            "grp",
+            "class_id",
+        )
+    )
+
+
+def _verified_links(texts: DataFrame, members: DataFrame, size: int, percent: int) -> DataFrame:
+    """(src, dst) links between ``texts`` (doc_id, text) that connect all linked ones of each component."""
 
     def compare(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
@@ -288,7 +328,9 @@ def _verified_links(texts: DataFrame, size: int, percent: int) -> DataFrame:
             dst += [int(doc[both[y]]) for _, y in found]
         return pa.table({"src": pa.array(src, pa.int64()), "dst": pa.array(dst, pa.int64())})
 
-    return texts.groupBy("unit", "i", "j").applyInArrow(compare, "src long, dst long")
+    placed = _comparisons(members)
+    rows = texts.select("doc_id", "text").join(placed, texts.doc_id == placed.class_id).drop("class_id")
+    return rows.groupBy("cut", "unit", "i", "j").applyInArrow(compare, "src long, dst long")
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -302,36 +344,28 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     """
     spark = docs.sparkSession
     ship_package(spark)
-    sets = snapshot(spark, shingle_sets(docs, shingle_words, percent), "shingle_sets")
+    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    sets = snapshot(spark, shingle_sets(docs, shingle_words), "shingle_sets")
     digest = ["n_shingles", "digest_a", "digest_b"]
     classes = sets.filter("doc_id is not null and n_shingles > 0").groupBy(*digest).agg(F.min("doc_id").alias("class_id"))
-
-    candidates = connected_components(candidate_edges(sets))
-    # one document for each distinct set
-    members = candidates.join(classes, candidates.node == classes.class_id).select("component", "class_id", "n_shingles")
-    groups = members.groupBy("component").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("size")).filter("n > 1")
-    blocks = F.ceil(2 * F.col("size") / SHINGLES_PER_TASK)
-    groups = groups.select("component", F.when(F.col("size") > SHINGLES_PER_TASK, blocks).otherwise(1).alias("blocks"), "size").checkpoint()
-    units = (groups.filter("blocks = 1").agg(F.sum("size")).head()[0] or 0) // SHINGLES_PER_TASK + 1
-
-    own = F.pmod(F.xxhash64("class_id"), F.col("blocks"))
-    with_block = members.join(groups, "component").select("component", "class_id", "blocks", own.alias("own"))
-    placed = with_block.select(
-        F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("component"), F.lit(units))).otherwise(-1 - F.col("component")).alias("unit"),
-        F.col("component").alias("grp"),
-        "class_id",
-        "own",
-        F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks").cast("long") - 1)).alias("other"),
-    ).select(
-        "unit",
-        F.least("own", "other").alias("i"),
-        F.greatest("own", "other").alias("j"),
-        (F.col("own") > F.col("other")).cast("int").alias("side"),
-        "grp",
-        "class_id",
-    )
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
-    links = _verified_links(texts.join(placed, texts.doc_id == placed.class_id).drop("class_id"), shingle_words, percent)
+    edges = lambda of, n, seed: candidate_edges(of, n, shingle_words, percent, seed)
+
+    total = sets.agg(F.sum("n_shingles")).head()[0] or 0
+    group = connected_components(edges(docs, total, 0))
+    # from here on one document stands for each distinct set
+    members = _grouped(group.join(classes, group.node == classes.class_id).select("class_id", "n_shingles", "component"))
+    texts = snapshot(
+        spark,
+        docs.join(members, docs.doc_id == members.class_id).select("doc_id", "text", "n_shingles", "component"),
+        "candidate_texts",
+    ).dropDuplicates(["doc_id"])
+    total = texts.agg(F.sum("n_shingles")).head()[0] or 0
+    members = texts.select(F.col("doc_id").alias("class_id"), "n_shingles", "component")
+    for seed in range(1, CUTS + 1):
+        group = connected_components(edges(texts, total, seed)).withColumnRenamed("component", "cut")
+        both = members.join(group, members.class_id == group.node)
+        members = _grouped(both.select("class_id", "n_shingles", F.xxhash64("component", "cut").alias("component"))).checkpoint()
+    links = _verified_links(texts, members, shingle_words, percent)
 
     found = connected_components(links)
     named = classes.join(found, classes.class_id == found.node, "left").select(
