@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -116,3 +116,68 @@ def shingle_hashes(data: np.ndarray, offsets: np.ndarray, size: int) -> Iterator
                 yield mix((words[a:b] * factors[: b - a]).sum(keepdims=True, dtype=np.uint64) + U(b - a))
             else:
                 yield runs[:0]
+
+
+class WordTable:
+    """Token ids of words, kept for those that come again.
+
+    ``encode`` takes a byte buffer and the starts and ends of distinct words
+    in it, and returns all their ids in one array and the number of ids of
+    each.  Words are told apart by 64-bit hashes.
+    """
+
+    #: Most words that are kept; beyond it the table starts anew.
+    KEPT = 2_000_000
+
+    def __init__(self, encode: Callable[[np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]):
+        self.encode = encode
+        self._forget()
+
+    def _forget(self) -> None:
+        self.keys, self.first, self.size = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.ids, self.used = np.zeros(1 << 16, np.uint32), 0
+
+    def _learn(self, keys: np.ndarray, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
+        ids, size = self.encode(data, starts, ends)
+        if self.used + len(ids) > len(self.ids):
+            self.ids = np.concatenate([self.ids[: self.used], np.zeros(self.used + len(ids), np.uint32)])
+        self.ids[self.used : self.used + len(ids)] = ids
+        at = np.searchsorted(self.keys, keys)
+        self.first = np.insert(self.first, at, self.used + np.cumsum(size) - size)
+        self.size = np.insert(self.size, at, size)
+        self.keys = np.insert(self.keys, at, keys)
+        self.used += len(ids)
+
+    def __call__(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words in order, and the number of ids of each."""
+        if not len(starts):
+            return np.zeros(0, np.uint32), np.zeros(0, np.int64)
+        keys, at, word = np.unique(SpanHasher(data)(starts, ends), return_index=True, return_inverse=True)
+        if len(self.keys) > self.KEPT:
+            self._forget()
+        place = np.minimum(np.searchsorted(self.keys, keys), max(len(self.keys) - 1, 0))
+        new = self.keys[place] != keys if len(self.keys) else np.ones(len(keys), bool)
+        if new.any():
+            self._learn(keys[new], data, starts[at[new]], ends[at[new]])
+            place = np.searchsorted(self.keys, keys)
+        first, size = self.first[place][word], self.size[place][word]
+        nth = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
+        return self.ids[np.repeat(first, size) + nth], size
+
+
+def encoded_texts(
+    texts: pa.Array, split: Callable[[np.ndarray, np.ndarray], np.ndarray], table: WordTable
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The ids of all texts, in parts: (ids, number of ids of each text).
+
+    ``split`` takes a byte buffer and the offsets of its texts and returns the
+    sorted starts of all words; a word ends where the next one starts.
+    """
+    data, offsets = text_buffer(texts)
+    for first, last in chunks(offsets):
+        own = offsets[first : last + 1]
+        part, own = data[own[0] : own[-1]], own - own[0]
+        starts = split(part, own)
+        ids, size = table(part, starts, np.append(starts[1:], len(part)))
+        total = np.concatenate([[0], np.cumsum(size)])
+        yield ids, np.diff(total[np.searchsorted(starts, own)])
