@@ -1,11 +1,13 @@
 """Token ids of documents as raw binary files with constant-time access by document key.
 
 A store is a folder.  Each *shard* file holds the ids of consecutive documents
-as little-endian unsigned 32-bit integers and nothing else, so a training
-loader can map it into memory.  The *index* files lead from a key to its
-place: a minimal perfect hash gives every key a slot of its own, and the slot
-holds a fingerprint of the key, the shard, the offset and the length.  A
-lookup reads one slot, and the fingerprint tells keys that were never stored.
+as little-endian unsigned integers and nothing else, so a training loader can
+map it into memory.  They have 16 bits if the vocabulary allows it, else 32.
+
+The *index* files lead from a key to its place: a minimal perfect hash gives
+every key a slot of its own, and the slot holds a fingerprint of the key, the
+shard, the offset and the length.  A lookup reads one slot, and the
+fingerprint tells keys that were never stored.
 
 Tasks write files under names of their own, and the tables ``shards`` and
 ``index`` name those of the tasks that succeeded.  So a task that is lost or
@@ -130,7 +132,7 @@ def _open(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(path) if "://" in path or path.startswith("file:") else (fs.LocalFileSystem(), path)
 
 
-def _write_shards(docs: DataFrame, folder: str, encode: Callable[[], Callable]) -> DataFrame:
+def _write_shards(docs: DataFrame, folder: str, encode: Callable[[], Callable], id_bytes: int) -> DataFrame:
     """Write one shard per partition of ``docs`` (doc_id, text): rows (doc_id, shard, path, offset, length)."""
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,7 +144,7 @@ def _write_shards(docs: DataFrame, folder: str, encode: Callable[[], Callable])
             for b in batches:
                 lengths = np.zeros(0, np.int64)
                 for ids, size in to_ids(b.column(1)):
-                    out.write(ids.astype("<u4").tobytes())
+                    out.write(ids.astype(f"<u{id_bytes}").tobytes())
                     lengths = np.append(lengths, size)
                 ends = offset + np.cumsum(lengths)
                 yield pa.RecordBatch.from_arrays(
@@ -190,7 +192,7 @@ class TokenStore:
 
     @property
     def shards(self) -> DataFrame:
-        """(shard, path, start, n_tokens): ``start`` counts the ids of all shards before."""
+        """(shard, path, start, n_tokens, id_bytes): ``start`` counts the ids of all shards before."""
         return self.spark.read.parquet(f"{self.folder}/tables/shards")
 
     @property
@@ -223,8 +225,8 @@ class TokenStore:
     def read(self, keys: DataFrame) -> DataFrame:
         """(doc_id, start, ids) of each distinct key of ``keys`` that is stored.
 
-        ``ids`` are the raw bytes, and ``start`` counts the ids of all
-        documents before.  Each shard's part of the keys is read in order of
+        ``ids`` are unsigned 32-bit integers as bytes, whatever the width in
+        the files, and ``start`` counts the ids of all documents before.  Each shard's part of the keys is read in order of
         its places.
         """
 
@@ -232,12 +234,13 @@ class TokenStore:
             path, source = None, None
             for b in batches:
                 ids, size, done = [], 0, 0
-                rows = list(zip(*(b.column(n).to_pylist() for n in ("path", "offset", "length")), strict=True))
-                for i, (name, offset, length) in enumerate(rows):
+                rows = list(zip(*(b.column(n).to_pylist() for n in ("path", "offset", "length", "id_bytes")), strict=True))
+                for i, (name, offset, length, width) in enumerate(rows):
                     if name != path:
                         files, inner = _open(name)
                         path, source = name, files.open_input_file(inner)
-                    ids.append(source.read_at(4 * length, 4 * offset))
+                    raw = source.read_at(width * length, width * offset)
+                    ids.append(raw if width == 4 else np.frombuffer(raw, "<u2").astype("<u4").tobytes())
                     size += 4 * length
                     if size > READ_AT_ONCE or i + 1 == len(rows):
                         some = b.slice(done, len(ids))
@@ -246,21 +249,22 @@ class TokenStore:
                         )
                         ids, size, done = [], 0, i + 1
 
-        shards = self.shards.select("shard", "path", F.col("start").alias("first"))
+        shards = self.shards.select("shard", "path", F.col("start").alias("first"), "id_bytes")
         placed = self.locate(keys).join(shards, "shard")
         return (
-            placed.select("doc_id", (F.col("first") + F.col("offset")).alias("start"), "path", "offset", "length")
+            placed.select("doc_id", (F.col("first") + F.col("offset")).alias("start"), "path", "offset", "length", "id_bytes")
             .repartition("path")
             .sortWithinPartitions("path", "offset")
             .mapInArrow(load, "doc_id long, start long, ids binary")
         )
 
 
-def write_token_store(docs: DataFrame, folder: str, encode: Callable[[], Callable]) -> TokenStore:
+def write_token_store(docs: DataFrame, folder: str, encode: Callable[[], Callable], n_ids: int = 1 << 32) -> TokenStore:
     """Write ``docs`` (doc_id, text) in ascending order of doc_id as a store in the new folder ``folder``.
 
     ``encode()`` is called once in each task and returns a function from an
-    Arrow array of texts to their ids, in parts: (ids, number of ids of each text).
+    Arrow array of texts to their ids, in parts: (ids, number of ids of each
+    text).  All ids are below ``n_ids``.
 
     A null text counts as empty.  Rows with one doc_id are all written, in
     order of a hash of their texts, and the key leads to the first.  Rows with
@@ -272,13 +276,14 @@ def write_token_store(docs: DataFrame, folder: str, encode: Callable[[], Callabl
     size = docs.agg(F.sum(F.length("text"))).head()[0] or 0
     order = ["doc_id", F.xxhash64("text")]
     in_order = docs.repartitionByRange(size // CHARACTERS_PER_SHARD + 1, *order).sortWithinPartitions(*order)
-    _write_shards(in_order, folder, encode).write.parquet(f"{folder}/tables/entries")
+    id_bytes = 2 if n_ids <= 1 << 16 else 4
+    _write_shards(in_order, folder, encode, id_bytes).write.parquet(f"{folder}/tables/entries")
     entries = spark.read.parquet(f"{folder}/tables/entries")
 
     shards = entries.groupBy("shard", "path").agg(F.sum("length").alias("n_tokens"))
     earlier = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)  # one row for each shard
     start = F.coalesce(F.sum("n_tokens").over(earlier), F.lit(0))
-    shards.select("shard", "path", start.alias("start"), "n_tokens").write.parquet(f"{folder}/tables/shards")
+    shards.select("shard", "path", start.alias("start"), "n_tokens", F.lit(id_bytes).alias("id_bytes")).write.parquet(f"{folder}/tables/shards")
 
     place = F.min(F.struct("shard", "offset", "length")).alias("place")
     keyed = entries.filter("doc_id is not null").groupBy("doc_id").agg(place).select("doc_id", "place.*")
@@ -349,9 +354,12 @@ def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     they are in the files.  The tokenizer is ``byte_bpe_50k.json`` in the
     folder that TOKENIZER_DIR names.
     """
+    from tokenizers import Tokenizer
+
     docs = read_table(spark, tables_dir, "documents")
-    encode = byte_pair_encoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    written = write_token_store(docs, store(spark, "tokens", new_run_id()), encode)
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    folder, n_ids = store(spark, "tokens", new_run_id()), Tokenizer.from_file(tokenizer).get_vocab_size()
+    written = write_token_store(docs, folder, byte_pair_encoder(tokenizer), n_ids)
     return written.read(docs).select(
         "doc_id",
         "start",
