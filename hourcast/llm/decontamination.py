@@ -86,17 +86,17 @@ class ItemSearch:
             return []
         text = normalize(text)
         best: dict[int, tuple[int, int]] = {}
-        tried: dict[int, int] = {}
+        tried: set[tuple[int, int]] = set()
         for end, (size, uses) in self.pieces.iter(text):
             for k, at in uses:
                 _, item, edits = self.items[k]
                 start = end + 1 - size - at
-                # hits of neighbouring pieces point to one place; the window covers their shifts
-                if best.get(k, (1, 0))[0] == 0 or start <= tried.get(k, -len(item) - 1):
+                # the pieces of one unchanged copy all point to the same start
+                if best.get(k, (1, 0))[0] == 0 or (k, start) in tried:
                     continue
+                tried.add((k, start))
                 low = max(0, start - edits)
                 match = edit_distance_within(item, text[low : start + len(item) + 2 * edits], edits)
-                tried[k] = start + edits if match else start
                 if match and match[0] < best.get(k, (edits + 1, 0))[0]:
                     best[k] = match[0], low + match[1]
         return [(self.items[k][0], edits, end) for k, (edits, end) in sorted(best.items())]
@@ -107,8 +107,9 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, edit_share: float =
 
     An item counts once per document, at its best place: ``edits`` are its
     changed characters there and ``end`` is where it ends in the normalized
-    text.  Whole texts are searched.  Null or blank texts and items match
-    nothing, and repeated rows of ``docs`` repeat.
+    text.  Whole texts are searched.  Null or blank texts and items, and items
+    without an id, match nothing.  Repeated rows of ``docs`` repeat, and those
+    of ``benchmark`` don't.  An item of few letters matches wherever they occur.
 
     Benchmarks are small beside a corpus.  Their items are read to the driver
     in groups of bounded size, and each group is one search over ``docs``.
