@@ -29,6 +29,9 @@ SPACE_BYTES = SPACE.encode()
 NEVER = 1 << 40
 #: Words that advance together, at most.
 TOGETHER = 1 << 16
+KEPT_PAIRS = 1 << 20
+#: Ids that are decoded together; those of a longer text are taken alone.
+IDS_AT_ONCE = 1 << 20
 BASE, BASE_INVERSE = 0xD6E8FEB86659FD93, pow(0xD6E8FEB86659FD93, -1, 1 << 64)
 
 
@@ -85,7 +88,7 @@ class PieceModel:
         own = [i for i in range(n) if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))]
         merged = [i for i in own if len(names[i]) > 1]
         scores = [model.get_score(i) for i in merged]
-        if first_byte is None or any(s != int(s) for s in scores) or any(SPACE in names[i].lstrip(SPACE) for i in own):
+        if first_byte is None or any(s != int(s) for s in scores) or any(SPACE in names[i].lstrip(SPACE) or "\n" in names[i] for i in own):
             raise ValueError(f"{model_file} is not a byte-pair model with byte fallback")
         rank = {names[i]: int(-s) for i, s in zip(merged, scores, strict=True)}
         at = {names[i]: i for i in own}
@@ -124,7 +127,7 @@ class PieceEncoder:
     def __init__(self, model: PieceModel):
         self.model = model
         self.up = _powers(BASE, 64)
-        self.pairs, self.apart = np.zeros(0, np.int64), np.zeros(0, bool)
+        self.pairs, self.apart = np.full(KEPT_PAIRS, -1), np.zeros(KEPT_PAIRS, bool)
 
     def _stay_apart(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """Whether pieces a and b, one after the other, are never merged across their border.
@@ -154,17 +157,18 @@ class PieceEncoder:
         return apart
 
     def stay_apart(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        """As above, with the answers for pairs of pieces kept."""
-        pairs, which = np.unique(a * len(self.model.rank) + b, return_inverse=True)
-        at = np.minimum(np.searchsorted(self.pairs, pairs), max(len(self.pairs) - 1, 0))
-        new = self.pairs[at] != pairs if len(self.pairs) else np.ones(len(pairs), bool)
-        if new.any():
-            some = pairs[new]
-            found = self._stay_apart(some // len(self.model.rank), some % len(self.model.rank))
-            at = np.searchsorted(self.pairs, some)
-            self.pairs, self.apart = np.insert(self.pairs, at, some), np.insert(self.apart, at, found)
-            at = np.searchsorted(self.pairs, pairs)
-        return self.apart[at][which]
+        """As above, with the latest answers kept in a table by hash."""
+        pairs = a * len(self.model.rank) + b
+        at = (mix(pairs.astype(np.uint64)) % U(KEPT_PAIRS)).astype(np.int64)
+        new = np.flatnonzero(self.pairs[at] != pairs)
+        out = self.apart[at]
+        if len(new):
+            out[new] = self._stay_apart(a[new], b[new])
+            # of several pairs for one place the last one stays
+            self.pairs[at[new]] = pairs[new]
+            kept = new[self.pairs[at[new]] == pairs[new]]
+            self.apart[at[kept]] = out[kept]
+        return out
 
     def _search(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Viterbi over ``words`` (n, length) of characters: the piece that ends after each character, and its size.
@@ -234,11 +238,13 @@ class PieceEncoder:
 
 
 def piece_word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Where words start: at a space sign after another character, and at the start of each text."""
+    """Where words start: at a space sign after another character, at and after a line break, and where a text starts."""
     space = np.zeros(len(data) + 3, bool)
     one, two, three = SPACE_BYTES
     space[3:][:-2] = (data[:-2] == one) & (data[1:-1] == two) & (data[2:] == three) if len(data) > 2 else False
-    cut = space[3:] & ~space[:-3]
+    line = data == ord("\n")
+    cut = (space[3:] & ~space[:-3]) | line
+    cut[1:] |= line[:-1]
     cut[offsets[:-1][offsets[:-1] < len(data)]] = True
     return np.flatnonzero(cut)
 
@@ -282,6 +288,22 @@ def encode_pieces(docs: DataFrame, model: PieceModel, name: str = "model") -> Da
     return kept.select("*", marked.alias("__marked")).mapInArrow(encode, schema)
 
 
+def _joined(lists: pa.ListArray, pieces: pa.BinaryArray) -> Iterator[str | None]:
+    """The text of each list of ids."""
+    bounds = lists.offsets.to_numpy()
+    first = 0
+    while first < len(lists):
+        last = max(int(np.searchsorted(bounds, bounds[first] + IDS_AT_ONCE, side="right")) - 1, first + 1)
+        # the bytes of an Arrow array's values lie one after the other
+        taken = pieces.take(lists.values[bounds[first] : bounds[last]])
+        offsets = np.frombuffer(taken.buffers()[1], np.int32)[taken.offset : taken.offset + len(taken) + 1]
+        data = taken.buffers()[2].to_pybytes() if len(taken) else b""
+        at = offsets[bounds[first : last + 1] - bounds[first]].tolist() if len(taken) else [0] * (last - first + 1)
+        for valid, a, b in zip(lists[first:last].is_valid().to_pylist(), at[:-1], at[1:], strict=True):
+            yield data[a:b].removeprefix(b" ").decode(errors="replace") if valid else None
+        first = last
+
+
 def decode_pieces(docs: DataFrame, model: PieceModel) -> DataFrame:
     """``docs`` (piece_ids, ...) with ``decoded``, the text of the ids.
 
@@ -299,11 +321,7 @@ def decode_pieces(docs: DataFrame, model: PieceModel) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = pa.array(shared.value, pa.binary())
         for b in batches:
-            lists = b.column(at)
-            joined = [
-                None if ids is None else b"".join(pieces.take(ids).to_pylist()).removeprefix(b" ").decode(errors="replace")
-                for ids in (x.values if x.is_valid else None for x in lists)
-            ]
+            joined = list(_joined(b.column(at), pieces))
             yield pa.RecordBatch.from_arrays([*b.columns, pa.array(joined, pa.string())], names=[*b.schema.names, "decoded"])
 
     return kept.mapInArrow(decode, kept.withColumn("decoded", F.lit(None).cast("string")).schema)
