@@ -136,10 +136,11 @@ def repeated_chunks(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     places = snapshot(spark, chunk_places(docs), "chunk_places")
     place = F.struct(*KEY, "nth")
-    # counted before the shuffle, so a chunk of very many places is a few rows; its join with them can be split
     firsts = places.groupBy("hash").agg(F.min(place).alias("first"), F.count("*").alias("n")).filter("n > 1")
+    # a written table is shuffled anew for the join, which can then split a chunk of very many places
+    firsts = snapshot(spark, firsts.drop("n"), "first_chunks")
     again = (
-        places.join(firsts.drop("n"), "hash")
+        places.join(firsts, "hash")
         .withColumn("is_first", place == F.col("first"))
         .groupBy(*KEY)
         .agg(F.collect_set(F.struct("nth", "hash", "is_first")).alias("found"))

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourcast.llm.words import SpanHasher, U, WordTable, encoded_texts, mix
+from hourcast.llm.words import U, WordTable, encoded_texts, mix
 from hourcast.session import ship_package
 from hourcast.sources.tables import read_table
 
@@ -255,17 +255,19 @@ def _kept_words(name: str) -> list[WordTable]:
     return []
 
 
-def encode_pieces(docs: DataFrame, model: PieceModel, name: str = "model") -> DataFrame:
+def encode_pieces(docs: DataFrame, model: PieceModel, name: str = "model", decoded: bool = False) -> DataFrame:
     """``docs`` (text, ...) with ``piece_ids``, the ids of the whole text.
 
     They equal those of the SentencePiece library.  An empty text has none,
     and a null text has null.  Other columns and repeated rows stay, and one
     called ``piece_ids`` is replaced.  ``name`` tells models apart that one
-    application uses.
+    application uses.  With ``decoded``, a column of that name has the text of
+    the ids, as ``decode_pieces`` gives it.
     """
     spark = docs.sparkSession
     ship_package(spark)
-    kept = docs.drop("piece_ids")
+    added = {"piece_ids": "array<int>"} | ({"decoded": "string"} if decoded else {})
+    kept = docs.drop(*added)
     shared = spark.sparkContext.broadcast(model)  # one vocabulary, whatever the input
     # the model writes spaces as a sign of their own and puts one before each text
     marked = F.when(F.col("text") != "", F.concat(F.lit(SPACE), F.replace("text", F.lit(" "), F.lit(SPACE)))).otherwise(F.col("text"))
@@ -274,17 +276,19 @@ def encode_pieces(docs: DataFrame, model: PieceModel, name: str = "model") -> Da
         words = _kept_words(name)
         if not words:
             words.append(WordTable(PieceEncoder(shared.value)))
+        pieces = pa.array(shared.value.text, pa.binary())
         for b in batches:
             texts, done = b.column(b.num_columns - 1), 0
             for ids, size in encoded_texts(texts, piece_word_starts, words[0]):
                 ends = np.concatenate([[0], np.cumsum(size)]).astype(np.int32)
                 null = texts.slice(done, len(size)).is_null()
                 lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(ids.astype(np.int32)), mask=null)
+                new = [lists, pa.array(_joined(lists, pieces), pa.string())] if decoded else [lists]
                 part = b.slice(done, len(size))
-                yield pa.RecordBatch.from_arrays([*part.columns[:-1], lists], names=[*b.schema.names[:-1], "piece_ids"])
+                yield pa.RecordBatch.from_arrays([*part.columns[:-1], *new], names=[*b.schema.names[:-1], *added])
                 done += len(size)
 
-    schema = kept.withColumn("piece_ids", F.lit(None).cast("array<int>")).schema
+    schema = kept.withColumns({n: F.lit(None).cast(t) for n, t in added.items()}).schema
     return kept.select("*", marked.alias("__marked")).mapInArrow(encode, schema)
 
 
@@ -334,4 +338,4 @@ def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     model = PieceModel.load(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     docs = read_table(spark, tables_dir, "documents", ["doc_id", "text"])
-    return decode_pieces(encode_pieces(docs, model), model).select("doc_id", "piece_ids", "decoded")
+    return encode_pieces(docs, model, decoded=True).drop("text")

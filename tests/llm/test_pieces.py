@@ -59,7 +59,7 @@ def test_texts_as_in_the_library_and_back(spark, model, library):
     docs = spark.createDataFrame(rows, "doc_id long, text string, decoded string").repartition(2)
     encoded = encode_pieces(docs, model)
     assert encoded.columns == ["doc_id", "text", "decoded", "piece_ids"]
-    for row in decode_pieces(encoded, model).collect():
+    for row in [*decode_pieces(encoded, model).collect(), *encode_pieces(docs, model, decoded=True).collect()]:
         if row.text is None:
             assert row.piece_ids is None and row.decoded is None
         else:
