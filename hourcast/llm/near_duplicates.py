@@ -112,10 +112,22 @@ def _hubs(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray, n
     return keys, docs, docs[np.flatnonzero(first)][np.cumsum(first) - 1] if len(keys) else docs
 
 
-def _unique_pairs(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    keep = a != b
-    pairs = np.unique(np.stack([a[keep], b[keep]], axis=1), axis=0) if keep.any() else np.zeros((0, 2), np.int64)
-    return pairs[:, 0], pairs[:, 1]
+def _to_roots(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One edge for each document that the edges (a, b) connect: to the smallest it is connected with."""
+    docs, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
+    one, two = ends[: len(a)], ends[len(a) :]
+    root = np.arange(len(docs))
+    while True:
+        smaller = np.minimum(root[one], root[two])
+        before = root.copy()
+        for side in (one, two):
+            np.minimum.at(root, before[side], smaller)
+            np.minimum.at(root, side, smaller)
+        root = root[root]
+        if (root == before).all():
+            break
+    moved = root != np.arange(len(docs))
+    return docs[moved], docs[root[moved]]
 
 
 def candidate_edges(docs: DataFrame, shingles: int, size: int, percent: int, seed: int) -> DataFrame:
@@ -124,6 +136,7 @@ def candidate_edges(docs: DataFrame, shingles: int, size: int, percent: int, see
     ``shingles`` is their number in all texts.  Keys travel packed, in
     buckets.  Before the shuffle each batch connects its own documents of one
     key and sends that key once, so a key of very many documents stays small.
+    Batches and buckets send one edge for each connected document.
     """
     buckets = shingles // (3 * KEYS_PER_TASK) + 1  # there is about one key for three shingles
     turn = mix(np.array([seed], np.uint64))
@@ -138,7 +151,7 @@ def candidate_edges(docs: DataFrame, shingles: int, size: int, percent: int, see
                 found.append(segment_keys(np.sort(mix(h ^ turn)) if seed else h, levels, percent))
             docs = np.repeat(b.column(0).to_numpy(), [len(x) for x in found])
             keys, docs, hubs = _hubs(np.concatenate([np.zeros(0, np.uint64), *found]), docs)
-            src, dst = _unique_pairs(docs, hubs)
+            src, dst = _to_roots(docs, hubs)
             lead = docs == hubs
             keys, hubs = keys[lead], hubs[lead]
             bucket = (keys % U(buckets)).astype(np.int64)
@@ -161,7 +174,7 @@ def candidate_edges(docs: DataFrame, shingles: int, size: int, percent: int, see
             b"".join(x for x, y in zip(table[name].to_pylist(), linked, strict=True) if y == of), kind
         )
         _, docs, hubs = _hubs(read("a", False, np.uint64), read("b", False, np.int64))
-        src, dst = _unique_pairs(
+        src, dst = _to_roots(
             np.concatenate([docs, read("a", True, np.int64)]), np.concatenate([hubs, read("b", True, np.int64)])
         )
         return pa.table({"src": src, "dst": dst})
@@ -318,10 +331,13 @@ def _verified_links(texts: DataFrame, members: DataFrame, size: int, percent: in
         # similar sets often have the same smallest hash, so they become neighbours in the tree
         order = np.lexsort((doc, [len(h) for h in sets], lead, side, group))
         cuts = np.flatnonzero(np.concatenate([[True], np.diff(group[order]) != 0, [True]]))
+        two_blocks = table.num_rows and table["i"][0] != table["j"][0]
         src, dst = [], []
         for lo, hi in zip(cuts[:-1], cuts[1:], strict=True):
             some = order[lo:hi]
             left, right = some[side[some] == 0], some[side[some] == 1]
+            if two_blocks and not (len(left) and len(right)):
+                continue  # each block is compared with itself elsewhere
             both = np.concatenate([left, right])
             found = linked_pairs([sets[x] for x in left], [sets[x] for x in right] or None, percent)
             src += [int(doc[both[x]]) for x, _ in found]
