@@ -1,7 +1,7 @@
 """Document quality by co-training: two classifiers that see different things teach each other.
 
 One classifier sees the words of a text.  The other sees only figures about
-the page: its source's record, its size and shape.  Both learn from the same
+the page: its size and shape.  Both learn from the same
 few labels.  In each round each of them labels the documents it is surest of,
 and the other one learns from these too.  At the end both views are calibrated
 on labelled documents that neither has learned from, and their log odds are
@@ -19,17 +19,16 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hourcast.llm.words import SpanHasher, U, chunks, text_buffer, word_spans
-from hourcast.plans.common import snapshot
 from hourcast.session import ship_package
 from hourcast.sources.tables import read_table
 
 #: Most documents that training reads: labelled ones of each class, and unlabelled ones.
-LABELLED_PER_CLASS, UNLABELLED = 4_000, 8_000
+LABELLED_PER_CLASS, UNLABELLED = 1_500, 3_000
 #: Rounds of exchange, and the share of the unlabelled documents that each view labels in one.
 ROUNDS, SHARE_PER_ROUND = 5, 0.04
 #: A view passes a label on only from this probability on.
 CONFIDENT = 0.9
-WORD_BUCKETS = 1 << 12
+WORD_BUCKETS = 1 << 11
 #: Every so many labelled documents one is kept for calibration.
 CALIBRATION = 4
 SHAPE = (
@@ -100,8 +99,8 @@ class Logistic:
         mean, scale = x.mean(axis=0), x.std(axis=0)
         scale = np.where(scale > 1e-9, scale, 1)
         z = (x - mean) / scale
-        balance = np.where(y == 1, 0.5 / max(y.sum(), 1), 0.5 / max((1 - y).sum(), 1))
-        w, b = np.zeros(x.shape[1]), 0.0
+        balance = np.where(y == 1, 0.5 / max(y.sum(), 1), 0.5 / max((1 - y).sum(), 1)).astype(x.dtype)
+        w, b = np.zeros(x.shape[1], x.dtype), 0.0
         step_w, step_b = np.zeros_like(w), 0.0
         rate = 4 / (1 + (balance @ (z**2)).sum() + 4 * penalty)  # below the curvature's bound
         for _ in range(steps):

@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from hourcast.session import checkpoint_dir
 from hourcast.sources.tables import read_table
 
-#: Runs of characters that keys, tokens and hashes are written with.
-CANDIDATE = r"[A-Za-z0-9_\-+/=.~]{16,}"
+#: Runs of characters that keys, tokens and hashes are written with.  The look back keeps the search from
+#: trying every place within a word.
+CANDIDATE = r"(?<![A-Za-z0-9_\-+/=.~])[A-Za-z0-9_\-+/=.~]{16,}+"
 #: A candidate has a digit, or changes between small and capital letters more than words do.
 PLAUSIBLE = r"[0-9]|[a-z][A-Z].*[a-z][A-Z]"
 AROUND = 40
