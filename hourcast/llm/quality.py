@@ -96,6 +96,7 @@ class Logistic:
     @classmethod
     def fit(cls, x: np.ndarray, y: np.ndarray, penalty: float, steps: int = 200) -> Logistic:
         """Fit by gradient descent with momentum; both classes weigh the same."""
+        y = y.astype(x.dtype)  # mixed types would copy the rows in every step
         mean, scale = x.mean(axis=0), x.std(axis=0)
         scale = np.where(scale > 1e-9, scale, 1)
         z = (x - mean) / scale

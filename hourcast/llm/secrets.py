@@ -157,12 +157,17 @@ def train_forest(findings: DataFrame) -> RandomForestClassificationModel:
 
 
 def scan(docs: DataFrame, forest: RandomForestClassificationModel) -> DataFrame:
-    """(doc_id, start, value, score, is_secret) of every candidate in ``docs`` (doc_id, text).
+    """(doc_id, start, value, score, is_secret) of every candidate in ``docs`` (doc_id, text)."""
+    return judge(candidates(docs), forest)
+
+
+def judge(found: DataFrame, forest: RandomForestClassificationModel) -> DataFrame:
+    """The same for ``found`` candidates.
 
     ``score`` is the forest's probability of a real secret, and ``is_secret``
     tells whether it is at least one half.
     """
-    scored = forest.transform(_vectors(with_features(candidates(docs))))
+    scored = forest.transform(_vectors(with_features(found)))
     score = vector_to_array("probability")[1]
     return scored.select("doc_id", "start", "value", score.alias("score"), (score >= 0.5).alias("is_secret"))
 
@@ -189,5 +194,6 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     findings whose surroundings tell what they are.
     """
     checkpoint_dir(spark)
-    docs = read_table(spark, tables_dir, "documents", ["doc_id", "text"])
-    return scan(docs, train_forest(labelled_findings(candidates(docs))))
+    # the texts are searched once, for training and for the result
+    found = candidates(read_table(spark, tables_dir, "documents", ["doc_id", "text"])).checkpoint()
+    return judge(found, train_forest(labelled_findings(found)))
