@@ -17,7 +17,7 @@ EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 ONE_HOUR = "INTERVAL 1 HOUR"
 
 # A wire or archive time: yyyy-MM-ddTHH:mm with optional :ss, nothing else.
-LOCAL_DATETIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2})?$"
+LOCAL_DATETIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2})?\z"
 
 
 def col_of(c: str | Column) -> Column:
