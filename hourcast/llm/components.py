@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hourcast.plans.common import snapshot
 from hourcast.session import checkpoint_dir
 
 MAX_ROUNDS = 100
@@ -13,12 +14,12 @@ MAX_ROUNDS = 100
 def _to_smallest(edges: DataFrame) -> DataFrame:
     """Each edge (u, v) as (v, smallest neighbour of u).
 
-    The minimum is aggregated before the shuffle and joined back, so a node
-    with very many edges is a skewed join that adaptive execution can split,
-    not one window partition.
+    The minimum is aggregated before the shuffle and joined back from a written
+    table.  That table has no partitioning that the join could take over, so
+    adaptive execution can split the edges of a node with very many of them.
     """
     smallest = edges.groupBy("u").agg(F.min("v").alias("m"))
-    return edges.join(smallest, "u")
+    return edges.join(snapshot(edges.sparkSession, smallest, "smallest_neighbours"), "u")
 
 
 def _round(edges: DataFrame) -> DataFrame:
@@ -29,6 +30,7 @@ def _round(edges: DataFrame) -> DataFrame:
         .filter("v > u")
         .select(F.col("v").alias("u"), F.least("m", "u").alias("v"))
         .distinct()
+        .checkpoint()
     )
     small = _to_smallest(large)
     linked = small.select(F.greatest("v", "m").alias("u"), F.least("v", "m").alias("v"))
