@@ -5,21 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourcast.plans.common import snapshot
 from hourcast.session import checkpoint_dir
 
 MAX_ROUNDS = 100
 
 
 def _to_smallest(edges: DataFrame) -> DataFrame:
-    """Each edge (u, v) as (v, smallest neighbour of u).
+    """Each edge (u, v) with ``m``, the smallest neighbour of u.
 
-    The minimum is aggregated before the shuffle and joined back from a written
-    table.  That table has no partitioning that the join could take over, so
-    adaptive execution can split the edges of a node with very many of them.
+    The minimum is aggregated before the shuffle and joined back.  Nodes are
+    never null; the null-safe comparison keeps the join from taking over the
+    aggregate's partitioning, so that adaptive execution can split the edges
+    of a node with very many of them.
     """
-    smallest = edges.groupBy("u").agg(F.min("v").alias("m"))
-    return edges.join(snapshot(edges.sparkSession, smallest, "smallest_neighbours"), "u")
+    smallest = edges.groupBy(F.col("u").alias("node")).agg(F.min("v").alias("m"))
+    return edges.join(smallest, edges.u.eqNullSafe(smallest.node)).drop("node")
+
+
+def _unsettled(edges: DataFrame) -> int:
+    """The number of nodes without a single end: none are left when every edge leads to its component's smallest node."""
+    ends = edges.select("u", "v").union(edges.select("v", "v"))
+    return ends.groupBy("u").agg((F.min("v") < F.max("v")).alias("several")).agg(F.count_if("several")).head()[0]
 
 
 def _round(edges: DataFrame) -> DataFrame:
@@ -30,7 +36,6 @@ def _round(edges: DataFrame) -> DataFrame:
         .filter("v > u")
         .select(F.col("v").alias("u"), F.least("m", "u").alias("v"))
         .distinct()
-        .checkpoint()
     )
     small = _to_smallest(large)
     linked = small.select(F.greatest("v", "m").alias("u"), F.least("v", "m").alias("v"))
@@ -50,16 +55,10 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     checkpoint_dir(edges.sparkSession)
     a, b = F.col(src), F.col(dst)
     now = edges.filter(a != b).select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct().checkpoint()
-    mark = F.struct(F.count("*").alias("n"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)")).alias("s"))
-    before = now.select(mark).head()
     for _ in range(MAX_ROUNDS):
-        if before[0].n == 0:
+        if not _unsettled(now):
             break
         now = _round(now).checkpoint()
-        after = now.select(mark).head()
-        if after == before:
-            break
-        before = after
     else:
         raise RuntimeError(f"components did not settle within {MAX_ROUNDS} rounds")
     return now.select(F.col("u").alias("node"), F.col("v").alias("component")).union(
