@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hourcast.functions.time import col_of, parse_local_datetime
 from hourcast.schemas import ARCHIVE_DOCUMENT, CURRENT_RESPONSE, MESSAGE
@@ -11,9 +14,36 @@ from hourcast.schemas import ARCHIVE_DOCUMENT, CURRENT_RESPONSE, MESSAGE
 MESSAGE_FIELDS = ("timestamp", "temperature", "humidity", "latitude", "longitude")
 
 
-def is_json_object(text: str | Column) -> Column:
-    """True when the text parses as one JSON object (not an array, scalar, or broken text)."""
-    return F.json_object_keys(col_of(text)).isNotNull()
+def parse_object(text: str | Column, schema: T.StructType) -> Column:
+    """The text as a struct of ``schema``, or null unless the whole text is one JSON object.
+
+    A JSON parser stops after the first object and ignores what follows it.
+    The text is therefore read as the first of exactly two array elements, so
+    anything after the object breaks the array or makes it longer.  A field of
+    the wrong type is null.
+    """
+    array = F.from_json(
+        F.concat(F.lit("["), col_of(text), F.lit(",{}]")),
+        T.ArrayType(schema),
+        {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true"},
+    )
+    # the lambda names the parsed array, so that it is parsed once
+    return F.transform(F.array(array), lambda a: F.when(F.size(a) == 2, a[0]))[0]
+
+
+def with_parsed(df: DataFrame, keep: Sequence[str], name: str, parsed: Column) -> DataFrame:
+    """``keep`` columns plus ``parsed`` as ``name``, computed once for each row.
+
+    The optimizer copies a projected column into every expression and filter
+    that reads it; it doesn't do that with the output of a generator.
+    """
+    return df.select(*keep, F.explode(F.array(parsed)).alias(name))
+
+
+def _typed(message: Column) -> list[Column]:
+    return [parse_local_datetime(message["timestamp"]).alias("timestamp")] + [
+        message[f].alias(f) for f in MESSAGE_FIELDS[1:]
+    ]
 
 
 def decode_message(value: str | Column) -> Column:
@@ -22,42 +52,16 @@ def decode_message(value: str | Column) -> Column:
     The value is read as UTF-8 JSON with a declared schema: extra fields are
     ignored, numbers may be whole, the strings "NaN" and "Infinity" and a bare
     NaN give those doubles, a field of the wrong type gives null, and text that
-    is not a JSON object gives all nulls.  The timestamp text is parsed
+    is not one JSON object gives all nulls.  The timestamp text is parsed
     strictly as ``yyyy-MM-ddTHH:mm[:ss]``.
     """
-    v = col_of(value)
-    m = F.from_json(v.cast("string"), MESSAGE, {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true"})
-    return F.struct(
-        parse_local_datetime(m["timestamp"]).alias("timestamp"),
-        m["temperature"].alias("temperature"),
-        m["humidity"].alias("humidity"),
-        m["latitude"].alias("latitude"),
-        m["longitude"].alias("longitude"),
-    )
-
+    return F.struct(*_typed(parse_object(col_of(value).cast("string"), MESSAGE)))
 
-def decoded_fields(df, value: str = "value", keep=()):
-    """``keep`` columns plus the five decoded fields, parsing each message once.
 
-    The JSON is parsed into one struct column in its own projection, which
-    the optimizer keeps separate instead of inlining the parse into every
-    field that reads it.
-    """
-    parsed = df.select(
-        *keep,
-        F.from_json(
-            F.col(value).cast("string"), MESSAGE, {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true"}
-        ).alias("_json"),
-    )
-    j = F.col("_json")
-    return parsed.select(
-        *keep,
-        parse_local_datetime(j["timestamp"]).alias("timestamp"),
-        j["temperature"].alias("temperature"),
-        j["humidity"].alias("humidity"),
-        j["latitude"].alias("latitude"),
-        j["longitude"].alias("longitude"),
-    )
+def decoded_fields(df: DataFrame, value: str = "value", keep: Sequence[str] = ()) -> DataFrame:
+    """``keep`` columns plus the five fields of :func:`decode_message`, parsing each message once."""
+    parsed = with_parsed(df, keep, "_json", parse_object(F.col(value).cast("string"), MESSAGE))
+    return parsed.select(*keep, *_typed(F.col("_json")))
 
 
 def encode_message(
@@ -85,10 +89,10 @@ def encode_message(
 
 
 def parse_response(body: str | Column) -> Column:
-    """Response body text -> struct(latitude, longitude, current{time, temperature_2m, relative_humidity_2m})."""
-    return F.from_json(col_of(body), CURRENT_RESPONSE, {"mode": "PERMISSIVE"})
+    """Response body -> struct(latitude, longitude, current{time, temperature_2m, relative_humidity_2m}), or null."""
+    return parse_object(body, CURRENT_RESPONSE)
 
 
 def parse_archive(body: str | Column) -> Column:
-    """Archive document text -> struct(latitude, longitude, hourly{time[], temperature_2m[], relative_humidity_2m[]})."""
-    return F.from_json(col_of(body), ARCHIVE_DOCUMENT, {"mode": "PERMISSIVE"})
+    """Archive body -> struct(latitude, longitude, hourly{time[], temperature_2m[], relative_humidity_2m[]}), or null."""
+    return parse_object(body, ARCHIVE_DOCUMENT)

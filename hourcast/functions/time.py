@@ -90,4 +90,6 @@ def version_stamp(utc_time: str | Column) -> Column:
     A ``timestamp_ntz`` is formatted as is; a zoned ``timestamp`` must be
     passed through :func:`utc_wall_clock` first.
     """
-    return F.date_format(col_of(utc_time), "yyyyMMdd'T'HHmmss'Z'")
+    # date_format would move a time that the session time zone skips
+    text = F.substring(col_of(utc_time).cast("string"), 1, 19)
+    return F.concat(F.translate(text, " -:", "T"), F.lit("Z"))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourcast.functions import quality
-from hourcast.functions.codec import is_json_object, parse_archive
+from hourcast.functions.codec import parse_archive, with_parsed
 from hourcast.functions.quality import READING_FIELDS
 from hourcast.functions.time import hour_start, parse_local_datetime
 
@@ -20,8 +20,9 @@ ARRAYS = ("time", "temperature_2m", "relative_humidity_2m")
 
 
 def parse_documents(files: DataFrame, body: str = "body", keep: tuple[str, ...] = ("file_name",)) -> DataFrame:
-    """``keep`` columns plus ``doc``, the parsed document (all-null fields when unreadable)."""
-    return files.select(*keep, parse_archive(body).alias("doc"), is_json_object(body).alias("readable"))
+    """``keep`` columns plus ``doc``, the parsed document, or null when unreadable."""
+    docs = with_parsed(files, keep, "doc", parse_archive(body))
+    return docs.withColumn("readable", F.col("doc").isNotNull())
 
 
 def unnest(documents: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

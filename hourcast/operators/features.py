@@ -163,12 +163,14 @@ def error_summary(scored: DataFrame, keys: Sequence[str] = STATION, predicted: s
                   actual: str = "actual") -> DataFrame:
     """Per series and pooled (null keys): windows, mae, mse, rmse, every window weighing the same.
 
+    Windows without a forecast or an actual value count nowhere.
+
     The pooled row is computed from the per-series partial sums, so the raw
     rows are aggregated once.
     """
     keys = list(keys)
     e = F.col(predicted) - F.col(actual)
-    per = scored.groupBy(*keys).agg(
+    per = scored.filter(e.isNotNull()).groupBy(*keys).agg(
         F.count(F.lit(1)).alias("windows"),
         F.sum(F.abs(e)).alias("_abs"),
         F.sum(e * e).alias("_sq"),
@@ -187,6 +189,39 @@ def error_summary(scored: DataFrame, keys: Sequence[str] = STATION, predicted: s
     )
 
 
+def pooled_error(scored: DataFrame) -> tuple[int, float | None, float | None]:
+    """(windows, mae, rmse) over all windows with a forecast and an actual value."""
+    e = F.col("predicted") - F.col("actual")
+    return tuple(scored.agg(F.count(e), F.avg(F.abs(e)), F.sqrt(F.avg(e * e))).head())
+
+
+def measured_targets(scored: DataFrame, means: DataFrame, keys: Sequence[str] = STATION) -> DataFrame:
+    """``scored`` rows whose target, the hour after ``ts``, has a temperature of its own in the hourly ``means``.
+
+    The hours that a gap-free series fills in are no measurements to judge a forecast by.
+    """
+    own = means.filter("temperature is not null").select(
+        *[F.col(k).alias(f"_m_{k}") for k in keys], (F.col("ts") - F.expr("interval 1 hour")).alias("_m_ts")
+    )
+    same = [F.col(k).eqNullSafe(F.col(f"_m_{k}")) for k in keys]
+    return scored.join(own, [F.col("ts") == F.col("_m_ts"), *same], "left_semi")
+
+
+def stations_ahead(scored: DataFrame, baseline: DataFrame, means: DataFrame,
+                   keys: Sequence[str] = STATION) -> tuple[int, int]:
+    """(series, series that ``scored`` forecasts with a smaller mean error than ``baseline``), over measured hours."""
+    both = measured_targets(scored, means, keys).select(*keys, "ts", "actual", "predicted")
+    other = baseline.select(
+        *[F.col(k).alias(f"_b_{k}") for k in keys], F.col("ts").alias("_b_ts"), F.col("predicted").alias("_b_predicted")
+    )
+    same = [F.col(k).eqNullSafe(F.col(f"_b_{k}")) for k in keys]
+    errors = both.join(other, [F.col("ts") == F.col("_b_ts"), *same]).groupBy(*keys).agg(
+        F.avg(F.abs(F.col("predicted") - F.col("actual"))).alias("one"),
+        F.avg(F.abs(F.col("_b_predicted") - F.col("actual"))).alias("two"),
+    )
+    return tuple(errors.agg(F.count("*"), F.count_if(F.col("one") < F.col("two"))).head())
+
+
 def scalers_wide(scalers: DataFrame, keys: Sequence[str] = STATION, columns: Sequence[str] = FEATURES) -> DataFrame:
     """Long per-series scalers -> one row per series with ``<c>_mean/_scale`` and ``y_mean/y_scale``."""
     aggs = []

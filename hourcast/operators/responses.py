@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourcast.functions.codec import encode_message, is_json_object, parse_response
+from hourcast.functions.codec import encode_message, parse_response, with_parsed
 from hourcast.functions.time import utc_day
 
 
@@ -16,8 +16,8 @@ def flatten_current(responses: DataFrame) -> DataFrame:
     coordinates from the top level.  Missing fields give null; no validation.
     ``value`` is the message JSON with every key present.
     """
-    r = parse_response("body")
-    flat = responses.filter(is_json_object("body")).select(
+    r = F.col("_doc")
+    flat = with_parsed(responses, ["fetched_at"], "_doc", parse_response("body")).filter(r.isNotNull()).select(
         "fetched_at",
         r["current"]["time"].alias("timestamp"),
         r["current"]["temperature_2m"].alias("temperature"),
@@ -32,8 +32,8 @@ def flatten_current(responses: DataFrame) -> DataFrame:
 
 def failures_by_day(responses: DataFrame) -> DataFrame:
     """Per UTC day of ``fetched_at``: responses, error statuses, bodies unusable at each level."""
-    obj = is_json_object("body")
-    r = parse_response("body")
+    r = F.col("_doc")
+    obj = r.isNotNull()
     cur = r["current"]
     no_current = obj & cur.isNull()
     incomplete = obj & (
@@ -48,10 +48,11 @@ def failures_by_day(responses: DataFrame) -> DataFrame:
     def n(cond):
         return F.count(F.when(cond, F.lit(1)))
 
-    return responses.groupBy(utc_day("fetched_at").alias("day")).agg(
+    parsed = with_parsed(responses, ["fetched_at", "status"], "_doc", parse_response("body"))
+    return parsed.groupBy(utc_day("fetched_at").alias("day")).agg(
         F.count(F.lit(1)).alias("responses"),
         n(F.col("status") != 200).alias("error_status"),
-        n(~F.coalesce(obj, F.lit(False))).alias("not_json"),
+        n(~obj).alias("not_json"),
         n(no_current).alias("no_current"),
         n(incomplete).alias("incomplete"),
     )

@@ -34,3 +34,9 @@ def snapshot(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     path = store(spark, "tables", name, f"snapshot={new_run_id()}")
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system and full folder, whatever folder the job started in."""
+    at = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return at.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(at).toString()

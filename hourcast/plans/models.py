@@ -4,18 +4,16 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
-import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from hourcast import STATION
 from hourcast.functions.time import day_of_week, hour_of_day, one_hour, version_stamp as stamp_of
 from hourcast.operators import features as ft
 from hourcast.operators import registry as reg
 from hourcast.operators import scoring, series_scoring
-from hourcast.plans.common import load, store
+from hourcast.plans.common import load, qualified, store
 from hourcast.plans.training_data import FRACTION, HORIZON, STEPS, station_features
 from hourcast.sources.tables import append_batch
 
@@ -29,13 +27,17 @@ def given_registry(spark: SparkSession, tables_dir: str) -> reg.Registry:
 
 def working_registry(spark: SparkSession, tables_dir: str) -> reg.Registry:
     """The deployed registry layered under this deployment's writable registry store."""
-    tag = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:10]
+    tag = hashlib.sha1(qualified(spark, tables_dir).encode()).hexdigest()[:10]
     return reg.Registry(spark, tables_dir=tables_dir, store_dir=store(spark, "registry", tag))
 
 
-def current_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The current version, its number of tensors and whether it is complete enough to load."""
-    return reg.current_model(given_registry(spark, tables_dir))
+def current_model(spark: SparkSession, tables_dir: str, registry: reg.Registry | None = None) -> DataFrame:
+    """The current version, its number of tensors and whether it is complete enough to load.
+
+    The jobs that use a version read the input tables unless another
+    ``registry`` is given; :func:`working_registry` has what training published too.
+    """
+    return reg.current_model(registry or given_registry(spark, tables_dir))
 
 
 def registry_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -55,27 +57,26 @@ def version_stamp(spark: SparkSession, tables_dir: str) -> DataFrame:
     return m.select("path", "saved_at", v.alias("version"), F.col("path").endswith(F.concat(F.lit("model_"), v)).alias("matches_path"))
 
 
-def _resolve(registry: reg.Registry) -> tuple[str, dict, dict, DataFrame] | None:
+def _resolve(registry: reg.Registry) -> tuple[str, dict, dict, DataFrame]:
     cur = reg.current_model(registry).collect()
     if not cur or not cur[0]["loadable"]:
-        return None
+        raise ValueError(f"the current model cannot be loaded: {cur[0]['path'] if cur else 'none is published'}")
     path = cur[0]["path"]
     params, global_rows = reg.load_models(registry, [path])[path]
     return path, params, global_rows, reg.station_scalers(registry, path)
 
 
-def _scored_schema() -> T.StructType:
-    return T.StructType(
-        [
-            T.StructField("latitude", T.DoubleType()),
-            T.StructField("longitude", T.DoubleType()),
-            T.StructField("split", T.StringType()),
-            T.StructField("ts", T.TimestampNTZType()),
-            T.StructField("actual", T.DoubleType()),
-            T.StructField("predicted", T.DoubleType()),
-            T.StructField("path", T.StringType()),
-        ]
-    )
+def scored_series(
+    spark: SparkSession, tables_dir: str, rows: DataFrame, registry: reg.Registry | None = None
+) -> DataFrame:
+    """Every window within a ``split`` of the hourly ``rows``, scored with the current version, in °C."""
+    path, params, global_rows, per_station = _resolve(registry or given_registry(spark, tables_dir))
+    if per_station.limit(1).count():
+        # a station's own scalers travel with its rows; the global ones with the weights
+        per = per_station.select(*[F.col(k).alias(f"_s_{k}") for k in ST], *[c for c in per_station.columns if c not in ST])
+        rows = rows.join(per, [F.col(k).eqNullSafe(F.col(f"_s_{k}")) for k in ST], "left").drop(*[f"_s_{k}" for k in ST])
+    out = series_scoring.score_series(spark, rows, params, ST, STEPS, HORIZON, global_rows=global_rows)
+    return out.select(*ST, "split", "ts", "actual", "predicted", F.lit(path).alias("path"))
 
 
 def scored_windows(
@@ -90,11 +91,6 @@ def scored_windows(
     ``split`` and ``first_n`` (the first n windows per station in time order)
     select windows before scoring, so the network runs only where needed.
     """
-    registry = registry or given_registry(spark, tables_dir)
-    resolved = _resolve(registry)
-    if resolved is None:
-        return spark.createDataFrame([], _scored_schema())
-    path, params, global_rows, per_station = resolved
     rows = ft.split_chronological(station_features(spark, tables_dir), ST, FRACTION)
     if split is not None:
         rows = rows.filter(F.col("split") == split)
@@ -102,12 +98,7 @@ def scored_windows(
         # the first n windows of a split need its first n + steps + horizon - 1 hours
         in_split = F.row_number().over(Window.partitionBy(*ST, "split").orderBy("ts"))
         rows = rows.withColumn("_k", in_split).filter(F.col("_k") < first_n + STEPS + HORIZON).drop("_k")
-    if per_station.limit(1).count():
-        # a station's own scalers travel with its rows; the global ones with the weights
-        per = per_station.select(*[F.col(k).alias(f"_s_{k}") for k in ST], *[c for c in per_station.columns if c not in ST])
-        rows = rows.join(per, [F.col(k).eqNullSafe(F.col(f"_s_{k}")) for k in ST], "left").drop(*[f"_s_{k}" for k in ST])
-    out = series_scoring.score_series(spark, rows, params, ST, STEPS, HORIZON, global_rows=global_rows)
-    return out.select(*ST, "split", "ts", "actual", "predicted", F.lit(path).alias("path"))
+    return scored_series(spark, tables_dir, rows, registry)
 
 
 def score_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -135,12 +126,10 @@ def validation_trace(spark: SparkSession, tables_dir: str, n: int = 200) -> Data
 def model_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pooled validation error of the current version, logged as a metrics row."""
     registry = given_registry(spark, tables_dir)
-    errors = forecast_errors(spark, tables_dir).filter(F.col("latitude").isNull() & F.col("longitude").isNull())
     cur = reg.current_model(registry).collect()
     if not cur:
         raise ValueError("no published model version")
-    pooled = errors.collect()
-    windows, mae, rmse = (pooled[0]["windows"], pooled[0]["mae"], pooled[0]["rmse"]) if pooled else (0, None, None)
+    windows, mae, rmse = ft.pooled_error(scored_windows(spark, tables_dir, registry, split=ft.VALIDATION))
     path = cur[0]["path"]
     logged_at = reg.log_metrics(working_registry(spark, tables_dir), path, mae, rmse)
     schema = "path string, windows bigint, mae double, rmse double, logged_at timestamp_ntz"
@@ -195,16 +184,9 @@ def _log_predictions(spark: SparkSession, tables_dir: str, forecasts: DataFrame,
     append_batch(log, store(spark, "predictions"), f"forecast-{requested:%Y%m%dT%H%M%S%f}")
 
 
-def next_hour_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+def next_hour_forecast(spark: SparkSession, tables_dir: str, registry: reg.Registry | None = None) -> DataFrame:
     """Next-hour temperature for every station with 24 hourly rows, logged to the prediction log."""
-    schema = (
-        "latitude double, longitude double, target_ts timestamp_ntz, predicted_temperature double, "
-        "predicted_temperature_next_hour double, path string"
-    )
-    resolved = _resolve(given_registry(spark, tables_dir))
-    if resolved is None:
-        return spark.createDataFrame([], schema)
-    path, params, global_rows, per_station = resolved
+    path, params, global_rows, per_station = _resolve(registry or given_registry(spark, tables_dir))
     feats = station_features(spark, tables_dir)
     newest = F.row_number().over(Window.partitionBy(*ST).orderBy(F.col("ts").desc()))
     last = feats.withColumn("_rn", newest).filter(F.col("_rn") <= STEPS)
@@ -229,10 +211,7 @@ def next_hour_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 def raw_window_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Next-hour temperature from the 24 newest raw rows of the whole table, not resampled."""
     schema = "predicted_temperature double, predicted_temperature_next_hour double"
-    resolved = _resolve(given_registry(spark, tables_dir))
-    if resolved is None:
-        return spark.createDataFrame([], schema)
-    path, params, global_rows, _ = resolved
+    path, params, global_rows, _ = _resolve(given_registry(spark, tables_dir))
     readings = load(spark, tables_dir, "readings").filter(F.col("timestamp").isNotNull())
     order = [F.col(c).desc_nulls_last() for c in ("timestamp", "temperature", "humidity", "latitude", "longitude")]
     newest = readings.orderBy(*order).limit(STEPS)  # a top-k: partial per task, then merged
@@ -260,9 +239,14 @@ def raw_window_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return result
 
 
-def prediction_history(spark: SparkSession, tables_dir: str, n: int = 100) -> DataFrame:
-    """The ``n`` newest logged forecasts, newest first, unrounded."""
-    p = load(spark, tables_dir, "predictions")
+def logged_forecasts(spark: SparkSession) -> DataFrame:
+    """What the forecast jobs have written to the store's prediction log."""
+    return spark.read.parquet(store(spark, "predictions"))
+
+
+def prediction_history(spark: SparkSession, tables_dir: str, n: int = 100, log: DataFrame | None = None) -> DataFrame:
+    """The ``n`` newest forecasts of ``log`` (the ``predictions`` table if not given), newest first, unrounded."""
+    p = load(spark, tables_dir, "predictions") if log is None else log
     order = [F.col("pred_ts").desc(), F.col("predicted_temperature").desc()]
     top = p.orderBy(*order).limit(n)  # a top-k: partial per task, then merged
     # numbering runs over at most n rows

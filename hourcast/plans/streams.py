@@ -8,6 +8,8 @@ the Kafka source unchanged.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hourcast.plans.common import load, store
@@ -16,14 +18,13 @@ from hourcast.sources.topic import read_topic_stream
 from hourcast.streaming import aggregates as agg
 from hourcast.streaming import ingest
 
-TOPIC_TABLE = "topic_records.parquet"
+# A stream takes a plain path for a folder; a pattern, even of one name, may match a file or a folder.
+TOPIC_TABLE = "topic_records.parque[t]"
 
 
-def topic_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The topic-record table of ``tables_dir`` as a stream source."""
-    return read_topic_stream(
-        spark, None, folder=tables_dir, file_glob=TOPIC_TABLE, max_files_per_trigger=max_files_per_trigger
-    )
+def topic_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The topic-record table of ``tables_dir``, one file or a folder of them, as a stream source."""
+    return read_topic_stream(spark, None, folder=os.path.join(tables_dir, TOPIC_TABLE))
 
 
 def _drain(query) -> None:
@@ -40,10 +41,19 @@ def ingest_into(spark: SparkSession, records: DataFrame, stream: str, checkpoint
     return ingest.stream_rows(spark, readings, stream)
 
 
-def stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Decode, validate and append live topic messages to the readings table, as a stream."""
+def stream_ingest(
+    spark: SparkSession, tables_dir: str, brokers: str | None = None, topic: str | None = None
+) -> DataFrame:
+    """Decode, validate and append live topic messages to the readings table, as a stream.
+
+    With a Kafka broker list, all messages that ``topic`` holds are read instead of the landed ones.
+    """
     stream = new_run_id("ingest")
-    return ingest_into(spark, topic_stream(spark, tables_dir), stream, store(spark, "checkpoints", stream))
+    if brokers:
+        records = read_topic_stream(spark, topic, brokers=brokers, starting_offsets="earliest")
+    else:
+        records = topic_stream(spark, tables_dir)
+    return ingest_into(spark, records, stream, store(spark, "checkpoints", stream))
 
 
 def _aggregate_stream(spark, tables_dir, kind, handler_factory):

@@ -126,7 +126,18 @@ MODEL_METRICS = T.StructType(
     ]
 )
 
+FORECAST_LOG = T.StructType(
+    [
+        T.StructField("pred_ts", T.TimestampType()),
+        *STATION_FIELDS,
+        T.StructField("target_ts", T.TimestampNTZType()),
+        T.StructField("path", T.StringType()),
+        T.StructField("predicted_temperature", T.DoubleType()),
+    ]
+)
+
 SCHEMAS = {
+    "forecast_log": FORECAST_LOG,
     "readings": READINGS,
     "topic_records": TOPIC_RECORDS,
     "api_responses": API_RESPONSES,

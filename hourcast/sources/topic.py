@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourcast.schemas import TOPIC_RECORDS
+from hourcast.session import new_run_id
 from hourcast.sources.tables import append_batch
 
 
@@ -22,7 +23,6 @@ def read_topic_stream(
     folder: str | None = None,
     starting_offsets: str = "latest",
     max_files_per_trigger: int | None = None,
-    file_glob: str | None = None,
 ) -> DataFrame:
     """A streaming frame of topic records (Kafka record columns, ``value`` binary).
 
@@ -44,8 +44,6 @@ def read_topic_stream(
     reader = spark.readStream.schema(TOPIC_RECORDS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     stream = reader.parquet(folder)
     return stream if topic is None else stream.filter(F.col("topic") == topic)
 
@@ -61,6 +59,7 @@ def publish_messages(
 
     With a folder, the batch lands as records of the topic; writing the same
     ``batch_id`` again replaces that batch instead of sending it twice.
+    Without a ``batch_id``, every call is a batch of its own.
     """
     payload = values.select(F.col("value").cast("binary").alias("value"))
     if brokers:
@@ -79,4 +78,4 @@ def publish_messages(
         "value",
         F.current_timestamp().alias("timestamp"),
     )
-    append_batch(records, folder, batch_id or "unbatched")
+    append_batch(records, folder, batch_id or new_run_id("batch"))

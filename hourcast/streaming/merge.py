@@ -51,9 +51,14 @@ def merge_by_key(
     """
     keys = list(keys)
     cols = [*keys, partition, *values]
-    upd = updates.select(*cols)
+    staging = os.path.join(staging_root, f"merge-{uuid.uuid4().hex}")
+    # written first: both the touched partitions and the join read it
+    batch = os.path.join(staging, "updates")
+    updates.select(*cols).write.parquet(batch)
+    upd = spark.read.parquet(batch)
     touched = [r[0] for r in upd.select(partition).distinct().collect()]
     if not touched:
+        _delete_own(spark, staging)
         return
     if table_exists(spark, path):
         stored = spark.read.parquet(path).filter(F.col(partition).isin(touched)).select(*cols, LAST_BATCH)
@@ -79,10 +84,10 @@ def merge_by_key(
         out.append(F.when(apply, combined).otherwise(old).alias(c))
     out.append(F.when(apply, F.lit(batch_seq)).otherwise(F.col(LAST_BATCH)).cast("long").alias(LAST_BATCH))
     merged = joined.select(*out)
-    staging = os.path.join(staging_root, f"merge-{uuid.uuid4().hex}")
-    merged.write.mode("overwrite").parquet(staging)
+    result = os.path.join(staging, "merged")
+    merged.write.parquet(result)
     (
-        spark.read.parquet(staging)
+        spark.read.parquet(result)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition)

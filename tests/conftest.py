@@ -19,6 +19,7 @@ TABLES = (
     "api_responses",
     "archive_files",
     "predictions",
+    "forecast_log",
     "model_versions",
     "model_tensors",
     "model_scalers",

@@ -127,3 +127,10 @@ def test_response_flattening(spark):
     assert all(set(v) == {"timestamp", "temperature", "humidity", "latitude", "longitude"} for v in values)
     f = failures_by_day(df).collect()[0]
     assert (f.responses, f.error_status, f.not_json, f.no_current, f.incomplete) == (5, 2, 2, 1, 2)
+
+
+def test_text_around_a_json_object_is_not_a_message(spark):
+    good = '{"temperature": 1.5}'
+    texts = [good, f" {good}\n", f"{good} more", good + good, f"{good},{good}", f"[{good}]", "null", ""]
+    rows = spark.createDataFrame([(t,) for t in texts], "value string").select(decode_message("value")["temperature"]).collect()
+    assert [r[0] for r in rows] == [1.5, 1.5, *[None] * 6]

@@ -116,7 +116,7 @@ def test_training_beats_persistence_on_seasonal_series(spark):
         epochs=8,
         patience=5,
         seed=3,
-        tasks=2,
+        replicas=2,
     )
     assert 1 <= result.best_epoch <= result.epochs <= 8
     split = ft.split_chronological(feats)
@@ -130,6 +130,25 @@ def test_training_beats_persistence_on_seasonal_series(spark):
     windows.unpersist()
 
 
+def test_training_depends_on_neither_layout_nor_incomplete_windows(spark):
+    windows = ft.training_windows(_seasonal(spark, 1, 300)).select("split", "x", "y").persist()
+    val = windows.filter("split = 'validation'")
+    whole = windows.filter("split = 'train'")
+    # a station that never reported its humidity
+    broken = whole.limit(5).withColumn("x", F.transform("x", lambda v, i: F.when(i % 4 != 1, v)))
+    fit = lambda rows: train_forecaster(spark, rows, val, nw.init_params(3), epochs=1, seed=3, replicas=2)
+    one, two = fit(whole.repartition(3)), fit(whole.union(broken).repartition(7))
+    assert (one.left_out, two.left_out) == (0, 5)
+    assert all(np.array_equal(one.params[k], two.params[k]) for k in one.params)
+    windows.unpersist()
+
+
+def test_pooled_error_with_a_station_of_null_coordinates(spark):
+    rows = [(None, None, 1.0, 3.0), (1.0, 2.0, 5.0, 5.0), (1.0, 2.0, 5.0, None)]
+    scored = spark.createDataFrame(rows, "latitude double, longitude double, actual double, predicted double")
+    assert ft.pooled_error(scored) == (2, 1.0, pytest.approx(math.sqrt(2)))
+
+
 def test_published_version_rescores_to_its_reported_error(spark, small_dir):
     from hourcast.plans import training
 
@@ -143,5 +162,10 @@ def test_published_version_rescores_to_its_reported_error(spark, small_dir):
     assert pooled.mae == pytest.approx(run.mae, abs=1e-3)
     assert pooled.rmse == pytest.approx(run.rmse, abs=1e-3)
     assert run.rmse >= run.mae
+    assert 0 <= run.stations_better <= run.stations
+    forecast = models.next_hour_forecast(spark, small_dir, registry)
+    logged = models.prediction_history(spark, small_dir, 10_000, models.logged_forecasts(spark))
+    assert {r.path for r in forecast.collect()} == {run.path}
+    assert forecast.select("predicted_temperature").exceptAll(logged.select("predicted_temperature")).count() == 0
     logged = registry.metrics().filter(F.col("path") == run.path).count()
     assert logged == 1

@@ -30,6 +30,12 @@ def test_stream_ingest_equals_batch(spark, small_dir):
     _same_bag(streams.stream_ingest(spark, small_dir), _valid_live(spark, small_dir))
 
 
+def test_topic_table_of_several_files(spark, small_dir):
+    folder = tempfile.mkdtemp(prefix="hourcast-topic-")
+    load(spark, small_dir, "topic_records").repartition(3).write.parquet(os.path.join(folder, "topic_records.parquet"))
+    _same_bag(streams.stream_ingest(spark, folder), _valid_live(spark, small_dir))
+
+
 def test_replayed_batch_adds_nothing(spark, small_dir):
     work = tempfile.mkdtemp(prefix="hourcast-replay-")
     readings, quarantine = os.path.join(work, "readings"), os.path.join(work, "quarantine")
