@@ -4,7 +4,8 @@ Texts are cut into chunks of lines.  A chunk ends where a rolling hash over the
 last lines is smaller than before and after, so a passage is cut alike wherever
 it stands and lines put in before it shift nothing.  Chunks have several lines, but a long
 line is one of its own.  A chunk that occurs again is removed everywhere but in
-its first place.
+its first place, unless it stands alone and is short: neighbouring repeated
+chunks are one passage, and only the size of the whole passage counts.
 
 Equal hashes only nominate chunks; their bytes are compared before anything
 is removed.
@@ -13,13 +14,14 @@ is removed.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourcast.llm.words import SpanHasher, U, chunks, mix, text_buffer, word_spans
+from hourcast.llm.words import SEPARATOR, SpanHasher, U, chunks, mix, text_buffer, word_spans
 from hourcast.plans.common import snapshot
 from hourcast.session import ship_package
 from hourcast.sources.tables import read_table
@@ -27,14 +29,14 @@ from hourcast.sources.tables import read_table
 ROLLING_LINES = 2
 #: A line of this many words is a chunk of its own.
 LONG_LINE_WORDS = 20
-#: Fewest words of a chunk that is removed.
-LEAST_WORDS = 8
+#: Fewest characters, without spaces, of a passage that is removed.
+LEAST_CHARACTERS = 30
 NEWLINE = 0x0A
 KEY = ["doc_id", "digest"]
 
 
 def line_chunks(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Chunks of texts in one buffer: starts, ends, the text of each, and whether it is large enough to be removed.
+    """Chunks of texts in one buffer: starts, ends, the text of each, and its characters without spaces.
 
     ``offsets`` start at 0 and end at ``len(data)``.  The chunks of a text
     cover it whole, with the line breaks at their ends.
@@ -44,7 +46,7 @@ def line_chunks(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     edge[offsets] = True
     starts = np.flatnonzero(edge[:-1])
     if not len(starts):
-        return starts, starts, starts, np.zeros(0, bool)
+        return starts, starts, starts, starts
     ends = np.append(starts[1:], len(data))
     text = np.searchsorted(offsets, starts, side="right") - 1
     words, _, _ = word_spans(data, offsets)
@@ -67,11 +69,21 @@ def line_chunks(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
 
     to = np.flatnonzero(last)
     since = np.concatenate([[0], to[:-1] + 1])
-    return starts[since], ends[to], text[since], np.add.reduceat(n_words, since) >= LEAST_WORDS
+    # bytes from 0x80 to 0xBF continue a character
+    characters = np.concatenate([[0], np.cumsum(~SEPARATOR[data] & (data & 0xC0 != 0x80))])
+    return starts[since], ends[to], text[since], characters[ends[to]] - characters[starts[since]]
+
+
+def in_passages(repeated: np.ndarray, text: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """Which of the ``repeated`` chunks belong to a run of them with ``LEAST_CHARACTERS`` within one text."""
+    if not len(text):
+        return repeated
+    run = np.cumsum(np.append(False, (repeated[1:] != repeated[:-1]) | (text[1:] != text[:-1])))
+    return repeated & (np.bincount(run, weights=size)[run] >= LEAST_CHARACTERS)
 
 
 def _cut(texts: pa.Array) -> Iterator[tuple[np.ndarray, int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """Parts of ``texts``: (bytes, number of the first text, starts, ends, text within the part, large)."""
+    """Parts of ``texts``: (bytes, number of the first text, starts, ends, text within the part, size)."""
     data, offsets = text_buffer(texts)
     for first, last in chunks(offsets):
         own = offsets[first : last + 1]
@@ -84,16 +96,15 @@ def _content(part: np.ndarray, start: int, end: int) -> bytes:
 
 
 def chunk_places(docs: DataFrame) -> DataFrame:
-    """(doc_id, digest, nth, hash) of every chunk of ``docs`` (doc_id, digest, text) that may be removed."""
+    """(doc_id, digest, nth, hash) of every chunk of ``docs`` (doc_id, digest, text)."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            for part, first, starts, ends, text, large in _cut(b.column(2)):
-                nth = np.arange(len(text)) - np.searchsorted(text, text)
-                starts, ends, row = starts[large], ends[large], pa.array(text[large] + first)
+            for part, first, starts, ends, text, _ in _cut(b.column(2)):
+                nth, row = np.arange(len(text)) - np.searchsorted(text, text), pa.array(text + first)
                 hashes = SpanHasher(part)(starts, ends - (part[ends - 1] == NEWLINE)) if len(starts) else starts.astype(np.uint64)
                 yield pa.RecordBatch.from_arrays(
-                    [b.column(0).take(row), b.column(1).take(row), pa.array(nth[large]), pa.array(hashes.view(np.int64))],
+                    [b.column(0).take(row), b.column(1).take(row), pa.array(nth), pa.array(hashes.view(np.int64))],
                     names=["doc_id", "digest", "nth", "hash"],
                 )
 
@@ -101,28 +112,33 @@ def chunk_places(docs: DataFrame) -> DataFrame:
 
 
 def _chunk_texts(docs: DataFrame) -> DataFrame:
-    """(hash, place, is_first, content) of the chunks that ``docs`` (doc_id, digest, text, found) lists in ``found``."""
+    """(hash, place, is_first, content) of the chunks that ``docs`` (doc_id, digest, text, found) lists in ``found``.
+
+    Repeated chunks that are too short and stand alone are left out.
+    """
     schema = "doc_id long, digest long, nth long, hash long, is_first boolean, content binary"
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            found = b.column(3)
-            for part, first, starts, ends, text, _ in _cut(b.column(2)):
-                begin = np.searchsorted(text, np.arange(text[-1] + 1)) if len(text) else text
-                rows = [
-                    (first + i, x["nth"], x["hash"], x["is_first"], _content(part, starts[at + x["nth"]], ends[at + x["nth"]]))
-                    for i, at in enumerate(begin.tolist())
-                    for x in found[first + i].as_py()
-                ]
-                row, nth, hashes, is_first, content = zip(*rows, strict=True) if rows else [[]] * 5
-                row = pa.array(row, pa.int64())
+            lists = b.column(3)
+            found = lists.flatten()
+            owner = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+            nth, hashes, is_first = (found.field(n).to_numpy(zero_copy_only=False) for n in ("nth", "hash", "is_first"))
+            for part, first, starts, ends, text, size in _cut(b.column(2)):
+                own = slice(*np.searchsorted(owner, [first, first + text[-1] + 1])) if len(text) else slice(0)
+                at = np.searchsorted(text, owner[own] - first) + nth[own]
+                repeated = np.zeros(len(text), bool)
+                repeated[at] = ~is_first[own]
+                kept = is_first[own] | in_passages(repeated, text, size)[at]
+                at, row = at[kept], pa.array(owner[own][kept])
+                content = [_content(part, x, y) for x, y in zip(starts[at].tolist(), ends[at].tolist(), strict=True)]
                 yield pa.RecordBatch.from_arrays(
                     [
                         b.column(0).take(row),
                         b.column(1).take(row),
-                        pa.array(nth, pa.int64()),
-                        pa.array(hashes, pa.int64()),
-                        pa.array(is_first, pa.bool_()),
+                        pa.array(nth[own][kept]),
+                        pa.array(hashes[own][kept]),
+                        pa.array(is_first[own][kept]),
                         pa.array(content, pa.binary()),
                     ],
                     names=["doc_id", "digest", "nth", "hash", "is_first", "content"],
@@ -151,26 +167,30 @@ def repeated_chunks(docs: DataFrame) -> DataFrame:
 
 
 def _without(docs: DataFrame) -> DataFrame:
-    """``docs`` with the chunks that the last column lists taken out of the column ``text``."""
-    fields = docs.schema.fields[:-1]
+    """``docs`` without the passages of chunks that the last column lists; ``n_removed`` replaces that column."""
     at = docs.columns.index("text")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            removed = b.column(b.num_columns - 1)
-            texts = b.column(at).to_pylist()
-            some = np.flatnonzero(removed.is_valid().to_numpy(zero_copy_only=False))
-            for part, first, starts, ends, text, _ in _cut(b.column(at).take(pa.array(some))):
-                for i, begin in enumerate(np.searchsorted(text, np.arange(text[-1] + 1)).tolist() if len(text) else []):
-                    row = int(some[first + i])
-                    keep = np.ones(np.searchsorted(text, i, side="right") - begin, bool)
-                    keep[removed[row].as_py()] = False
-                    left = np.flatnonzero(keep) + begin
-                    texts[row] = b"".join(part[starts[k] : ends[k]].tobytes() for k in left).decode()
-            columns = [*b.columns[:at], pa.array(texts, b.schema.field(at).type), *b.columns[at + 1 : -1]]
-            yield pa.RecordBatch.from_arrays(columns, names=b.schema.names[:-1])
-
-    return docs.mapInArrow(remove, type(docs.schema)(fields))
+            listed = b.column(b.num_columns - 1)
+            texts, n_removed = b.column(at).to_pylist(), np.zeros(b.num_rows, np.int32)
+            some = np.flatnonzero(listed.is_valid().to_numpy(zero_copy_only=False))
+            for part, first, starts, ends, text, size in _cut(b.column(at).take(pa.array(some))):
+                bounds = np.searchsorted(text, np.arange(text[-1] + 2)).tolist() if len(text) else [0]
+                repeated = np.zeros(len(text), bool)
+                for i, begin in enumerate(bounds[:-1]):
+                    repeated[np.array(listed[int(some[first + i])].as_py()) + begin] = True
+                removed = in_passages(repeated, text, size)
+                for i, (begin, end) in enumerate(pairwise(bounds)):
+                    row, left = int(some[first + i]), np.flatnonzero(~removed[begin:end]) + begin
+                    n_removed[row] = end - begin - len(left)
+                    if n_removed[row]:
+                        texts[row] = b"".join(part[starts[k] : ends[k]].tobytes() for k in left).decode()
+            columns = [*b.columns[:at], pa.array(texts, b.schema.field(at).type), *b.columns[at + 1 : -1], pa.array(n_removed)]
+            yield pa.RecordBatch.from_arrays(columns, names=[*b.schema.names[:-1], "n_removed"])
+
+    schema = docs.select(*docs.columns[:-1], F.lit(0).alias("n_removed")).schema
+    return docs.mapInArrow(remove, schema)
 
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
@@ -178,7 +198,7 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
 
     The first place, in order of doc_id, keeps its passage.  ``n_removed``
     counts the chunks taken out of each text, which is empty if nothing else
-    was in it.  Chunks of fewer than ``LEAST_WORDS`` words always stay.
+    was in it.  Passages of fewer than ``LEAST_CHARACTERS`` characters always stay.
 
     Rows that agree in doc_id and text are one document: all of them keep or
     lose the same chunks.  Rows with a null doc_id come first.  A null text
@@ -197,8 +217,7 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
         .select(F.col("doc_id").alias("__doc"), F.col("digest").alias("__digest"), "__removed")
     )
     found = rows.join(removed, (doc_id == F.col("__doc")) & (digest == F.col("__digest")), "left")
-    n = F.coalesce(F.size("__removed"), F.lit(0)).alias("n_removed")
-    return _without(found.select(*rows.columns, n, "__removed"))
+    return _without(found.select(*rows.columns, "__removed"))
 
 
 def deduplicated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,30 +3,34 @@
 from __future__ import annotations
 
 import random
+from itertools import groupby
 
 import numpy as np
 
-from hourcast.llm.line_dedup import LEAST_WORDS, line_chunks, remove_repeated_lines
+from hourcast.llm.line_dedup import LEAST_CHARACTERS, line_chunks, remove_repeated_lines
 
 WORDS = "amber basin cedar delta ember frost grove haven inlet jetty knoll larch mesa north ocean pine".split()
 
 
 def chunks_of(text):
     data = np.frombuffer(text.encode(), np.uint8)
-    starts, ends, _, large = line_chunks(data, np.array([0, len(data)]))
-    return [(data[a:b].tobytes().decode(), big) for a, b, big in zip(starts, ends, large, strict=True)]
+    starts, ends, _, size = line_chunks(data, np.array([0, len(data)]))
+    return [(data[a:b].tobytes().decode(), n) for a, b, n in zip(starts, ends, size, strict=True)]
 
 
 def one_by_one(rows):
     seen, out = set(), {}
     for doc_id, text in sorted(rows):
-        left = []
-        for chunk, large in chunks_of(text):
+        left, chunks = [], []
+        for chunk, size in chunks_of(text):
+            assert size == len("".join(chunk.split()))
             content = chunk.removesuffix("\n")
-            if not large or content not in seen:
-                left.append(chunk)
-            if large:
-                seen.add(content)
+            chunks.append((content in seen, chunk, size))
+            seen.add(content)
+        for again, run in groupby(chunks, lambda x: x[0]):
+            run = list(run)
+            if not again or sum(size for *_, size in run) < LEAST_CHARACTERS:
+                left += [chunk for _, chunk, _ in run]
         out[doc_id] = "".join(left)
     return out
 
@@ -47,11 +51,22 @@ def test_same_as_one_by_one(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
     got = {r.doc_id: r.text for r in remove_repeated_lines(docs).collect()}
     assert got == one_by_one(rows)
-    assert len(got[100].split()) < LEAST_WORDS  # a copy of document 5
+    assert got[100] == ""  # a copy of document 5
     for passage in shared:
         assert sum(passage in x for x in got.values()) == 1
 
 
+def test_passages_of_short_lines(spark):
+    rng = random.Random(5)
+    menu = "\n".join(f"{rng.choice(WORDS)} {i}" for i in range(40))
+    unspaced = "\n".join("".join(chr(rng.randint(0x4E00, 0x9FA5)) for _ in range(12)) for _ in range(20))
+    mixed = "\n".join(line(rng, 30 if i % 2 else 2) for i in range(21))
+    rows = [(i * 10 + copy, text) for i, text in enumerate([menu, unspaced, mixed]) for copy in range(2)]
+    rows += [(50, "amber"), (51, "amber")]
+    got = {r.doc_id: r.text for r in remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {0: menu, 1: "", 10: unspaced, 11: "", 20: mixed, 21: "", 50: "amber", 51: "amber"}
+
+
 def test_insertions_shift_no_boundaries():
     rng = random.Random(1)
     lines = [line(rng, 9) for _ in range(300)]
