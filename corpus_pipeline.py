@@ -24,14 +24,14 @@ from hourcast.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a language that the labelled ones have; texts without letters go.
+    """Documents in a language that the labelled ones have; other languages and texts without letters go.
 
     In a table without any labelled text, every text with letters stays.
     """
     lettered = docs.filter(F.col("text").rlike(r"\p{L}"))
     if lettered.filter("lang is not null").isEmpty():
         return lettered
-    found = identify_languages(docs, fit_language_network(docs))
+    found = identify_languages(docs, fit_language_network(docs, others=True))
     return found.filter(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
 
 

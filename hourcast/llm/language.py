@@ -11,6 +11,7 @@ applied to whole texts inside Spark tasks.
 
 from __future__ import annotations
 
+import random
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -35,6 +36,28 @@ STEP = 2048
 #: Most labelled texts per language and windows per text that training reads.
 TEXTS_PER_LANGUAGE, WINDOWS_PER_TEXT = 600, 4
 
+#: Alphabets that stand for languages without labels: Latin letters with marks, Greek, Cyrillic, Armenian, Hebrew,
+#: Arabic, Devanagari, Thai, Georgian, kana, Chinese characters and Hangul.
+ALPHABETS = (
+    [*"abcdefghijklmnopqrstuvwxyząćęłńśźżčšžřőűğışåøæõãâîțș"],
+    *(
+        [c for c in map(chr, range(first, last)) if c.isalpha()]
+        for first, last in (
+            (0x370, 0x400),
+            (0x400, 0x460),
+            (0x530, 0x590),
+            (0x5D0, 0x5EB),
+            (0x620, 0x64B),
+            (0x900, 0x980),
+            (0xE00, 0xE50),
+            (0x10D0, 0x1100),
+            (0x3040, 0x3100),
+            (0x4E00, 0x9FA6),
+            (0xAC00, 0xD7A4),
+        )
+    ),
+)
+
 FOLD = np.arange(257, dtype=np.int32)
 FOLD[65:91] += 32
 
@@ -171,9 +194,32 @@ class Predictor:
         return total / total.sum(axis=1, keepdims=True)
 
 
-def fit_language_network(labelled: DataFrame, seed: int = 0) -> ByteNetwork:
+def other_language(text: str, rng: random.Random) -> str:
+    """``text`` with every letter exchanged for another one, so that it reads like a language nobody has labelled."""
+    letters = sorted({c for c in text.lower() if c.isalpha()})
+    # a third keeps its own letters, and a third has Latin ones: such languages are the hardest to tell apart
+    alphabet = (letters, ALPHABETS[0], rng.choice(ALPHABETS[1:]))[rng.randrange(3)]
+    to = rng.sample(alphabet, len(letters)) if len(letters) <= len(alphabet) else rng.choices(alphabet, k=len(letters))
+    return text.lower().translate(str.maketrans(dict(zip(letters, to, strict=True))))
+
+
+def _with_others(pieces: list[str], labels: np.ndarray, seed: int) -> tuple[list[str], np.ndarray]:
+    """Add short pieces, which say less, and pieces of other languages with the label "und"."""
+    rng = random.Random(seed)
+    short = [(p[: rng.randint(8, 80)], label) for p, label in zip(pieces, labels, strict=True) if rng.random() < 0.25]
+    pieces, labels = pieces + [p for p, _ in short], np.append(labels, [label for _, label in short])
+    others = [other_language(p, rng) for p in pieces if rng.random() < 0.5 and any(c.isalpha() for c in p)]
+    return pieces + others, np.append(labels, [UNKNOWN] * len(others))
+
+
+def fit_language_network(labelled: DataFrame, seed: int = 0, others: bool = False) -> ByteNetwork:
     """Train on ``labelled`` (doc_id, text, lang).
 
+    With ``others`` the network also learns the label "und" for languages that
+    no text is labelled with.  Its examples are labelled texts with exchanged
+    letters, because the probabilities of known languages alone are as high
+    for unknown ones.
+
     The sample is bounded: the ``TEXTS_PER_LANGUAGE`` texts of each language
     that come first in order of a hash, and ``WINDOWS_PER_TEXT`` windows from
     anywhere in each.  Rows without text, letters or language are left out.
@@ -191,8 +237,12 @@ def fit_language_network(labelled: DataFrame, seed: int = 0) -> ByteNetwork:
     if not rows.num_rows:
         raise ValueError("no labelled text to learn from")
     labels = rows["lang"].to_numpy(zero_copy_only=False)
+    pieces = rows["piece"].combine_chunks()
+    if others:
+        texts, labels = _with_others(pieces.to_pylist(), labels.astype(str), seed)
+        pieces = pa.array(texts, pa.string())
     languages, y = np.unique(labels.astype(str), return_inverse=True)
-    data, offsets = text_buffer(rows["piece"].combine_chunks())
+    data, offsets = text_buffer(pieces)
     x = windows(data, offsets[:-1], offsets[1:])
     return train(x, y, [str(z) for z in languages], seed=seed)
 
@@ -201,7 +251,8 @@ def identify_languages(docs: DataFrame, net: ByteNetwork, text: str = "text") ->
     """``docs`` with ``lang_pred`` and ``score``, the probability of that language from 0 to 1.
 
     The whole text counts.  A text that is null or has no letter gets "und"
-    with the score 0.  Columns of ``docs`` with these two names are replaced;
+    with the score 0, and a network that was trained with other languages gives
+    "und" to them, too.  Columns of ``docs`` with these two names are replaced;
     all others, and repeated rows, stay.
     """
     spark = docs.sparkSession

@@ -7,6 +7,7 @@ import random
 import numpy as np
 import pytest
 
+from corpus_pipeline import keep_known_languages
 from hourcast.llm.language import PAD, WINDOW, fit_language_network, gradients, identify_languages, new_network
 
 PARTS = {"aa": "ka lo mi tu re pa so".split(), "bb": "sch ung ver ßen ich tz äu".split(), "cc": "ción que ñar lla os".split()}
@@ -37,6 +38,22 @@ def test_odd_rows(spark, network):
     assert [r.score for r in got[:3]] == [0] * 3 and all(0 < r.score <= 1 for r in got[3:])
 
 
+def test_languages_without_labels_go(spark):
+    rng = random.Random(6)
+    known = [(i, text(rng, lang, rng.randint(5, 80)), lang) for i, lang in enumerate([*PARTS] * 60)]
+    known += [(500 + i, text(rng, lang, rng.randint(5, 80)), None) for i, lang in enumerate([*PARTS] * 20)]
+    other = [
+        "Вчера вечером мы гуляли вдоль реки, а потом вернулись домой, чтобы приготовить ужин для всей семьи.",
+        "今天天气很好，我们一起去公园散步，然后在附近的小饭馆吃午饭。下午还要去图书馆看书。",
+        "Wczoraj wieczorem poszliśmy na spacer wzdłuż rzeki, a potem wróciliśmy do domu, żeby przygotować kolację.",
+    ]
+    rows = known + [(900 + i, x, None) for i, x in enumerate(other)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = {r.doc_id for r in keep_known_languages(spark, docs, "").collect()}
+    assert not kept & {900, 901, 902}
+    assert len(kept) >= 0.98 * len(known)
+
+
 def test_gradients():
     rng = np.random.default_rng(0)
     net = new_network(["a", "b"])
