@@ -2,33 +2,34 @@
 
 One classifier sees the words of a text.  The other sees only figures about
 the page: its size and shape.  Both learn from the same
-few labels.  In each round each of them labels the documents it is surest of,
-and the other one learns from these too.  At the end both views are calibrated
+few labels.  In each round each of them reads all documents without a label and
+labels those it is surest of, and the other one learns from these too.  At the end both views are calibrated
 on labelled documents that neither has learned from, and their log odds are
 added into one score for every document.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourcast.llm.words import SpanHasher, U, chunks, text_buffer, word_spans
+from hourcast.plans.common import snapshot
 from hourcast.session import ship_package
 from hourcast.sources.tables import read_table
 
-#: Most documents that training reads: labelled ones of each class, and unlabelled ones.
-LABELLED_PER_CLASS, UNLABELLED = 1_500, 3_000
-#: Rounds of exchange, and the share of the unlabelled documents that each view labels in one.
-ROUNDS, SHARE_PER_ROUND = 5, 0.04
+#: Most labelled documents of each class that training reads.
+LABELLED_PER_CLASS = 1_500
+#: Rounds of exchange, and the documents of each class that each view labels in one: the surest of all.
+ROUNDS, PER_ROUND = 5, 100
 #: A view passes a label on only from this probability on.
 CONFIDENT = 0.9
-WORD_BUCKETS = 1 << 11
+WORD_BUCKETS = 1 << 12
 #: Every so many labelled documents one is kept for calibration.
 CALIBRATION = 4
 SHAPE = (
@@ -151,79 +152,137 @@ class QualityModel:
         return _sigmoid(a), _sigmoid(b), _sigmoid(a + b - self.prior)  # both views contain the prior odds
 
 
-def co_train(words: np.ndarray, page: np.ndarray, labels: np.ndarray, rounds: int = ROUNDS) -> QualityModel:
-    """Train on rows with two views; ``labels`` are 0, 1, or -1 where there is none.
+#: For each view the features and labels of documents that the other view is sure of.
+Lessons = dict[str, tuple[np.ndarray, np.ndarray]]
 
-    Every ``CALIBRATION``-th labelled row of each class is kept for calibration.
+
+def co_train(
+    words: np.ndarray, page: np.ndarray, labels: np.ndarray, exchange: Callable[[dict[str, Logistic]], Lessons], rounds: int = ROUNDS
+) -> QualityModel:
+    """Train on labelled rows with two views, and on what ``exchange`` finds with the models of each round.
+
+    Every ``CALIBRATION``-th row of each class is kept for calibration.
     """
     held = np.zeros(len(labels), bool)
     for kind in (0, 1):
         held[np.flatnonzero(labels == kind)[::CALIBRATION]] = True
-    known = {name: np.where(held, -1, labels) for name in ("text", "page")}
     views, penalties = {"text": words, "page": page}, {"text": 0.3, "page": 0.01}
-    learn = lambda name: Logistic.fit(views[name][known[name] >= 0], known[name][known[name] >= 0], penalties[name])
-    free = (labels < 0) & ~held
-    quota = max(1, int(free.sum() * SHARE_PER_ROUND / 2))
-    models = {name: learn(name) for name in views}
+    known = {name: (x[~held], labels[~held]) for name, x in views.items()}
+    learn = lambda: {name: Logistic.fit(*known[name], penalties[name]) for name in views}
+    models = learn()
     for _ in range(rounds):
-        for name, other in (("text", "page"), ("page", "text")):
-            p = _sigmoid(models[name].log_odds(views[name]))
-            for kind, sure in ((1, p), (0, 1 - p)):
-                open_ = np.flatnonzero(free & (known[other] < 0) & (sure >= CONFIDENT))
-                known[other][open_[np.argsort(-sure[open_], kind="stable")[:quota]]] = kind
-        models = {name: learn(name) for name in views}
+        for name, (x, y) in exchange(models).items():
+            known[name] = np.concatenate([known[name][0], x]), np.concatenate([known[name][1], y])
+        models = learn()
     y = labels[held]
     calibrated = {name: Calibrated.fit(models[name], views[name][held], y) for name in views}
     return QualityModel(calibrated["text"], calibrated["page"], float(np.log((y.sum() + 1) / ((1 - y).sum() + 1))))
 
 
-def _dense(texts: pa.Array) -> np.ndarray:
-    out = np.zeros((len(texts), WORD_BUCKETS), np.float32)
-    for row, (at, weight) in zip(out, word_features(texts), strict=True):
-        row[at] = weight
-    return out
+def _matrices(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The dense word features and the page figures of ``rows`` (buckets, weights, page)."""
+    words = np.zeros((rows.num_rows, WORD_BUCKETS), np.float32)
+    for row, at, weight in zip(words, rows["buckets"].to_pylist(), rows["weights"].to_pylist(), strict=True):
+        row[np.frombuffer(at, np.uint16)] = np.frombuffer(weight, np.float16)
+    return words, np.array(rows["page"].to_pylist(), float).reshape(-1, len(SHAPE))
+
+
+def _surest(unlabelled: DataFrame, models: dict[str, Logistic], taken: dict[str, list[int]]) -> dict[tuple[str, int], list[int]]:
+    """For each learning view and class the keys of the documents that the other view is surest of.
+
+    All of ``unlabelled`` (key, page, buckets, weights) are scored.  A task
+    returns the keys of its own surest ones only.  Copies count once.
+    """
+    shared = unlabelled.sparkSession.sparkContext.broadcast((models, taken))
+    least = float(np.log(CONFIDENT / (1 - CONFIDENT)))
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        models, taken = shared.value
+        text = models["text"]
+        weights = text.weights / text.scale
+        bias = text.bias - text.mean @ weights
+        best = {(name, kind): (np.zeros(0, np.int64), np.zeros(0)) for name in models for kind in (0, 1)}
+        for b in batches:
+            sizes = [len(x) // 2 for x in b.column(2).to_pylist()]
+            at = np.frombuffer(b"".join(b.column(2).to_pylist()), np.uint16)
+            weight = np.frombuffer(b"".join(b.column(3).to_pylist()), np.float16)
+            words = np.bincount(np.repeat(np.arange(len(sizes)), sizes), weights[at] * weight, len(sizes)) + bias
+            page = models["page"].log_odds(b.column(1).flatten().to_numpy().reshape(-1, len(SHAPE)))
+            keys = b.column(0).to_numpy()
+            for name, odds in (("page", words), ("text", page)):
+                new = ~np.isin(keys, taken[name])
+                for kind, sure in ((0, -odds), (1, odds)):
+                    some = new & (sure >= least)
+                    best[name, kind] = _first(*(np.concatenate(x) for x in zip(best[name, kind], (keys[some], sure[some]), strict=True)))
+        for (name, kind), (keys, sure) in best.items():
+            yield pa.RecordBatch.from_pydict({"view": pa.array([name] * len(keys), pa.string()), "kind": pa.array([kind] * len(keys), pa.int32()), "key": keys, "sure": sure})
+
+    found = unlabelled.select("key", "page", "buckets", "weights").mapInArrow(find, "view string, kind int, key long, sure double").toPandas()
+    return {group: _first(x["key"].to_numpy(), x["sure"].to_numpy())[0].tolist() for group, x in found.groupby(["view", "kind"])}
+
+
+def _first(keys: np.ndarray, sure: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ``PER_ROUND`` distinct keys with the largest ``sure``."""
+    keys, at = np.unique(keys, return_index=True)
+    order = np.argsort(-sure[at], kind="stable")[:PER_ROUND]
+    return keys[order], sure[at][order]
 
 
 def fit_quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
     """Train on ``docs`` (doc_id, text) and ``labels`` (doc_id, quality).
 
-    The sample is bounded: of each class the ``LABELLED_PER_CLASS`` documents
-    that come first in order of a hash, and ``UNLABELLED`` others.  Both
-    classes must occur at least twice.
+    Of each class the ``LABELLED_PER_CLASS`` documents that come first in
+    order of a hash are learned from.  All documents without a label take part
+    in every round of the exchange.  Both classes must occur at least twice.
     """
     known = labels.filter("quality in (0, 1)").groupBy(F.col("doc_id").alias("labelled")).agg(F.min("quality").alias("quality"))
-    kind = F.coalesce("quality", F.lit(-1))
-    order = Window.partitionBy("quality").orderBy("draw", "doc_id")
-    chosen = (
-        docs.select("doc_id")
-        .filter("doc_id is not null")
+    features = _with_features(docs.filter("doc_id is not null")).join(known, F.col("doc_id") == F.col("labelled"), "left").drop("labelled")
+    features = snapshot(docs.sparkSession, features, "quality_features")
+    draw = F.xxhash64("doc_id", F.lit("draw"))
+    first = lambda kind: (
+        features.filter(F.col("quality") == kind)
+        .select(F.col("doc_id").alias("chosen"), draw.alias("draw"))
         .distinct()
-        .join(known, F.col("doc_id") == F.col("labelled"), "left")
-        .select("doc_id", kind.alias("quality"), F.xxhash64("doc_id", F.lit("draw")).alias("draw"))
-        .withColumn("nth", F.row_number().over(order))
-        .filter(F.col("nth") <= F.when(F.col("quality") < 0, UNLABELLED).otherwise(LABELLED_PER_CLASS))
-        .select(F.col("doc_id").alias("chosen"), "quality", "draw")
+        .orderBy("draw", "chosen")
+        .limit(LABELLED_PER_CLASS)
     )
-    rows = docs.select("doc_id", "text").join(chosen, F.col("doc_id") == F.col("chosen"))
-    features = _with_features(rows.select("draw", "quality", "text")).orderBy("draw", "quality", "words").toArrow()
-    y = features["quality"].to_numpy()
+    chosen = features.join(F.broadcast(first(0).union(first(1))), F.col("doc_id") == F.col("chosen"))
+    rows = chosen.select("draw", "key", "quality", "page", "buckets", "weights").orderBy("draw", "key").toArrow()
+    y = rows["quality"].to_numpy()
     if min((y == 0).sum(), (y == 1).sum()) < 2:
         raise ValueError("good and bad labelled documents are needed, two of each at least")
-    words = np.frombuffer(b"".join(features["words"].to_pylist()), np.float16).reshape(len(y), -1)
-    return co_train(words.astype(np.float32), np.array(features["page"].to_pylist()), y)
-
-
-def _with_features(rows: DataFrame) -> DataFrame:
-    """``rows`` with the text replaced by ``page`` figures and ``words``, the dense word features as bytes."""
-    ship_package(rows.sparkSession)
-    figures = rows.select("draw", "quality", page_figures(F.col("text")).alias("page"), "text")
+    unlabelled, taken = features.filter("quality is null"), {"text": [], "page": []}
+
+    def exchange(models: dict[str, Logistic]) -> Lessons:
+        chosen = _surest(unlabelled, models, taken)
+        keys = sorted({key for some in chosen.values() for key in some})
+        if not keys:
+            return {}
+        found = unlabelled.filter(F.col("key").isin(keys)).dropDuplicates(["key"]).orderBy("key").toArrow()
+        views, lessons = dict(zip(("text", "page"), _matrices(found), strict=True)), {}
+        for name, x in views.items():
+            some = [(key, kind) for kind in (0, 1) for key in chosen.get((name, kind), [])]
+            taken[name] += [key for key, _ in some]
+            at = np.searchsorted(keys, [key for key, _ in some]).astype(int)
+            lessons[name] = x[at], np.array([kind for _, kind in some], y.dtype)
+        return lessons
+
+    return co_train(*_matrices(rows), y, exchange)
+
+
+def _with_features(docs: DataFrame) -> DataFrame:
+    """(doc_id, key, page, buckets, weights) of ``docs`` (doc_id, text): equal texts have equal keys."""
+    ship_package(docs.sparkSession)
+    figures = docs.select("doc_id", F.xxhash64("text").alias("key"), page_figures(F.col("text")).alias("page"), "text")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            words = [x.astype(np.float16).tobytes() for x in _dense(b.column(3))]
-            yield pa.RecordBatch.from_arrays([*b.columns[:3], pa.array(words, pa.binary())], names=["draw", "quality", "page", "words"])
+            words = [(at.astype(np.uint16).tobytes(), weight.astype(np.float16).tobytes()) for at, weight in word_features(b.column(3))]
+            columns = [pa.array([x[i] for x in words], pa.binary()) for i in (0, 1)]
+            yield pa.RecordBatch.from_arrays([*b.columns[:3], *columns], names=["doc_id", "key", "page", "buckets", "weights"])
 
-    return figures.mapInArrow(read, "draw long, quality int, page array<double>, words binary")
+    doc_id = docs.schema["doc_id"].dataType.simpleString()
+    return figures.mapInArrow(read, f"doc_id {doc_id}, key long, page array<double>, buckets binary, weights binary")
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:

@@ -4,9 +4,20 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 
-from hourcast.llm.quality import fit_quality_model, score_quality
+from hourcast.llm.quality import (
+    PER_ROUND,
+    SHAPE,
+    WORD_BUCKETS,
+    Logistic,
+    _matrices,
+    _surest,
+    _with_features,
+    fit_quality_model,
+    score_quality,
+)
 
 GOOD = "garden window letter morning kitchen summer village story answer bridge".split()
 BAD = "click buy cheap winner bonus offer deal prize cash free".split()
@@ -37,6 +48,24 @@ def test_unlabelled_documents_are_told_apart(corpus):
     assert right("quality_score") >= min(right("text_score"), right("page_score"))
 
 
+def test_every_unlabelled_document_takes_part(spark):
+    rng = random.Random(9)
+    rows = [(i, text(rng, i % 2 == 0)) for i in range(6000)]
+    # one document that each view is surer of than of any other, wherever it stands
+    sure = "\n".join(" ".join(GOOD) + "." for _ in range(3))
+    docs = spark.createDataFrame([*rows, (77_777, sure)], "doc_id long, text string")
+    features = _with_features(docs)
+    models = {
+        "text": Logistic(_matrices(features.filter("doc_id = 77777").toArrow())[0][0], -0.5, np.zeros(WORD_BUCKETS), np.ones(WORD_BUCKETS)),
+        "page": Logistic(np.zeros(len(SHAPE)), 0.0, np.zeros(len(SHAPE)), np.ones(len(SHAPE))),
+    }
+    models["text"].weights = models["text"].weights * 20
+    key = features.filter("doc_id = 77777").first().key
+    got = _surest(features, models, {"text": [], "page": []})
+    assert got["page", 1][0] == key and len(got["page", 1]) == PER_ROUND
+    assert key not in _surest(features, models, {"text": [], "page": [key]})["page", 1]
+
+
 def test_odd_rows(spark, corpus):
     docs, labels, _ = corpus
     model = fit_quality_model(docs, labels)
