@@ -20,14 +20,23 @@ from hourcast.session import checkpoint_dir
 from hourcast.sources.tables import read_table
 
 #: Runs of characters that keys, tokens and hashes are written with.  The look back keeps the search from
-#: trying every place within a word.
-CANDIDATE = r"(?<![A-Za-z0-9_\-+/=.~])[A-Za-z0-9_\-+/=.~]{16,}+"
+#: trying every place within a word.  An equals sign ends a name, or fills up the end of a value.
+RUN = r"(?<![A-Za-z0-9_\-+/.~])[A-Za-z0-9_\-+/.~]{16,}+(?:={1,2}(?![A-Za-z0-9_\-+/.~=]))?"
 #: A candidate has a digit, or changes between small and capital letters more than words do.
 PLAUSIBLE = r"[0-9]|[a-z][A-Z].*[a-z][A-Z]"
 AROUND = 40
 #: Words before a value that say it is secret, or that it is something else.
 SECRET_WORDS = r"(?i)(api[_-]?key|secret|token|passw(or)?d|pwd|credential|private|auth|bearer|access[_-]?key)"
 OTHER_WORDS = r"(?i)(sha-?\d*|md5|commit|checksum|digest|hash|uuid|guid|version|build|image|example|sample|dummy|test|href|src|http)"
+#: Whatever is given to a secret name: all between quotes, or up to a space or the next name.  The first look back
+#: is short and fails at most places.
+GIVEN = (
+    r"""(?<=[=:][ \t]{0,2}["']?)(?<="""
+    + SECRET_WORDS.replace("(?i)(", "(?i:")
+    + r"""[\w-]{0,30}["']?[ \t]{0,2}[=:][ \t]{0,2}["']?)"""
+    + r"""(?:(?<=")[^"\r\n]++(?=")|(?<=')[^'\r\n]++(?=')|[^\s"'&;]+(?:[&;](?!\w+=)[^\s"'&;]*){0,50}(?<![,;.)\]}]))"""
+)
+CANDIDATE = f"(?:{GIVEN}|{RUN})"
 #: Formats that issuers of keys have published.
 ISSUED = r"^(AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[abpr]-[A-Za-z0-9-]{10,}|AIza[A-Za-z0-9_-]{35}|sk_live_[A-Za-z0-9]{24,}|eyJ[\w-]+\.[\w-]+\.[\w-]*)$"
 #: Common parts of words in the languages of the corpus, as a dictionary of what isn't random.
@@ -62,6 +71,9 @@ LEARNED_PER_KIND = 20_000
 def candidates(docs: DataFrame) -> DataFrame:
     """(doc_id, start, value, before, after) of every candidate in ``docs`` (doc_id, text).
 
+    Candidates are long runs of characters that look random, and all values
+    given to names such as ``password``, however short.
+
     ``start`` counts characters from 1.  Repeated rows repeat, and null or
     empty texts have none.
     """
@@ -75,13 +87,18 @@ def candidates(docs: DataFrame) -> DataFrame:
         F.inline(
             F.arrays_zip(
                 F.col("values").alias("value"),
-                F.slice("between", 1, F.size("values")).alias("before"),
+                # the value before may be this one's name
+                F.slice(
+                    F.zip_with(F.concat(F.array(F.lit("")), F.col("values")), F.col("between"), lambda v, b: F.concat(v, b)),
+                    1,
+                    F.size("values"),
+                ).alias("before"),
                 F.slice("between", 2, F.size("values")).alias("after"),
                 _starts(F.col("values"), F.col("between")).alias("start"),
             )
         ),
     )
-    return rows.filter(F.col("value").rlike(PLAUSIBLE)).select(
+    return rows.filter(F.col("value").rlike(PLAUSIBLE) | _named(F.col("before"), SECRET_WORDS)).select(
         "doc_id",
         "start",
         "value",
@@ -90,6 +107,11 @@ def candidates(docs: DataFrame) -> DataFrame:
     )
 
 
+def _named(before: Column, words: str) -> Column:
+    """Whether the text before a value ends with a name that has one of ``words``, and = or :."""
+    return F.right(before, F.lit(2 * AROUND)).rlike(words + r"""[\w-]*["']?\s*[=:]\s*["']?$""")
+
+
 def _starts(values: Column, between: Column) -> Column:
     """The place of each value: running sums of the lengths before it."""
     sizes = F.zip_with(values, F.slice(between, 1, F.size(values)), lambda v, b: F.struct(F.length(b).alias("b"), F.length(v).alias("v")))
@@ -180,9 +202,8 @@ def labelled_findings(found: DataFrame) -> DataFrame:
     paths, numbers, and values mostly made of words.
     """
     value, before = F.col("value"), F.coalesce("before", F.lit(""))
-    named = lambda words: before.rlike(words.removesuffix(")") + r""")[\w-]*["']?\s*[=:]\s*["']?$""")
-    real = value.rlike(ISSUED) | (named(SECRET_WORDS) & value.rlike("[0-9]"))
-    false = named(OTHER_WORDS) | value.rlike(r"^[0-9.\-+/=]+$|^[A-Za-z.\-/]+$|/.*/|\.\w{2,4}$|^(.)\1+$|@|\.\.")
+    real = value.rlike(ISSUED) | (_named(before, SECRET_WORDS) & value.rlike("[0-9]"))
+    false = _named(before, OTHER_WORDS) | value.rlike(r"^[0-9.\-+/=]+$|^[A-Za-z.\-/]+$|/.*/|\.\w{2,4}$|^(.)\1+$|@|\.\.")
     kind = F.when(real, True).when(false, False)
     return found.withColumn("is_secret", kind).filter("is_secret is not null")
 
