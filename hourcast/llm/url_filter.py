@@ -93,9 +93,24 @@ def redirect_target(url: Column) -> Column:
 
 
 def _absolute(link: Column, url: Column) -> Column:
-    """``link`` as found on the page ``url``; null for links relative to the page's folder."""
-    root = F.concat(F.regexp_extract(url, r"^[^:]*://", 0), url_host(url))
-    return F.when(link.contains("://"), link).when(link.startswith("/"), F.concat(root, link))
+    """``link`` as found on the page ``url``; null if it is empty or leads to no page, like ``mailto:``."""
+    scheme = F.regexp_extract(url, r"^[^:]*:", 0)
+    root = F.concat(scheme, F.lit("//"), url_host(url))
+    page = F.regexp_extract(url, r"^[^:]*://[^/?#]*([^?#]*)", 1)
+    folder = F.concat(F.lit("/"), F.regexp_extract(page, r"^/(.*/)?", 1))
+    path, rest = F.regexp_extract(link, r"^[^?#]*", 0), F.regexp_extract(link, r"^[^?#]*(.*)$", 1)
+    # the first part is the empty one before the first slash and stays
+    up = lambda parts: F.slice(parts, 1, F.greatest(F.size(parts) - 1, F.lit(1)))
+    step = lambda parts, x: F.when(x == "..", up(parts)).when(x == ".", parts).otherwise(F.concat(parts, F.array(x)))
+    parts = F.aggregate(F.split(F.concat(folder, path), "/"), F.array().cast("array<string>"), step)
+    return (
+        F.when(link.rlike("^[A-Za-z][A-Za-z0-9+.-]*://"), link)
+        .when(link.rlike("^[A-Za-z][A-Za-z0-9+.-]*:") | (link == ""), None)
+        .when(link.startswith("//"), F.concat(scheme, link))
+        .when(link.startswith("/"), F.concat(root, link))
+        .when(path == "", F.concat(root, page, rest))
+        .otherwise(F.concat(root, F.array_join(parts, "/"), rest))
+    )
 
 
 def alias_edges(pages: DataFrame) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from hourcast.llm.url_filter import SITE_RULES, Rule, judge_urls
+from pyspark.sql import functions as F
+
+from hourcast.llm.url_filter import SITE_RULES, Rule, _absolute, judge_urls
 
 RULES = (Rule("block", "bad.test", "/"), Rule("allow", "bad.test", "/ok"), Rule("allow", "good.test", "/"))
 
@@ -40,3 +42,21 @@ def test_aliases_share_a_block(spark):
 def test_odd_urls(spark):
     got = judge(spark, [(None, None), ("no scheme", ""), ("http://", None), ("http://H.test?q", None), ("http://H.test?q", None)], RULES)
     assert [(got[i].host, got[i].path, got[i].verdict) for i in range(5)] == [("", "", "allow")] * 3 + [("h.test", "", "allow")] * 2
+
+
+def test_relative_links(spark):
+    links = {
+        "//other.test/x": "https://other.test/x",
+        "/top": "https://a.test/top",
+        "next?p=2": "https://a.test/b/c/next?p=2",
+        "../../up": "https://a.test/up",
+        "./../../../../far": "https://a.test/far",
+        "?p=3": "https://a.test/b/c/d?p=3",
+        "http://full.test/": "http://full.test/",
+        "mailto:me@a.test": None,
+        "": None,
+    }
+    rows = spark.createDataFrame([(x, "https://a.test/b/c/d?q=1/2") for x in links], "link string, url string")
+    assert {r.link: r.to for r in rows.select("link", _absolute(F.col("link"), F.col("url")).alias("to")).collect()} == links
+    bare = rows.limit(1).select(_absolute(F.lit("x"), F.lit("https://a.test")).alias("to"))
+    assert bare.first().to == "https://a.test/x"
