@@ -308,14 +308,17 @@ def word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(cut)
 
 
-@functools.lru_cache(maxsize=1)
-def _byte_pair_words(definition: str) -> WordTable:
-    """Kept between the tasks of one worker, which often meet the same words."""
+@functools.lru_cache(maxsize=2)
+def byte_pair_words(definition: str, specials_are_text: bool = False) -> WordTable:
+    """The words of a tokenizer, kept between the tasks of one worker, which often meet the same ones.
+
+    The strings of special tokens in a text give those tokens, unless ``specials_are_text``.
+    """
     from tokenizers import Tokenizer
 
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # each task has one core
     tokenizer = Tokenizer.from_str(definition)
-    tokenizer.encode_special_tokens = True
+    tokenizer.encode_special_tokens = specials_are_text
 
     def encode(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         raw = data.tobytes()
@@ -336,7 +339,7 @@ def byte_pair_encoder(tokenizer_file: str, end: int = END_OF_TEXT) -> Callable[[
         definition = f.read()
 
     def start() -> Callable:
-        table = _byte_pair_words(definition)
+        table = byte_pair_words(definition)
 
         def ids(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             for found, size in encoded_texts(texts, word_starts, table):

@@ -16,7 +16,7 @@ TEXTS = [
     "it's   'll don't    x    y\r\n  z",
     "été où naïve 中文 😀😀 word" * 3,
     "   leading and trailing   ",
-    "<|endoftext|> is ordinary text",
+    "<|endoftext|> is an id of its own, also within<|endoftext|>words <|endoftext",
     "a" * 5000,
     "long text with many words " * 20000,
 ]
@@ -31,7 +31,6 @@ def expected(tokenizer_file, texts):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(tokenizer_file)
-    tokenizer.encode_special_tokens = True
     return [[*tokenizer.encode(t or "", add_special_tokens=False).ids, END_OF_TEXT] for t in texts]
 
 
