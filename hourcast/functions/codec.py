@@ -18,17 +18,21 @@ def parse_object(text: str | Column, schema: T.StructType) -> Column:
     """The text as a struct of ``schema``, or null unless the whole text is one JSON object.
 
     A JSON parser stops after the first object and ignores what follows it.
-    The text is therefore read as the first of exactly two array elements, so
-    anything after the object breaks the array or makes it longer.  A field of
-    the wrong type is null.
+    The text is therefore read as the first of two array elements, and the
+    second one holds the text's own hash, which nothing in the text can state.
+    A field of the wrong type is null.
     """
+    text = col_of(text)
+    mark = F.xxhash64(text)
     array = F.from_json(
-        F.concat(F.lit("["), col_of(text), F.lit(",{}]")),
-        T.ArrayType(schema),
+        F.concat(F.lit("["), text, F.lit(',{"end of text":'), mark.cast("string"), F.lit("}]")),
+        T.ArrayType(T.StructType([*schema.fields, T.StructField("end of text", T.LongType())])),
         {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true"},
     )
+    whole = lambda a: (F.size(a) == 2) & (F.get(a, F.lit(1))["end of text"] == mark)
+    fields = lambda o: F.when(o.isNotNull(), F.struct(*[o[f].alias(f) for f in schema.names]))
     # the lambda names the parsed array, so that it is parsed once
-    return F.transform(F.array(array), lambda a: F.when(F.size(a) == 2, a[0]))[0]
+    return F.transform(F.array(array), lambda a: F.when(whole(a), fields(F.get(a, F.lit(0)))))[0]
 
 
 def with_parsed(df: DataFrame, keep: Sequence[str], name: str, parsed: Column) -> DataFrame:

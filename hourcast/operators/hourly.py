@@ -132,6 +132,47 @@ def hourly_features(readings: DataFrame, keys: Sequence[str] = STATION, max_span
     )
 
 
+def newest_features(readings: DataFrame, keys: Sequence[str] = STATION, hours: int = 24) -> DataFrame:
+    """The last ``hours`` rows of :func:`hourly_features` for each series that has as many.
+
+    Only these hours are built.  What an empty hour at their start inherits is
+    the mean of the last earlier hour with a value, found by an aggregate per
+    series and measure, so older readings are neither averaged nor sorted.
+    """
+    keys = list(keys)
+    rows = readings.filter("timestamp is not null").select(
+        *keys, hour_start("timestamp").alias("ts"), *[nan_to_null(m).alias(m) for m in MEASURES]
+    )
+
+    def of_series(df: DataFrame, per_series: DataFrame) -> DataFrame:
+        other = per_series.select(*[F.col(k).alias(f"_k_{k}") for k in keys], *[c for c in per_series.columns if c not in keys])
+        return df.join(other, [F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in keys]).drop(*[f"_k_{k}" for k in keys])
+
+    span = rows.groupBy(*keys).agg(F.min("ts").alias("_first"), F.max("ts").alias("_last"))
+    before = F.make_dt_interval(F.lit(0), F.lit(hours))  # to the hour before the first one kept
+    span = span.filter(ntz_epoch_hours("_last") - ntz_epoch_hours("_first") >= hours - 1).select(*keys, (F.col("_last") - before).alias("_before"))
+    known = of_series(rows, span).groupBy(*keys, "_before").agg(
+        *[F.max(F.when(F.col(m).isNotNull() & (F.col("ts") <= F.col("_before")), F.col("ts"))).alias(f"_{m}_ts") for m in MEASURES]
+    )
+    kept = of_series(rows, known)
+    needed = F.col("ts") > F.col("_before")
+    for m in MEASURES:
+        needed = needed | F.coalesce(F.col("ts") == F.col(f"_{m}_ts"), F.lit(False))
+    own = lambda m: F.when((F.col("ts") > F.col("_before")) | (F.col("ts") == F.col(f"_{m}_ts")), F.col(m))
+    # the values known before stand in the hour before the first one kept
+    series = kept.filter(needed).groupBy(*keys, "_before", F.greatest("ts", "_before").alias("ts")).agg(
+        *[F.avg(own(m)).alias(m) for m in MEASURES], F.count(F.lit(1)).alias("n_rows")
+    )
+    start = known.select(*keys, "_before", F.col("_before").alias("ts"), *[F.lit(None).cast("double").alias(m) for m in MEASURES], F.lit(0).alias("n_rows"))
+    series = series.unionByName(start).groupBy(*keys, "_before", "ts").agg(*[F.max(m).alias(m) for m in MEASURES], F.sum("n_rows").alias("n_rows"))
+    filled = fill_gaps(complete_grid(series.drop("_before"), keys), keys)
+    first = F.min("ts").over(_whole_series(keys))
+    return (
+        add_calendar(filled.withColumn("_first", first).filter(F.col("ts") > F.col("_first")))
+        .select(*keys, "ts", *MEASURES, "hour", "dow")
+    )
+
+
 def recent_history(features: DataFrame, keys: Sequence[str] = STATION, hours: int | None = 720) -> DataFrame:
     """Keep hours at or after the series' latest hour minus ``hours`` (inclusive).
 

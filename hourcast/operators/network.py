@@ -69,14 +69,6 @@ def init_params(seed: int, n_features: int = 4, units: int = 64, dense: int = 32
     }
 
 
-def _sigmoid(z):
-    return _sigmoid_(np.array(z, dtype=np.result_type(z, np.float32), copy=True))
-
-
-def _tanh(z):
-    return _tanh_(np.array(z, dtype=np.result_type(z, np.float32), copy=True))
-
-
 def _input_terms(x: np.ndarray, K: np.ndarray, b: np.ndarray) -> np.ndarray:
     """``x @ K + b`` for every step, time-major ``[steps, batch, 4*units]``.
 
@@ -109,14 +101,6 @@ def _tanh_(z: np.ndarray) -> np.ndarray:
     return z
 
 
-def _sigmoid(z):
-    return _sigmoid_(np.array(z, dtype=np.result_type(z, np.float32), copy=True))
-
-
-def _tanh(z):
-    return _tanh_(np.array(z, dtype=np.result_type(z, np.float32), copy=True))
-
-
 def _doubled_cell_gate(K, R, b, u):
     """Copies of the LSTM tensors with the cell-gate block doubled.
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourcast import STATION
-from hourcast.functions.quality import READING_FIELDS, humidity_ok, is_valid, temperature_ok
+from hourcast.functions.quality import READING_FIELDS, humidity_ok, is_valid, status, temperature_ok
 from hourcast.functions.time import hour_start, ntz_epoch_hours
 
 
@@ -31,6 +31,24 @@ def duplicate_rows(readings: DataFrame) -> DataFrame:
     )
 
 
+def repair(readings: DataFrame, copies_at_once: int = 100_000) -> tuple[DataFrame, DataFrame]:
+    """(each distinct valid row once, every other row with its ``reason``); together they are the given rows.
+
+    Surplus copies of a valid row have the reason ``copy``, invalid rows the
+    first rule they break.  Copies are counted before the shuffle, and those
+    of a row repeated very often are written out by several tasks.
+    """
+    fields = list(READING_FIELDS)
+    rows = readings.select(*fields)
+    counted = rows.filter(is_valid()).groupBy(*fields).agg(F.count(F.lit(1)).alias("n"))
+    parts = counted.filter("n > 1").select(
+        *fields, "n", F.posexplode(F.sequence(F.lit(1), F.col("n") - 1, F.lit(copies_at_once))).alias("part", "first")
+    )
+    more = F.sequence(F.col("first"), F.least(F.col("first") + copies_at_once, F.col("n")) - 1)
+    copies = parts.repartition(*fields, "part").select(*fields, F.explode(more).alias("copy")).select(*fields, F.lit("copy").alias("reason"))
+    return counted.select(*fields), rows.filter(~is_valid()).select(*fields, status().alias("reason")).unionByName(copies)
+
+
 def quality_by_day(readings: DataFrame, keys: Sequence[str] = STATION) -> DataFrame:
     """Per series and calendar day: rows, missing measures, out-of-range measures, valid rows."""
     t, h = F.col("temperature"), F.col("humidity")

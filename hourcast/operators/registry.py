@@ -250,6 +250,16 @@ def station_scalers(registry: Registry, path: str) -> DataFrame:
     return s.groupBy("latitude", "longitude").agg(*aggs)
 
 
+def scaler_rows(registry: Registry, path: str) -> tuple[list[tuple[str, str, float, float, int]], DataFrame]:
+    """A version's scalers as :func:`publish` takes them: the global rows, and a table of the stations' own."""
+    rows = registry.scalers().filter(F.col("path") == path)
+    columns = ["scaler", "feature", "mean", "scale", "n_samples"]
+    return (
+        [tuple(r) for r in rows.filter(~F.col("per_station")).select(*columns).dropDuplicates(["scaler", "feature"]).collect()],
+        rows.filter("per_station").select("latitude", "longitude", *columns),
+    )
+
+
 def next_saved_at(registry: Registry, now: dt.datetime | None = None) -> str:
     """A version id for now (UTC), moved past the newest existing id so ids stay unique."""
     now = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)

@@ -24,7 +24,7 @@ def store(spark: SparkSession, *parts: str) -> str:
     return os.path.join(store_root(spark), *parts)
 
 
-def snapshot(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+def snapshot(spark: SparkSession, df: DataFrame, name: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Write ``df`` as a new snapshot of table ``name`` and read it back.
 
     The write materializes the result once (cutting lineage) and the
@@ -32,7 +32,7 @@ def snapshot(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     recompute the job.
     """
     path = store(spark, "tables", name, f"snapshot={new_run_id()}")
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
     return spark.read.parquet(path)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import functools
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -12,12 +13,14 @@ from hourcast import STATION
 from hourcast.functions.time import day_of_week, hour_of_day, one_hour, version_stamp as stamp_of
 from hourcast.operators import features as ft
 from hourcast.operators import registry as reg
-from hourcast.operators import scoring, series_scoring
-from hourcast.plans.common import load, qualified, store
+from hourcast.operators import hourly, scoring, series_scoring
+from hourcast.plans.common import load, qualified, snapshot, store
 from hourcast.plans.training_data import FRACTION, HORIZON, STEPS, station_features
 from hourcast.sources.tables import append_batch
 
 ST = list(STATION)
+#: Versions whose weights are sent to tasks together (about 80 KB each).
+VERSIONS_AT_ONCE = 256
 
 
 def given_registry(spark: SparkSession, tables_dir: str) -> reg.Registry:
@@ -139,8 +142,9 @@ def model_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
 def version_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every complete published version scored on the same validation windows, ranked by mae.
 
-    One pass over the validation windows: each task standardizes, runs and
-    unscales every version for its rows and emits partial sums per version.
+    Versions are scored in groups that a task can hold, with one pass over the
+    validation windows for each group: a task standardizes, runs and unscales
+    every version of the group and emits partial sums per version.
     """
     registry = given_registry(spark, tables_dir)
     published = registry.versions().select("path").distinct()
@@ -149,11 +153,17 @@ def version_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     schema = "path string, windows bigint, mae double, rmse double, logged_mae double, rank int"
     if not paths:
         return spark.createDataFrame([], schema)
-    models = reg.load_models(registry, paths)
-    rows = ft.split_chronological(station_features(spark, tables_dir), ST, FRACTION).filter(
-        F.col("split") == ft.VALIDATION
-    )
-    parts = series_scoring.window_partials(spark, rows, models, ST, STEPS, HORIZON)
+    split = ft.split_chronological(station_features(spark, tables_dir), ST, FRACTION)
+    rows = split.filter(F.col("split") == ft.VALIDATION)
+    groups = [paths[i : i + VERSIONS_AT_ONCE] for i in range(0, len(paths), VERSIONS_AT_ONCE)]
+    if len(groups) > 1:
+        rows = snapshot(spark, rows, "validation_hours")
+    scored = []
+    for group in groups:
+        parts = series_scoring.window_partials(spark, rows, reg.load_models(registry, group), ST, STEPS, HORIZON)
+        # written group by group, so that only one is in memory
+        scored.append(snapshot(spark, parts, "version_errors") if len(groups) > 1 else parts)
+    parts = functools.reduce(DataFrame.union, scored)
     totals = parts.groupBy("path").agg(F.sum("n").alias("windows"), F.sum("abs").alias("_a"), F.sum("sq").alias("_s"))
     totals = totals.filter(F.col("windows") > 0)
     out = totals.select(
@@ -174,25 +184,24 @@ def _forecast_frame(spark, rows: DataFrame, path, params, global_rows, per_stati
     )
 
 
-def _log_predictions(spark: SparkSession, tables_dir: str, forecasts: DataFrame, requested: dt.datetime) -> None:
-    """Append forecasts, unrounded, to the prediction log (a failed write raises)."""
+def _log_predictions(spark: SparkSession, tables_dir: str, forecasts: DataFrame, requested: dt.datetime) -> str:
+    """Append forecasts, unrounded, to the prediction log as one batch (a failed write raises); its id."""
     log = forecasts.select(
         F.lit(requested).cast("timestamp").alias("pred_ts"),
         "predicted_temperature",
         *[c for c in ("latitude", "longitude", "target_ts", "path") if c in forecasts.columns],
     )
-    append_batch(log, store(spark, "predictions"), f"forecast-{requested:%Y%m%dT%H%M%S%f}")
+    batch = f"forecast-{requested:%Y%m%dT%H%M%S%f}"
+    append_batch(log, store(spark, "predictions"), batch)
+    return batch
 
 
-def next_hour_forecast(spark: SparkSession, tables_dir: str, registry: reg.Registry | None = None) -> DataFrame:
-    """Next-hour temperature for every station with 24 hourly rows, logged to the prediction log."""
-    path, params, global_rows, per_station = _resolve(registry or given_registry(spark, tables_dir))
-    feats = station_features(spark, tables_dir)
-    newest = F.row_number().over(Window.partitionBy(*ST).orderBy(F.col("ts").desc()))
-    last = feats.withColumn("_rn", newest).filter(F.col("_rn") <= STEPS)
+def logged_station_forecasts(spark: SparkSession, tables_dir: str, registry: reg.Registry) -> tuple[DataFrame, str]:
+    """Forecasts of :func:`next_hour_forecast`, and the id of their batch in the prediction log."""
+    path, params, global_rows, per_station = _resolve(registry)
+    last = hourly.newest_features(load(spark, tables_dir, "readings"), ST, STEPS)
     vec = F.struct("ts", ft.raw_vector().alias("v"))
-    grouped = last.groupBy(*ST).agg(F.count(F.lit(1)).alias("_n"), F.sort_array(F.collect_list(vec)).alias("_w"))
-    rows = grouped.filter(F.col("_n") == STEPS).select(
+    rows = last.groupBy(*ST).agg(F.sort_array(F.collect_list(vec)).alias("_w")).select(
         *ST,
         (F.element_at("_w", -1)["ts"] + one_hour()).alias("target_ts"),
         F.flatten(F.col("_w.v")).alias("x"),
@@ -201,11 +210,13 @@ def next_hour_forecast(spark: SparkSession, tables_dir: str, registry: reg.Regis
         *ST, "target_ts", "predicted_temperature", F.round("predicted_temperature", 2).alias("predicted_temperature_next_hour"), "path"
     )
     requested = dt.datetime.now(dt.timezone.utc)
-    path_out = store(spark, "tables", "next_hour_forecast", f"request={requested:%Y%m%dT%H%M%S%f}")
-    out.write.mode("overwrite").parquet(path_out)
-    result = spark.read.parquet(path_out)
-    _log_predictions(spark, tables_dir, result, requested)
-    return result
+    result = snapshot(spark, out, "next_hour_forecast")
+    return result, _log_predictions(spark, tables_dir, result, requested)
+
+
+def next_hour_forecast(spark: SparkSession, tables_dir: str, registry: reg.Registry | None = None) -> DataFrame:
+    """Next-hour temperature for every station with 24 hourly rows, logged to the prediction log."""
+    return logged_station_forecasts(spark, tables_dir, registry or given_registry(spark, tables_dir))[0]
 
 
 def raw_window_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from hourcast import STATION
 from hourcast.functions.quality import is_valid
 from hourcast.operators import hourly, readings as rd
-from hourcast.plans.common import load, snapshot
+from hourcast.plans.common import load, snapshot, store
+from hourcast.session import new_run_id
+from hourcast.sources.tables import append_batch
 
 ST = list(STATION)
 
@@ -70,6 +72,13 @@ def readings_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rd.quality_by_day(load(spark, tables_dir, "readings"), ST)
 
 
+def readings_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The readings table without repeated, incomplete or out-of-range rows; removed rows go to quarantine with their reason."""
+    kept, removed = rd.repair(load(spark, tables_dir, "readings"))
+    append_batch(removed, store(spark, "quarantine_readings"), new_run_id("repair"))
+    return snapshot(spark, kept, "repaired_readings")
+
+
 def latest_conditions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each station's newest valid reading."""
     return rd.latest_valid(load(spark, tables_dir, "readings"), ST)
@@ -125,13 +134,16 @@ SELECT latitude, longitude, ts, temperature, humidity,
 FROM ({GAP_FILL_SQL}) filled
 """
 
-CLEAN_HOURLY_FEATURES_SQL = HOURLY_FEATURES_SQL.replace(
-    'FROM readings WHERE "timestamp" IS NOT NULL',
-    'FROM readings WHERE "timestamp" IS NOT NULL AND temperature IS NOT NULL AND humidity IS NOT NULL'
+_STORED = 'FROM readings WHERE "timestamp" IS NOT NULL'
+_VALID = (
+    f"{_STORED} AND temperature IS NOT NULL AND humidity IS NOT NULL"
     " AND latitude IS NOT NULL AND longitude IS NOT NULL"
     " AND temperature BETWEEN -50 AND 60 AND humidity BETWEEN 0 AND 100"
-    " AND NOT isnan(temperature) AND NOT isnan(humidity)",
+    " AND NOT isnan(temperature) AND NOT isnan(humidity)"
 )
+CLEAN_HOURLY_MEANS_SQL = HOURLY_MEANS_SQL.replace(_STORED, _VALID)
+CLEAN_HOURLY_FEATURES_SQL = HOURLY_FEATURES_SQL.replace(_STORED, _VALID)
+READINGS_REPAIR_SQL = f'SELECT DISTINCT "timestamp", temperature, humidity, latitude, longitude {_VALID}'
 
 SINGLE_SERIES_FEATURES_SQL = """
 WITH m AS (

@@ -17,6 +17,7 @@ from hourcast.session import new_run_id
 from hourcast.sources.topic import read_topic_stream
 from hourcast.streaming import aggregates as agg
 from hourcast.streaming import ingest
+from hourcast.streaming.merge import read_merged
 
 # A stream takes a plain path for a folder; a pattern, even of one name, may match a file or a folder.
 TOPIC_TABLE = "topic_records.parque[t]"
@@ -59,11 +60,10 @@ def stream_ingest(
 def _aggregate_stream(spark, tables_dir, kind, handler_factory):
     run = new_run_id(kind)
     table = store(spark, "streams", run, kind)
-    staging = store(spark, "streams", run, "staging")
     classified = ingest.classify_stream(topic_stream(spark, tables_dir))
-    q = ingest.run_stream(classified, handler_factory(table, staging), store(spark, "checkpoints", run))
+    q = ingest.run_stream(classified, handler_factory(table), store(spark, "checkpoints", run))
     _drain(q)
-    return spark.read.parquet(table)
+    return read_merged(spark, table)
 
 
 def stream_hourly_means(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -90,11 +90,8 @@ def hourly_series_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     run = new_run_id("upsert")
     table = store(spark, "streams", run, "hourly")
-    staging = store(spark, "streams", run, "staging")
-    agg.merge_hourly(spark, table, load(spark, tables_dir, "readings"), 0, staging)
+    agg.hourly_table(table).merge(agg.hourly_partials(load(spark, tables_dir, "readings")), 0)
     classified = ingest.classify_stream(topic_stream(spark, tables_dir))
-    q = ingest.run_stream(classified, agg.hourly_handler(table, staging, seq_base=1), store(spark, "checkpoints", run))
+    q = ingest.run_stream(classified, agg.hourly_handler(table, first_batch=1), store(spark, "checkpoints", run))
     _drain(q)
-    return agg.hourly_means_view(spark.read.parquet(table))
-
-
+    return agg.hourly_means_view(read_merged(spark, table))

@@ -2,30 +2,30 @@
 
 None of these keeps Spark state: each micro-batch is reduced to mergeable
 partials (sums, counts, maxima) and folded into a stored table by key with
-:func:`hourcast.streaming.merge.merge_by_key`, so late records simply update
+:class:`hourcast.streaming.merge.MergedTable`, so late records simply update
 their (old) hour, nothing is dropped for lateness, and a replayed batch
-changes nothing.  The hourly table is partitioned by month and the status
-counts by day, so a batch rewrites only the partitions it touched.
+changes nothing.  The hourly table and the status counts are partitioned by
+day, so a batch rewrites only the days it touched.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourcast.functions.quality import nan_to_null
 from hourcast.functions.time import hour_start, utc_day
 from hourcast.operators import messages
-from hourcast.streaming.merge import MAX, SUM, merge_by_key
+from hourcast.streaming.merge import MAX, SUM, MergedTable
 
 STATION = ["latitude", "longitude"]
 HOURLY_VALUES = {"temperature_sum": SUM, "temperature_n": SUM, "humidity_sum": SUM, "humidity_n": SUM, "n_rows": SUM}
 
 
 def hourly_partials(readings: DataFrame) -> DataFrame:
-    """Readings -> per (station, hour) sums and counts of each measure, with the hour's month."""
+    """Readings -> per (station, hour) sums and counts of each measure, with the hour's day."""
     t, h = nan_to_null("temperature"), nan_to_null("humidity")
     return (
         readings.filter(F.col("timestamp").isNotNull())
@@ -37,7 +37,7 @@ def hourly_partials(readings: DataFrame) -> DataFrame:
             F.count(h).alias("humidity_n"),
             F.count(F.lit(1)).alias("n_rows"),
         )
-        .withColumn("month", F.trunc(F.to_date("ts"), "month"))
+        .withColumn("day", F.to_date("ts"))
     )
 
 
@@ -52,30 +52,29 @@ def hourly_means_view(stored: DataFrame) -> DataFrame:
     )
 
 
-def merge_hourly(spark: SparkSession, path: str, readings: DataFrame, batch_seq: int, staging_root: str) -> None:
-    merge_by_key(spark, path, hourly_partials(readings), [*STATION, "ts"], "month", HOURLY_VALUES, batch_seq, staging_root)
+def hourly_table(path: str) -> MergedTable:
+    """The stored hourly partials, which :func:`hourly_partials` are merged into."""
+    return MergedTable(path, [*STATION, "ts"], "day", HOURLY_VALUES)
 
 
-def hourly_handler(path: str, staging_root: str, seq_base: int = 1) -> Callable[[DataFrame, int], None]:
+def hourly_handler(path: str, first_batch: int = 0) -> Callable[[DataFrame, int], None]:
     """Micro-batch writer: fold valid readings into the stored hourly partials."""
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_hourly(batch.sparkSession, path, messages.valid_readings(batch), seq_base + batch_id, staging_root)
-
-    return handle
+    table = hourly_table(path)
+    return lambda batch, batch_id: table.merge(hourly_partials(messages.valid_readings(batch)), first_batch + batch_id)
 
 
-def latest_handler(path: str, staging_root: str) -> Callable[[DataFrame, int], None]:
-    """Micro-batch writer: keep each station's newest valid reading (a max, so replays are harmless)."""
+def latest_handler(path: str) -> Callable[[DataFrame, int], None]:
+    """Micro-batch writer: keep each station's newest valid reading."""
+    table = MergedTable(path, STATION, "bucket", {"best": MAX})
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         best = (
             messages.valid_readings(batch)
             .groupBy(*STATION)
             .agg(F.max(F.struct("timestamp", "temperature", "humidity")).alias("best"))
-            .withColumn("bucket", F.abs(F.xxhash64(*STATION)) % 64)
+            .withColumn("bucket", F.pmod(F.xxhash64(*STATION), F.lit(64)))
         )
-        merge_by_key(batch.sparkSession, path, best, STATION, "bucket", {"best": MAX}, batch_id + 1, staging_root)
+        table.merge(best, batch_id)
 
     return handle
 
@@ -84,12 +83,12 @@ def latest_view(stored: DataFrame) -> DataFrame:
     return stored.select(*STATION, "best.timestamp", "best.temperature", "best.humidity")
 
 
-def status_handler(path: str, staging_root: str) -> Callable[[DataFrame, int], None]:
+def status_handler(path: str) -> Callable[[DataFrame, int], None]:
     """Micro-batch writer: add each batch's record counts per UTC broker day and status."""
+    table = MergedTable(path, ["status"], "day", {"records": SUM})
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        counts = batch.groupBy(utc_day("broker_ts").alias("day"), "status").agg(F.count(F.lit(1)).alias("records"))
-        merge_by_key(batch.sparkSession, path, counts, ["status"], "day", {"records": SUM}, batch_id + 1, staging_root)
+        table.merge(batch.groupBy(utc_day("broker_ts").alias("day"), "status").agg(F.count(F.lit(1)).alias("records")), batch_id)
 
     return handle
 

@@ -131,6 +131,6 @@ def test_response_flattening(spark):
 
 def test_text_around_a_json_object_is_not_a_message(spark):
     good = '{"temperature": 1.5}'
-    texts = [good, f" {good}\n", f"{good} more", good + good, f"{good},{good}", f"[{good}]", "null", ""]
+    texts = [good, f" {good}\n", f"{good} more", good + good, f"{good},{good}", f"[{good}]", "null", "", f"{good},{{}}] more", f'{good},{{"end of text":0}}] more']
     rows = spark.createDataFrame([(t,) for t in texts], "value string").select(decode_message("value")["temperature"]).collect()
-    assert [r[0] for r in rows] == [1.5, 1.5, *[None] * 6]
+    assert [r[0] for r in rows] == [1.5, 1.5, *[None] * 8]

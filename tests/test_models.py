@@ -12,8 +12,10 @@ from hourcast.operators import features as ft
 from hourcast.operators import network as nw
 from hourcast.operators import registry as reg
 from hourcast.operators import scoring
-from hourcast.operators.training import early_stopping_table, stopping_decisions, train_forecaster
+from hourcast.operators import training as training_ops
+from hourcast.operators.training import early_stopping_table, stopping_decisions, train_forecaster, with_rounds
 from hourcast.plans import models
+from tests.compare import assert_same_rows
 
 
 def _loop_forecast(params, x):
@@ -143,6 +145,26 @@ def test_training_depends_on_neither_layout_nor_incomplete_windows(spark):
     windows.unpersist()
 
 
+def test_more_windows_have_more_copies_whose_states_are_averaged_in_tasks(spark, monkeypatch):
+    monkeypatch.setattr(training_ops, "STATES_AT_ONCE", 4)
+    windows = ft.training_windows(_seasonal(spark, 1, 300)).select("split", "x", "y").persist()
+    train, val = windows.filter("split = 'train'"), windows.filter("split = 'validation'")
+    fit = lambda rows: train_forecaster(spark, rows, val, nw.init_params(3), epochs=1, seed=3, windows_per_copy=5)
+    one, two = fit(train), fit(train.repartition(5))
+    assert all(np.allclose(one.params[k], two.params[k], atol=1e-6) for k in one.params)
+    assert one.history[0][2] < 2
+    windows.unpersist()
+
+
+def test_a_round_reads_only_its_windows(spark, tmp_path):
+    windows = with_rounds(spark.range(100).select(F.array(F.col("id").cast("float")).alias("x"), F.array(F.col("id").cast("float")).alias("y")))
+    windows.write.partitionBy("round").parquet(str(tmp_path / "windows"))
+    one = spark.read.parquet(str(tmp_path / "windows")).filter("round = 1")
+    read = one.select(F.input_file_name()).distinct().collect()
+    assert 0 < one.count() < 100 and all("round=1" in r[0] for r in read)
+    assert "PartitionFilters: [isnotnull(round" in one._jdf.queryExecution().executedPlan().toString()
+
+
 def test_pooled_error_with_a_station_of_null_coordinates(spark):
     rows = [(None, None, 1.0, 3.0), (1.0, 2.0, 5.0, 5.0), (1.0, 2.0, 5.0, None)]
     scored = spark.createDataFrame(rows, "latitude double, longitude double, actual double, predicted double")
@@ -169,3 +191,43 @@ def test_published_version_rescores_to_its_reported_error(spark, small_dir):
     assert forecast.select("predicted_temperature").exceptAll(logged.select("predicted_temperature")).count() == 0
     logged = registry.metrics().filter(F.col("path") == run.path).count()
     assert logged == 1
+
+
+def test_retrain_publish_and_forecast(spark, small_dir):
+    from hourcast.plans import training
+
+    before = reg.current_model(models.working_registry(spark, small_dir)).collect()[0]
+    out = training.retrain_and_forecast(spark, small_dir, hours=24 * 60, epochs=1).collect()
+    registry = models.working_registry(spark, small_dir)
+    now = reg.current_model(registry).collect()[0]
+    assert now.path > before.path and {r.path for r in out} == {now.path}
+    assert models.given_registry(spark, small_dir).versions().filter(F.col("path") == now.path).count() == 0
+    plain = {(r.latitude, r.longitude): r for r in models.next_hour_forecast(spark, small_dir, registry).collect()}
+    assert len(out) == len(plain) and all(r.logged == 1 for r in out)
+    for r in out:
+        same = plain[r.latitude, r.longitude]
+        assert (r.target_ts, r.predicted_temperature) == (same.target_ts, pytest.approx(same.predicted_temperature, abs=1e-4))
+
+    run = training.retraining(spark, small_dir, hours=24 * 60, epochs=2).collect()[0]
+    assert run.base_path == now.path and 1 <= run.best_epoch <= run.epochs <= 2 and run.rmse >= run.mae
+    assert models.current_model(spark, small_dir, models.working_registry(spark, small_dir)).collect()[0].path == run.path
+    kept = training.early_stopping(spark, small_dir).filter("kept").collect()
+    assert {r.path: r.epoch for r in kept}[run.path] == run.best_epoch
+
+
+def test_published_copy_forecasts_like_its_source(spark, small_dir):
+    from hourcast.plans import training
+
+    row = training.model_publish(spark, small_dir).collect()[0]
+    assert row.is_current and row.loadable
+    one = models.next_hour_forecast(spark, small_dir)
+    two = models.next_hour_forecast(spark, small_dir, models.working_registry(spark, small_dir))
+    assert {r.path for r in two.collect()} == {row.path}
+    assert one.drop("path").exceptAll(two.drop("path")).count() == 0
+
+
+def test_versions_in_groups_compare_alike(spark, small_dir, monkeypatch):
+    whole = models.version_comparison(spark, small_dir).toPandas()
+    assert len(whole) > 2 and sorted(whole["rank"])[0] == 1 and (whole.rmse >= whole.mae).all()
+    monkeypatch.setattr(models, "VERSIONS_AT_ONCE", 3)
+    assert_same_rows(models.version_comparison(spark, small_dir).toPandas(), whole, rel=1e-6)

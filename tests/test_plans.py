@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from hourcast.operators import features as ft
+from hourcast.operators import messages
 from hourcast.plans import ingest, series, training_data
+from hourcast.plans.common import load
 
 
 def _plan(df) -> str:
@@ -28,7 +30,8 @@ def test_top_k_per_station_is_a_grouped_limit(spark, small_dir):
 
 
 def test_messages_are_parsed_once(spark, small_dir):
-    assert _plan(ingest.validate_messages(spark, small_dir)).count("from_json") == 1
+    assert _plan(messages.classify_records(load(spark, small_dir, "topic_records"))).count("from_json") == 1
+    assert "from_json" not in _plan(ingest.validate_messages(spark, small_dir))
 
 
 def test_scan_is_pruned_and_filtered(spark, small_dir):

@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from hourcast.operators import hourly
+from hourcast.operators import readings as rd
 from hourcast.plans import series
+from hourcast.plans.common import load
 from tests.compare import assert_same_rows
 
 CASES = [
@@ -25,6 +30,7 @@ CASES = [
     ("latest_conditions", series.latest_conditions, series.LATEST_CONDITIONS_SQL),
     ("series_order", series.series_order, series.SERIES_ORDER_SQL),
     ("latest_readings", series.latest_readings, series.LATEST_READINGS_SQL),
+    ("readings_repair", series.readings_repair, series.READINGS_REPAIR_SQL),
     ("stray_timestamps", series.stray_timestamps, series.STRAY_TIMESTAMPS_SQL),
 ]
 
@@ -79,3 +85,39 @@ def test_grid_independent_of_session_time_zone(spark, small_dir):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert before == after
+
+
+READING = "timestamp timestamp_ntz, temperature double, humidity double, latitude double, longitude double"
+
+
+def test_repair_keeps_every_row_somewhere(spark):
+    t, nan = dt.datetime(2024, 5, 1, 12, 0), float("nan")
+    once = [(t, 1.0, 2.0, 3.0, 4.0), (t, 1.5, 2.0, 3.0, 4.0)]
+    bad = [(None, 1.0, 2.0, 3.0, 4.0), (t, 61.0, nan, 3.0, 4.0), (t, nan, 2.0, 3.0, 4.0), (t, -50.0, 101.0, 3.0, 4.0)]
+    rows = spark.createDataFrame(once + once[:1] * 11 + bad * 2, READING)
+    kept, removed = rd.repair(rows, copies_at_once=3)
+    assert sorted(map(tuple, kept.collect())) == once
+    assert Counter(r.reason for r in removed.collect()) == {"copy": 11, "missing": 2, "temperature": 4, "humidity": 2}
+    assert kept.union(removed.drop("reason")).exceptAll(rows).count() == 0 and rows.exceptAll(kept.union(removed.drop("reason"))).count() == 0
+    again, nothing = rd.repair(kept)
+    assert again.exceptAll(kept).count() == 0 and again.count() == 2 and nothing.count() == 0
+
+
+def test_newest_features_are_the_last_of_the_whole_series(spark, small_dir):
+    hour = lambda h, t, u, lat: (dt.datetime(2024, 1, 1) + dt.timedelta(hours=h), t, u, lat, 1.0)
+    nan = float("nan")
+    made = [
+        # empty hours at the start inherit older values, each measure from an hour of its own
+        *[hour(0, 1.0, 50.0, 1.0), hour(0.5, 3.0, None, 1.0), hour(2, None, 60.0, 1.0), hour(3, nan, None, 1.0), hour(40, 9.0, 70.0, 1.0)],
+        # nothing older: the first value counts backwards
+        *[hour(0, None, nan, 2.0), hour(30, 5.0, None, 2.0), hour(35, None, 40.0, 2.0)],
+        *[hour(0, 1.0, 1.0, 3.0), hour(22, 1.0, 1.0, 3.0)],  # 23 hours
+        *[hour(0, 7.0, 1.0, None), hour(23, 8.0, 1.0, None)],  # 24 hours, no latitude
+        (None, 1.0, 1.0, 1.0, 1.0),
+    ]
+    for readings in (spark.createDataFrame(made, READING), load(spark, small_dir, "readings")):
+        features = hourly.hourly_features(readings)
+        newest = Window.partitionBy("latitude", "longitude").orderBy(F.desc("ts"))
+        whole = features.withColumn("k", F.row_number().over(newest)).withColumn("n", F.count("*").over(Window.partitionBy("latitude", "longitude")))
+        want = whole.filter("k <= 24 and n >= 24").drop("k", "n")
+        assert_same_rows(hourly.newest_features(readings).toPandas(), want.toPandas())
