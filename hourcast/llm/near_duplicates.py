@@ -1,23 +1,28 @@
 """Groups of near-duplicate documents: an exact Jaccard join over word shingles.
 
 Two documents are linked when their sets of shingles have a Jaccard
-similarity of at least a threshold.  The join has three steps.
+similarity of at least a threshold.  The join has four steps.
 
-1. *Candidates.*  If two sets are that similar, they differ in few elements.
+1. *Survivors.*  A linked set shares most of its shingles with another one.
+   Shingles are counted, and sets with too many that no other set has are left
+   out.  A fixed part of all shingles, chosen by hash, is enough to tell.
+2. *Candidates.*  If two sets are that similar, they differ in few elements.
    Hash ranges cut the elements into more segments than that, so the pair
-   agrees in at least one whole segment.  Documents that share a segment are
-   joined into candidate groups; no link lies outside them.  Common passages
-   chain unlike documents together, so the groups are cut by those of further
-   hash functions, which no link leaves either.
-2. *Signature trees.*  In each group the documents are leaves of a tree whose
-   nodes hold the combined bitmap of the shingles below and the range of set
-   sizes.  Walking two trees at once drops every pair of nodes whose bitmaps
-   and sizes rule out a link.  Pairs of documents that remain are compared
-   exactly, unless they are already connected.
-3. *Components* of the links are the groups.
-
-Copies with equal sets count as one document until the end, and a group too
-large for one task is cut into blocks that are compared pair by pair.
+   agrees in at least one whole segment.  Sets that share a segment are joined
+   into candidate groups; no link lies outside them.  Common passages chain
+   unlike sets together, so the groups are cut by those of further hash
+   functions, which no link leaves either.
+3. *Signature trees.*  In each group the sets are leaves of a tree whose nodes
+   hold the combined bitmap of the shingles below and the range of set sizes.
+   Walking two trees at once drops every pair of nodes whose bitmaps and sizes
+   rule out a link.  Pairs of sets that remain are compared exactly, unless
+   they are already connected.
+4. *Components* of the links are the groups.
+
+Equal sets count as one until the end.  A group too large for one task is cut
+into blocks.  Each is linked by itself, then by one set of every other block;
+after that, only sets outside of the group's largest part are compared with the
+other blocks.
 """
 
 from __future__ import annotations
@@ -32,13 +37,13 @@ from pyspark.sql import functions as F
 from hourcast.llm.components import connected_components
 from hourcast.llm.words import U, mix, shingle_hashes, text_buffer
 from hourcast.plans.common import snapshot
-from hourcast.session import ship_package
+from hourcast.session import checkpoint_dir, ship_package
 from hourcast.sources.tables import read_table
 
 #: Segment keys that one task sorts at once, and shingles that one task compares.
 KEYS_PER_TASK, SHINGLES_PER_TASK = 1_000_000, 1_500_000
-#: Hash functions whose candidate groups cut those of the first.
-CUTS = 2
+#: Hash functions whose candidate groups are cut by one another.
+CUTS = 3
 FANOUT = 8
 #: Pairs of nodes that are looked at together.
 FRONT = 1 << 15
@@ -84,24 +89,94 @@ def segment_keys(hashes: np.ndarray, levels: list[tuple[int, int]], percent: int
     return np.concatenate(out) if out else hashes[:0]
 
 
-def shingle_sets(docs: DataFrame, size: int) -> DataFrame:
-    """(doc_id, n_shingles, digest_a, digest_b) for every row of ``docs`` (doc_id, text); the digests tell sets apart."""
+def _set_ids(sets: list[np.ndarray]) -> np.ndarray:
+    """A number for each set of hashes that tells different sets apart; 0 for the empty one."""
+    return np.array([int(mix(h.sum(keepdims=True, dtype=np.uint64) + mix(mix(h + U(1)).sum(keepdims=True, dtype=np.uint64)))[0]) if len(h) else 0 for h in sets], np.uint64).view(np.int64)
+
+
+def _sampled(hashes: np.ndarray, share: int) -> np.ndarray:
+    """The part of sorted hashes that lies in the lowest ``share`` percent of all values."""
+    return hashes if share >= 100 else hashes[: np.searchsorted(hashes, U((1 << 64) // 100 * share))]
+
+
+def shingle_sets(docs: DataFrame, size: int, share: int) -> DataFrame:
+    """(doc_id, n_shingles, sampled, set_id) for every row of ``docs`` (doc_id, text); ``sampled`` counts the sampled ones."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            n, one, two = [], [], []
+            ids, n, sampled = [np.zeros(0, np.int64)], [], []
             for h in shingle_hashes(*text_buffer(b.column(1)), size):
+                ids.append(_set_ids([h]))
                 n.append(len(h))
-                one.append(int(h.sum(dtype=np.uint64)))
-                two.append(int(mix(h + U(1)).sum(dtype=np.uint64)))
-            digests = [pa.array(np.array(x, np.uint64).view(np.int64)) for x in (one, two)]
+                sampled.append(len(_sampled(h, share)))
             yield pa.RecordBatch.from_arrays(
-                [b.column(0), pa.array(n, pa.int64()), *digests], names=["doc_id", "n_shingles", "digest_a", "digest_b"]
+                [b.column(0), pa.array(n, pa.int64()), pa.array(sampled, pa.int64()), pa.array(np.concatenate(ids))],
+                names=["doc_id", "n_shingles", "sampled", "set_id"],
             )
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        sign, "doc_id long, n_shingles long, digest_a long, digest_b long"
-    )
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(sign, "doc_id long, n_shingles long, sampled long, set_id long")
+
+
+def _packed(buckets: int, keys: np.ndarray, *columns: np.ndarray) -> tuple[list, ...]:
+    """One row for each bucket of keys: its number, and the bytes of its part of each column."""
+    bucket = (keys % U(buckets)).astype(np.int64)
+    order = np.argsort(bucket, kind="stable")
+    cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
+    some = np.flatnonzero(np.diff(cuts))
+    parts = [order[cuts[i] : cuts[i + 1]] for i in some]
+    return some.tolist(), *[[c[p].tobytes() for p in parts] for c in columns]
+
+
+def shared_shingles(texts: DataFrame, sampled: int, size: int, share: int) -> DataFrame:
+    """(set_id, shared): how many sampled shingles of each set of ``texts`` (text) other texts have too.
+
+    ``sampled`` is the number of sampled shingles in all texts.  Sets without
+    any are absent, and those of equal texts are counted together.  A batch
+    counts the shingles that several of its own texts have, and sends each of
+    them on once, so a shingle of very many texts stays small.
+    """
+    buckets = sampled // KEYS_PER_TASK + 1
+    ranges = sampled // (4 * KEYS_PER_TASK) + 1  # of sets, which have an entry for each bucket at most
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            whole = list(shingle_hashes(*text_buffer(b.column(0)), size))
+            sets = [_sampled(h, share) for h in whole]
+            ids, keys = _set_ids(whole), np.concatenate([np.zeros(0, np.uint64), *sets])
+            owners = np.repeat(np.arange(len(sets)), [len(h) for h in sets])
+            keys, first, place, times = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
+            here = np.bincount(owners[times[place] > 1], minlength=len(sets))
+            # 0 is the empty set, which has no shingles
+            rows = _packed(buckets, keys, keys, np.where(times > 1, 0, ids[owners[first]] if len(keys) else ids[:0]))
+            known = np.flatnonzero(here)
+            rows[0].append(int(ids[known[0]]) % buckets if len(known) else 0)
+            rows[1].append(ids[known].tobytes())
+            rows[2].append(here[known].astype(np.int64).tobytes())
+            counted = [False] * (len(rows[0]) - 1) + [True]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(x, t) for x, t in zip((rows[0], counted, *rows[1:]), (pa.int64(), pa.bool_(), pa.binary(), pa.binary()), strict=True)],
+                names=["bucket", "counted", "a", "b"],
+            )
+
+    def count(table: pa.Table) -> pa.Table:
+        counted = table["counted"].to_pylist()
+        read = lambda name, of, kind: np.frombuffer(b"".join(x for x, y in zip(table[name].to_pylist(), counted, strict=True) if y == of), kind)
+        _, place, times = np.unique(read("a", False, np.uint64), return_inverse=True, return_counts=True)
+        owners = read("b", False, np.int64)[times[place] > 1]
+        owners = owners[owners != 0]
+        ids, at = np.unique(np.concatenate([owners, read("a", True, np.int64)]), return_inverse=True)
+        shared = np.bincount(at, np.concatenate([np.ones(len(owners)), read("b", True, np.int64)]), len(ids)).astype(np.int64)
+        rows = _packed(ranges, ids.view(np.uint64), shared, ids)
+        return pa.table([pa.array(x, t) for x, t in zip(rows, (pa.int64(), pa.binary(), pa.binary()), strict=True)], names=["range", "shared", "ids"])
+
+    def total(table: pa.Table) -> pa.Table:
+        read = lambda name: np.frombuffer(b"".join(table[name].to_pylist()), np.int64)
+        ids, at = np.unique(read("ids"), return_inverse=True)
+        return pa.table({"set_id": ids, "shared": np.bincount(at, read("shared"), len(ids)).astype(np.int64)})
+
+    rows = texts.select("text").mapInArrow(pack, "bucket long, counted boolean, a binary, b binary")
+    counts = rows.groupBy("bucket").applyInArrow(count, "range long, shared binary, ids binary")
+    return counts.groupBy("range").applyInArrow(total, "set_id long, shared long")
 
 
 def _hubs(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -285,68 +360,111 @@ def _grouped(members: DataFrame) -> DataFrame:
     return members.join(several, "component")
 
 
-def _comparisons(members: DataFrame) -> DataFrame:
-    """(cut, unit, i, j, side, grp, class_id): which documents each task compares.
+def _compared(rows: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """(src, dst) links that connect all linked sets of each unit.
 
-    Small groups share a unit.  A large one is a unit of its own, cut into
-    blocks, and every pair of its blocks (i, j) is one comparison.
+    ``rows`` (large, unit, i, j, across, asked, grp, set_id) name what each
+    task compares: sets of one group (``grp``), or those that are asked for
+    with the others if ``across``.
     """
-    sizes = members.groupBy("component").agg(F.sum("n_shingles").alias("size"))
-    large = F.col("size") > SHINGLES_PER_TASK
-    sizes = sizes.withColumn("blocks", F.when(large, F.ceil(2 * F.col("size") / SHINGLES_PER_TASK)).otherwise(1)).checkpoint()
-    units = (sizes.filter("blocks = 1").agg(F.sum("size")).head()[0] or 0) // SHINGLES_PER_TASK + 1
-    unit = F.pmod(F.xxhash64("component"), F.lit(units))
-    return (
-        members.join(sizes, "component")
-        .select(
-            (F.col("blocks") > 1).alias("cut"),
-            F.when(F.col("blocks") > 1, F.col("component")).otherwise(unit).alias("unit"),
-            F.col("component").alias("grp"),
-            "class_id",
-            F.pmod(F.xxhash64("class_id"), F.col("blocks")).alias("own"),
-            F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other"),
-        )
-        .select(
-            "cut",
-            "unit",
-            F.least("own", "other").alias("i"),
-            F.greatest("own", "other").alias("j"),
-            (F.col("own") > F.col("other")).cast("int").alias("side"),
-            "grp",
-            "class_id",
-        )
-    )
-
-
-def _verified_links(texts: DataFrame, members: DataFrame, size: int, percent: int) -> DataFrame:
-    """(src, dst) links between ``texts`` (doc_id, text) that connect all linked ones of each component."""
 
     def compare(table: pa.Table) -> pa.Table:
-        table = table.combine_chunks()
-        text = table["text"].combine_chunks() if table.num_rows else table["text"]
-        text = text.chunk(0) if isinstance(text, pa.ChunkedArray) else text
+        text = table["text"].combine_chunks()
+        text = pa.concat_arrays(text.chunks) if isinstance(text, pa.ChunkedArray) else text
         sets = list(shingle_hashes(*text_buffer(text), size))
-        doc, group, side = (table[c].to_numpy() for c in ("doc_id", "grp", "side"))
+        ids, group, side = (table[c].to_numpy() for c in ("set_id", "grp", "asked"))
+        across = table.num_rows and table["across"][0].as_py()
         lead = np.array([int(h[0]) if len(h) else 0 for h in sets], np.uint64)
         # similar sets often have the same smallest hash, so they become neighbours in the tree
-        order = np.lexsort((doc, [len(h) for h in sets], lead, side, group))
+        order = np.lexsort((ids, [len(h) for h in sets], lead, side, group))
         cuts = np.flatnonzero(np.concatenate([[True], np.diff(group[order]) != 0, [True]]))
-        two_blocks = table.num_rows and table["i"][0] != table["j"][0]
         src, dst = [], []
         for lo, hi in zip(cuts[:-1], cuts[1:], strict=True):
             some = order[lo:hi]
             left, right = some[side[some] == 0], some[side[some] == 1]
-            if two_blocks and not (len(left) and len(right)):
-                continue  # each block is compared with itself elsewhere
+            if across and not (len(left) and len(right)):
+                continue
             both = np.concatenate([left, right])
             found = linked_pairs([sets[x] for x in left], [sets[x] for x in right] or None, percent)
-            src += [int(doc[both[x]]) for x, _ in found]
-            dst += [int(doc[both[y]]) for _, y in found]
+            src += [int(ids[both[x]]) for x, _ in found]
+            dst += [int(ids[both[y]]) for _, y in found]
         return pa.table({"src": pa.array(src, pa.int64()), "dst": pa.array(dst, pa.int64())})
 
-    placed = _comparisons(members)
-    rows = texts.select("doc_id", "text").join(placed, texts.doc_id == placed.class_id).drop("class_id")
-    return rows.groupBy("cut", "unit", "i", "j").applyInArrow(compare, "src long, dst long")
+    return rows.join(texts.select("set_id", "text"), "set_id").groupBy("large", "unit", "i", "j").applyInArrow(compare, "src long, dst long")
+
+
+def _verified_links(texts: DataFrame, members: DataFrame, size: int, percent: int) -> DataFrame:
+    """(src, dst) links between ``texts`` (set_id, text) that connect all linked ones of each component of ``members``."""
+    sizes = members.groupBy("component").agg(F.sum("n_shingles").alias("size"))
+    blocks = F.when(F.col("size") > SHINGLES_PER_TASK, F.ceil(2 * F.col("size") / SHINGLES_PER_TASK)).otherwise(1)
+    sizes = sizes.withColumn("blocks", blocks).checkpoint()
+    small, large = sizes.agg(F.sum(F.when(F.col("blocks") == 1, F.col("size"))), F.max("blocks")).head()
+    placed = members.join(sizes, "component").withColumn("own", F.pmod(F.xxhash64("set_id"), F.col("blocks")))
+    nothing, zero = F.lit(False), F.lit(0).cast("long")
+    # small groups share a unit, and each block of a large one is a unit of its own
+    unit = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("component"), F.lit((small or 0) // SHINGLES_PER_TASK + 1))).otherwise(F.col("component"))
+    within = placed.select(
+        (F.col("blocks") > 1).alias("large"), unit.alias("unit"), F.col("own").alias("i"), zero.alias("j"),
+        nothing.alias("across"), F.lit(0).alias("asked"), F.col("component").alias("grp"), "set_id",
+    )
+    links = _compared(within, texts, size, percent)
+    if (large or 1) == 1:
+        return links
+    links = links.checkpoint()
+    placed = placed.filter("blocks > 1").select("component", "blocks", "own", "set_id", "n_shingles").checkpoint()
+
+    def labelled() -> DataFrame:
+        """The members of large groups with the part that their links connect them with, and its number of members."""
+        found = connected_components(links).select(F.col("node").alias("set_id"), F.col("component").alias("part"))
+        parts = placed.join(found, "set_id", "left").withColumn("part", F.coalesce("part", "set_id"))
+        return parts.join(parts.groupBy("component", "part").agg(F.count("*").alias("members")), ["component", "part"])
+
+    def across(asked: DataFrame) -> DataFrame:
+        """Links of ``asked`` with the sets in all other blocks of their groups."""
+        heavy = asked.groupBy("component").agg(F.ceil(F.sum("n_shingles") / SHINGLES_PER_TASK).alias("shares"))
+        asked = asked.join(heavy, "component").select(
+            "component", F.pmod(F.xxhash64("set_id", F.lit(1)), F.col("shares")).alias("j"), "own", "set_id",
+            F.explode(F.sequence(zero, F.col("blocks") - 1)).alias("i"),
+        ).filter("i != own")
+        others = placed.join(heavy, "component").select(
+            "component", F.explode(F.sequence(zero, F.col("shares") - 1)).alias("j"), F.col("own").alias("i"), "set_id"
+        )
+        rows = asked.select("component", "i", "j", F.lit(1).alias("asked"), "set_id").union(others.select("component", "i", "j", F.lit(0), "set_id"))
+        rows = rows.select(F.lit(True).alias("large"), F.col("component").alias("unit"), "i", "j", F.lit(True).alias("across"), "asked", F.col("component").alias("grp"), "set_id")
+        return _compared(rows, texts, size, percent).checkpoint()
+
+    # the largest part of each block meets the other blocks through one of its sets
+    part = F.struct(F.count("*").alias("members"), F.min(F.struct("set_id", "n_shingles")).alias("lead"))
+    leads = labelled().groupBy("component", "blocks", "own", "part").agg(part.alias("p")).groupBy("component", "blocks", "own").agg(F.max("p").alias("p"))
+    links = links.union(across(leads.select("component", "blocks", "own", "p.lead.*")))
+    # a link that is still missing has an end outside of the group's largest part
+    parts = labelled()
+    largest = parts.groupBy("component").agg(F.max(F.struct("members", "part")).alias("most")).select("component", F.col("most.part").alias("main"))
+    rest = parts.join(largest, "component").filter("part != main").select("component", "blocks", "own", "set_id", "n_shingles")
+    return links.union(across(rest))
+
+
+def _similar_to_others(docs: DataFrame, sets: DataFrame, size: int, percent: int) -> DataFrame:
+    """(set_id, n_shingles, text) for each distinct set that shares enough shingles with others to have a link."""
+    spark = docs.sparkSession
+    few_own = F.expr(f"(sampled - coalesce(shared, 0)) * 100 <= {100 - percent} * n_shingles")
+    total = sets.agg(F.sum("sampled")).head()[0] or 0
+    counts = shared_shingles(docs.filter("doc_id is not null"), total, size, 2 * (100 - percent))
+    leads = sets.groupBy("set_id", "n_shingles", "sampled").agg(F.min("doc_id").alias("lead"))
+    leads = leads.join(counts, "set_id", "left").filter(few_own).select("set_id", "n_shingles", "lead").checkpoint()
+    found = docs.join(leads.select("lead").distinct(), docs.doc_id == F.col("lead")).select("doc_id", "text")
+
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            ids = _set_ids(list(shingle_hashes(*text_buffer(b.column(0)), size)))
+            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), b.column(0)], names=["set_id", "text"])
+
+    texts = found.select("text").mapInArrow(name, "set_id long, text string").dropDuplicates(["set_id"])
+    texts = snapshot(spark, texts.join(leads.select("set_id", "n_shingles"), "set_id"), "similar_texts")
+    # without copies and all that was left out, fewer shingles are shared
+    counts = shared_shingles(texts, texts.agg(F.sum("n_shingles")).head()[0] or 0, size, 100)
+    texts = texts.withColumn("sampled", F.col("n_shingles")).join(counts, "set_id", "left").filter(few_own)
+    return snapshot(spark, texts.select("set_id", "n_shingles", "text"), "similar_texts")
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -355,46 +473,37 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     ``component_id`` is the smallest doc_id that links reach, the row's own
     included.  A text of fewer than ``shingle_words`` words is one shingle; a
     null text, or one without words, has none and no links.  Rows with one
-    doc_id are one document if any of their texts is linked.  A null doc_id
+    doc_id are one document, with the links of all their texts.  A null doc_id
     has no links and a null component.  Columns besides these are ignored.
+    ``percent`` is above 50.
     """
     spark = docs.sparkSession
     ship_package(spark)
+    checkpoint_dir(spark)
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    sets = snapshot(spark, shingle_sets(docs, shingle_words), "shingle_sets")
-    digest = ["n_shingles", "digest_a", "digest_b"]
-    classes = sets.filter("doc_id is not null and n_shingles > 0").groupBy(*digest).agg(F.min("doc_id").alias("class_id"))
-    edges = lambda of, n, seed: candidate_edges(of, n, shingle_words, percent, seed)
-
-    total = sets.agg(F.sum("n_shingles")).head()[0] or 0
-    group = connected_components(edges(docs, total, 0))
-    # from here on one document stands for each distinct set
-    members = _grouped(group.join(classes, group.node == classes.class_id).select("class_id", "n_shingles", "component"))
-    texts = snapshot(
-        spark,
-        docs.join(members, docs.doc_id == members.class_id).select("doc_id", "text", "n_shingles", "component"),
-        "candidate_texts",
-    ).dropDuplicates(["doc_id"])
+    sets = snapshot(spark, shingle_sets(docs, shingle_words, 2 * (100 - percent)), "shingle_sets")
+    known = sets.filter("doc_id is not null and n_shingles > 0")
+
+    texts = _similar_to_others(docs, known, shingle_words, percent)
     total = texts.agg(F.sum("n_shingles")).head()[0] or 0
-    members = texts.select(F.col("doc_id").alias("class_id"), "n_shingles", "component")
-    for seed in range(1, CUTS + 1):
-        group = connected_components(edges(texts, total, seed)).withColumnRenamed("component", "cut")
-        both = members.join(group, members.class_id == group.node)
-        members = _grouped(both.select("class_id", "n_shingles", F.xxhash64("component", "cut").alias("component"))).checkpoint()
+    members = texts.select("set_id", "n_shingles", F.lit(0).cast("long").alias("component"))
+    for seed in range(CUTS):
+        named = texts.select(F.col("set_id").alias("doc_id"), "text")
+        group = connected_components(candidate_edges(named, total, shingle_words, percent, seed)).withColumnRenamed("component", "cut")
+        both = members.join(group, members.set_id == group.node)
+        members = _grouped(both.select("set_id", "n_shingles", F.xxhash64("component", "cut").alias("component"))).checkpoint()
     links = _verified_links(texts, members, shingle_words, percent)
 
-    found = connected_components(links)
-    named = classes.join(found, classes.class_id == found.node, "left").select(
-        *digest, F.coalesce("component", "class_id").alias("component_id")
-    )
-    return (
-        sets.select("doc_id", *digest)
-        .join(named, digest, "left")
-        .select(
-            "doc_id",
-            "n_shingles",
-            F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"),
-        )
+    # the texts of one document belong together
+    several = known.groupBy("doc_id").agg(F.min("set_id").alias("one"), F.max("set_id").alias("two")).filter("one != two")
+    same = known.join(several, "doc_id").select(F.col("set_id").alias("src"), F.col("one").alias("dst"))
+    found = connected_components(links.union(same)).select(F.col("node").alias("set_id"), "component")
+    by_set = known.groupBy("set_id").agg(F.min("doc_id").alias("first")).join(found, "set_id", "left")
+    linked = by_set.filter("component is not null")
+    first = linked.groupBy("component").agg(F.min("first").alias("component_id"))
+    by_set = by_set.join(first, "component", "left").select("set_id", F.coalesce("component_id", "first").alias("component_id"))
+    return sets.join(by_set, "set_id", "left").select(
+        "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id")
     )
 
 

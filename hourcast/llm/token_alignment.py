@@ -33,9 +33,9 @@ from hourcast.session import ship_package
 from hourcast.sources.tables import read_table
 
 #: A block ends with the batch of texts that brings it to this many bytes, or to this many documents.
-BLOCK_BYTES, BLOCK_DOCUMENTS = 1 << 24, 1 << 19
-#: Links that are written out at once.
-LINKS_AT_ONCE = 1 << 22
+BLOCK_BYTES, BLOCK_DOCUMENTS = 1 << 22, 1 << 19
+#: Bytes of text that are aligned at once, and links that are written out at once.
+PART_BYTES, LINKS_AT_ONCE = 1 << 19, 1 << 20
 
 FIGURES = ("n_a", "n_b", "n_groups", "n_links")
 BLOCKS = (
@@ -100,7 +100,7 @@ class Tokenizers:
     def encode(self, texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
         """Parts of ``texts``, which start with a space unless empty: (number of texts, ids and counts of either)."""
         done = 0
-        for a, size_a in encoded_texts(texts, word_starts, self.words):
+        for a, size_a in encoded_texts(texts, word_starts, self.words, PART_BYTES):
             some = texts.slice(done, len(size_a)).to_pylist()
             found = self.pieces.encode([t[1:] if t else "" for t in some], num_threads=1)
             size_b = np.fromiter(map(len, found), np.int64, len(found))

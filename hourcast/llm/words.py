@@ -69,11 +69,11 @@ class SpanHasher:
         return mix((self.sums[ends] - self.sums[starts]) * self.down[starts] + (ends - starts).astype(np.uint64))
 
 
-def chunks(offsets: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Runs of texts of about ``CHUNK`` bytes: (first, one past the last)."""
+def chunks(offsets: np.ndarray, size: int = CHUNK) -> Iterator[tuple[int, int]]:
+    """Runs of texts of about ``size`` bytes: (first, one past the last)."""
     i, n = 0, len(offsets) - 1
     while i < n:
-        j = int(np.searchsorted(offsets, offsets[i] + CHUNK, side="right")) - 1
+        j = int(np.searchsorted(offsets, offsets[i] + size, side="right")) - 1
         j = min(max(j, i + 1), n)
         yield i, j
         i = j
@@ -166,15 +166,15 @@ class WordTable:
 
 
 def encoded_texts(
-    texts: pa.Array, split: Callable[[np.ndarray, np.ndarray], np.ndarray], table: WordTable
+    texts: pa.Array, split: Callable[[np.ndarray, np.ndarray], np.ndarray], table: WordTable, at_once: int = CHUNK
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The ids of all texts, in parts: (ids, number of ids of each text).
+    """The ids of all texts, in parts of about ``at_once`` bytes: (ids, number of ids of each text).
 
     ``split`` takes a byte buffer and the offsets of its texts and returns the
     sorted starts of all words; a word ends where the next one starts.
     """
     data, offsets = text_buffer(texts)
-    for first, last in chunks(offsets):
+    for first, last in chunks(offsets, at_once):
         own = offsets[first : last + 1]
         part, own = data[own[0] : own[-1]], own - own[0]
         starts = split(part, own)

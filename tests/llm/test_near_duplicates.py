@@ -53,7 +53,7 @@ def corpus(seed):
     return rows
 
 
-@pytest.mark.parametrize(("size", "percent", "small_tasks"), [(4, 85, False), (5, 80, True)])
+@pytest.mark.parametrize(("size", "percent", "small_tasks"), [(4, 85, False), (5, 80, True), (4, 85, True)])
 def test_same_as_all_pairs(spark, monkeypatch, size, percent, small_tasks):
     if small_tasks:
         monkeypatch.setattr(near_duplicates, "SHINGLES_PER_TASK", 400)
@@ -85,3 +85,25 @@ def test_odd_rows(spark):
     got = sorted((r.doc_id or 0, r.component_id) for r in near_duplicate_groups(docs).collect() if r.doc_id)
     assert got == [(1, 1), (1, 1), (7, 1)]
     assert near_duplicate_groups(docs.limit(0)).count() == 0
+
+
+def test_all_texts_of_a_document_have_links(spark):
+    rows = [(1, "a b c d e f"), (2, "u v w x y z"), (3, "a b c d e f"), (3, "u v w x y z"), (4, "o o o o o o")]
+    got = {(r.doc_id, r.component_id) for r in near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {(1, 1), (2, 1), (3, 1), (4, 4)}
+
+
+def test_large_group_over_several_blocks(spark, monkeypatch):
+    """Near copies of one text, a chain that links them only through neighbours, and a pair beside them."""
+    monkeypatch.setattr(near_duplicates, "SHINGLES_PER_TASK", 600)
+    rng = random.Random(4)
+    base = [f"w{rng.randrange(500)}" for _ in range(60)]
+    rows = [(i, " ".join([*base[:-1], f"end{i}"])) for i in range(40)]
+    chain = list(base)
+    for i in range(12):
+        chain[i * 5 : i * 5 + 5] = [f"c{i}{k}" for k in range(5)]
+        rows.append((100 + i, " ".join(chain)))
+    rows += [(200, " ".join([*base[:30], *"abcdefghijklmnop"])), (201, " ".join([*base[:30], *"abcdefghijklmnoq"]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicate_groups(docs, 4, 75).collect()}
+    assert got == all_pairs(rows, 4, 75)
