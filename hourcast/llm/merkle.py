@@ -47,8 +47,13 @@ def _hex(x: Column) -> Column:
     return F.lpad(F.lower(F.hex(x)), 16, "0")
 
 
-def fingerprint(paragraphs: Column) -> Column:
-    """``root:section.paragraph.paragraph,section.paragraph`` in hexadecimal, from the paragraphs' hashes.
+def section_breaks(text: Column) -> Column:
+    """A hash of the blank lines that part sections, which may hold spaces."""
+    return F.xxhash64(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(SECTION_BREAK), F.lit(0)))
+
+
+def fingerprint(paragraphs: Column, breaks: Column) -> Column:
+    """``root:section.paragraph.paragraph,section.paragraph`` in hexadecimal, from the hashes of paragraphs and breaks.
 
     Equal texts have equal fingerprints.  Compare the first 16 characters for
     equality, and the branches after them to locate edits.
@@ -56,7 +61,7 @@ def fingerprint(paragraphs: Column) -> Column:
     branches = F.transform(
         paragraphs, lambda s: F.concat(_hex(F.xxhash64(s)), F.lit("."), F.array_join(F.transform(s, _hex), "."))
     )
-    root = F.xxhash64(F.transform(paragraphs, lambda s: F.xxhash64(s)))
+    root = F.xxhash64(F.transform(paragraphs, lambda s: F.xxhash64(s)), breaks)
     return F.concat(_hex(root), F.lit(":"), F.array_join(branches, ","))
 
 
@@ -94,7 +99,8 @@ def with_next_text(docs: DataFrame) -> DataFrame:
     span = docs.agg(F.min("doc_id").alias("lo"), F.max("doc_id").alias("hi"), F.count("*").alias("n")).head()
     lo, hi = span.lo or 0, span.hi or 0
     width = max(1, (hi - lo + 1) * BLOCK_ROWS // max(span.n, 1))
-    block = F.coalesce(F.floor((F.col("doc_id") - F.lit(lo)) / width), F.lit(-1))
+    # as doubles, because ids may lie further apart than a long can tell; their order stays
+    block = F.coalesce(F.floor((F.col("doc_id").cast("double") - F.lit(float(lo))) / F.lit(float(width))), F.lit(-1))
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), block.alias("block"))
 
     starts = rows.groupBy("block").agg(F.min("doc_id").alias("first_id"))
@@ -142,6 +148,8 @@ def fingerprint_edits(docs: DataFrame) -> DataFrame:
             "doc_id",
             F.length(text).cast("long").alias("n_chars"),
             F.sha2(edited, 256).alias("edited_sha256"),
+            section_breaks(text).alias("breaks"),
+            section_breaks(edited).alias("edited_breaks"),
             merkle_tree(text).alias("tree"),
             merkle_tree(edited).alias("edited_tree"),
             leaves(merkle_tree(F.col("next_text"))).alias("next_leaves"),
@@ -158,8 +166,8 @@ def fingerprint_edits(docs: DataFrame) -> DataFrame:
             "doc_id",
             "n_chars",
             "edited_sha256",
-            fingerprint(F.col("paragraphs")).alias("fingerprint"),
-            fingerprint(F.col("edited_paragraphs")).alias("edited_fingerprint"),
+            fingerprint(F.col("paragraphs"), F.col("breaks")).alias("fingerprint"),
+            fingerprint(F.col("edited_paragraphs"), F.col("edited_breaks")).alias("edited_fingerprint"),
             likeness(F.col("leaves"), F.col("edited_leaves")).alias("near_edited"),
             likeness(F.col("leaves"), F.col("next_leaves")).alias("near_next"),
             changed_paragraphs(F.col("paragraphs"), F.col("edited_paragraphs")).alias("changed_paragraphs"),

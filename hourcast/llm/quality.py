@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hourcast.llm.words import SpanHasher, U, chunks, text_buffer, word_spans
@@ -187,13 +187,14 @@ def _matrices(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return words, np.array(rows["page"].to_pylist(), float).reshape(-1, len(SHAPE))
 
 
-def _surest(unlabelled: DataFrame, models: dict[str, Logistic], taken: dict[str, list[int]]) -> dict[tuple[str, int], list[int]]:
+def _surest(features: DataFrame, known: DataFrame, models: dict[str, Logistic], taken: dict[str, list[int]]) -> dict[tuple[str, int], list[int]]:
     """For each learning view and class the keys of the documents that the other view is surest of.
 
-    All of ``unlabelled`` (key, page, buckets, weights) are scored.  A task
-    returns the keys of its own surest ones only.  Copies count once.
+    All of ``features`` (doc_id, key, page, buckets, weights) are scored, and
+    only the sure ones go on, without their features.  Those in ``known``
+    (labelled) are left out.  Copies count once.
     """
-    shared = unlabelled.sparkSession.sparkContext.broadcast((models, taken))
+    shared = features.sparkSession.sparkContext.broadcast((models, taken))
     least = float(np.log(CONFIDENT / (1 - CONFIDENT)))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -201,7 +202,6 @@ def _surest(unlabelled: DataFrame, models: dict[str, Logistic], taken: dict[str,
         text = models["text"]
         weights = text.weights / text.scale
         bias = text.bias - text.mean @ weights
-        best = {(name, kind): (np.zeros(0, np.int64), np.zeros(0)) for name in models for kind in (0, 1)}
         for b in batches:
             sizes = [len(x) // 2 for x in b.column(2).to_pylist()]
             at = np.frombuffer(b"".join(b.column(2).to_pylist()), np.uint16)
@@ -213,19 +213,18 @@ def _surest(unlabelled: DataFrame, models: dict[str, Logistic], taken: dict[str,
                 new = ~np.isin(keys, taken[name])
                 for kind, sure in ((0, -odds), (1, odds)):
                     some = new & (sure >= least)
-                    best[name, kind] = _first(*(np.concatenate(x) for x in zip(best[name, kind], (keys[some], sure[some]), strict=True)))
-        for (name, kind), (keys, sure) in best.items():
-            yield pa.RecordBatch.from_pydict({"view": pa.array([name] * len(keys), pa.string()), "kind": pa.array([kind] * len(keys), pa.int32()), "key": keys, "sure": sure})
+                    columns = {"doc_id": b.column(4).filter(pa.array(some)), "view": pa.array([name] * some.sum(), pa.string())}
+                    columns |= {"kind": pa.array([kind] * some.sum(), pa.int32()), "key": keys[some], "sure": sure[some]}
+                    yield pa.RecordBatch.from_pydict(columns)
 
-    found = unlabelled.select("key", "page", "buckets", "weights").mapInArrow(find, "view string, kind int, key long, sure double").toPandas()
-    return {group: _first(x["key"].to_numpy(), x["sure"].to_numpy())[0].tolist() for group, x in found.groupby(["view", "kind"])}
-
-
-def _first(keys: np.ndarray, sure: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The ``PER_ROUND`` distinct keys with the largest ``sure``."""
-    keys, at = np.unique(keys, return_index=True)
-    order = np.argsort(-sure[at], kind="stable")[:PER_ROUND]
-    return keys[order], sure[at][order]
+    doc_id = features.schema["doc_id"].dataType.simpleString()
+    sure = features.select("key", "page", "buckets", "weights", "doc_id").mapInArrow(find, f"doc_id {doc_id}, view string, kind int, key long, sure double")
+    new = sure.join(known, sure.doc_id == known.labelled, "left_anti").groupBy("view", "kind", "key").agg(F.max("sure").alias("sure"))
+    nth = F.row_number().over(Window.partitionBy("view", "kind").orderBy(F.desc("sure"), "key"))
+    found: dict[tuple[str, int], list[int]] = {}
+    for view, kind, key in new.withColumn("nth", nth).filter(F.col("nth") <= PER_ROUND).orderBy("nth").select("view", "kind", "key").collect():
+        found.setdefault((view, kind), []).append(key)
+    return found
 
 
 def fit_quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
@@ -236,12 +235,13 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
     in every round of the exchange.  Both classes must occur at least twice.
     """
     known = labels.filter("quality in (0, 1)").groupBy(F.col("doc_id").alias("labelled")).agg(F.min("quality").alias("quality"))
-    features = _with_features(docs.filter("doc_id is not null")).join(known, F.col("doc_id") == F.col("labelled"), "left").drop("labelled")
-    features = snapshot(docs.sparkSession, features, "quality_features")
+    # written without the labels, so that only ids are joined with them
+    features = snapshot(docs.sparkSession, _with_features(docs.filter("doc_id is not null")), "quality_features")
     draw = F.xxhash64("doc_id", F.lit("draw"))
+    there = features.select("doc_id").join(known, F.col("doc_id") == F.col("labelled"))
     first = lambda kind: (
-        features.filter(F.col("quality") == kind)
-        .select(F.col("doc_id").alias("chosen"), draw.alias("draw"))
+        there.filter(F.col("quality") == kind)
+        .select(F.col("doc_id").alias("chosen"), draw.alias("draw"), "quality")
         .distinct()
         .orderBy("draw", "chosen")
         .limit(LABELLED_PER_CLASS)
@@ -251,14 +251,14 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
     y = rows["quality"].to_numpy()
     if min((y == 0).sum(), (y == 1).sum()) < 2:
         raise ValueError("good and bad labelled documents are needed, two of each at least")
-    unlabelled, taken = features.filter("quality is null"), {"text": [], "page": []}
+    taken: dict[str, list[int]] = {"text": [], "page": []}
 
     def exchange(models: dict[str, Logistic]) -> Lessons:
-        chosen = _surest(unlabelled, models, taken)
+        chosen = _surest(features, known, models, taken)
         keys = sorted({key for some in chosen.values() for key in some})
         if not keys:
             return {}
-        found = unlabelled.filter(F.col("key").isin(keys)).dropDuplicates(["key"]).orderBy("key").toArrow()
+        found = features.filter(F.col("key").isin(keys)).dropDuplicates(["key"]).orderBy("key").toArrow()
         views, lessons = dict(zip(("text", "page"), _matrices(found), strict=True)), {}
         for name, x in views.items():
             some = [(key, kind) for kind in (0, 1) for key in chosen.get((name, kind), [])]

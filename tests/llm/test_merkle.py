@@ -35,3 +35,15 @@ def test_differing_branches_locate_edits(spark):
 
 def test_empty_table(spark):
     assert merkle.fingerprint_edits(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_hashed_ids_and_spaces_in_blank_lines(spark):
+    texts = ["a\n\nb", "a\n \nb", "a\n\t\nb", "a\n\n\nb", "a\nb", "a\n\nb\n"]
+    ids = [-(2**63), -(2**62), -5, 7, 2**62, 2**63 - 1]
+    docs = spark.createDataFrame(list(zip(ids, texts)), "doc_id long, text string")
+    found = {r.doc_id: r for r in merkle.fingerprint_edits(docs).collect()}
+    assert len({r.fingerprint[:16] for r in found.values()}) == len(texts)
+    for i, following in zip(ids, texts[1:] + texts[:1]):
+        text = texts[ids.index(i)]
+        half = len(text) // 2
+        assert found[i].edited_sha256 == hashlib.sha256((text[: len(text) - half] + following[:half]).encode()).hexdigest()
