@@ -259,6 +259,9 @@ def _encoded_blocks(docs: DataFrame, definition: str, piece_model: bytes) -> Dat
                 documents, at = documents + n, at + n
         if documents:
             yield finished()
+        # the worker lives on, and its next task may need the memory for something else
+        tokenizers.words.forget()
+        pa.default_memory_pool().release_unused()
 
     numbers = pa.list_(pa.int64())
     arrow = pa.schema(

@@ -131,9 +131,10 @@ class WordTable:
 
     def __init__(self, encode: Callable[[np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]):
         self.encode = encode
-        self._forget()
+        self.forget()
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
+        """Start anew, without the memory that the words took."""
         self.keys, self.first, self.size = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
         self.ids, self.used = np.zeros(1 << 16, np.uint32), 0
 
@@ -154,7 +155,7 @@ class WordTable:
             return np.zeros(0, np.uint32), np.zeros(0, np.int64)
         keys, at, word = np.unique(SpanHasher(data)(starts, ends), return_index=True, return_inverse=True)
         if len(self.keys) > self.KEPT:
-            self._forget()
+            self.forget()
         place = np.minimum(np.searchsorted(self.keys, keys), max(len(self.keys) - 1, 0))
         new = self.keys[place] != keys if len(self.keys) else np.ones(len(keys), bool)
         if new.any():

@@ -61,9 +61,11 @@ def test_every_unlabelled_document_takes_part(spark):
     }
     models["text"].weights = models["text"].weights * 20
     key = features.filter("doc_id = 77777").first().key
-    got = _surest(features, models, {"text": [], "page": []})
+    labelled = spark.createDataFrame([(1,)], "labelled long")
+    got = _surest(features, labelled, models, {"text": [], "page": []})
     assert got["page", 1][0] == key and len(got["page", 1]) == PER_ROUND
-    assert key not in _surest(features, models, {"text": [], "page": [key]})["page", 1]
+    assert key not in _surest(features, labelled, models, {"text": [], "page": [key]})["page", 1]
+    assert key not in _surest(features, spark.createDataFrame([(77_777,)], "labelled long"), models, {"text": [], "page": []})["page", 1]
 
 
 def test_odd_rows(spark, corpus):
