@@ -43,7 +43,7 @@ from hourcast.sources.tables import read_table
 #: Segment keys that one task sorts at once, and shingles that one task compares.
 KEYS_PER_TASK, SHINGLES_PER_TASK = 1_000_000, 1_500_000
 #: Hash functions whose candidate groups are cut by one another.
-CUTS = 3
+CUTS = 2
 FANOUT = 8
 #: Pairs of nodes that are looked at together.
 FRONT = 1 << 15
