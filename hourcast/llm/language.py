@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hourcast.llm.errors import NothingToLearn
 from hourcast.llm.words import text_buffer
 from hourcast.session import ship_package
 from hourcast.sources.tables import read_table
@@ -224,18 +225,19 @@ def fit_language_network(labelled: DataFrame, seed: int = 0, others: bool = Fals
     that come first in order of a hash, and ``WINDOWS_PER_TEXT`` windows from
     anywhere in each.  Rows without text, letters or language are left out.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id", "lang"), F.xxhash64("text"))
+    start = lambda i: F.pmod(F.xxhash64("doc_id", F.lit(i)), F.greatest(F.length("text") - WINDOW // 2, F.lit(1))) + 1
+    pieces = [F.substring("text", start(i).cast("int"), F.lit(WINDOW)) for i in range(WINDOWS_PER_TEXT)]
+    order = Window.partitionBy("lang").orderBy("draw", "text_draw")
+    # the windows are cut first, so that no whole text is shuffled
     chosen = (
         labelled.filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-        .select("doc_id", "lang", "text")
+        .select("lang", F.xxhash64("doc_id", "lang").alias("draw"), F.xxhash64("text").alias("text_draw"), F.array(*pieces).alias("pieces"))
         .withColumn("nth", F.row_number().over(order))
         .filter(F.col("nth") <= TEXTS_PER_LANGUAGE)
     )
-    start = lambda i: F.pmod(F.xxhash64("doc_id", F.lit(i)), F.greatest(F.length("text") - WINDOW // 2, F.lit(1))) + 1
-    pieces = [F.substring("text", start(i).cast("int"), F.lit(WINDOW)) for i in range(WINDOWS_PER_TEXT)]
-    rows = chosen.select("lang", F.explode(F.array(*pieces)).alias("piece")).distinct().orderBy("lang", "piece").toArrow()
+    rows = chosen.select("lang", F.explode("pieces").alias("piece")).distinct().orderBy("lang", "piece").toArrow()
     if not rows.num_rows:
-        raise ValueError("no labelled text to learn from")
+        raise NothingToLearn("no labelled text to learn from")
     labels = rows["lang"].to_numpy(zero_copy_only=False)
     pieces = rows["piece"].combine_chunks()
     if others:
@@ -285,9 +287,15 @@ def is_held_out(doc_id) -> F.Column:
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The language of every document, learned from the labels of those that aren't held out."""
+    """The language of every document, learned from the labels of those that aren't held out.
+
+    Without any label to learn from, all documents get "und" with the score 0.
+    """
     docs = read_table(spark, tables_dir, "documents")
     held_out = F.coalesce(is_held_out(F.col("doc_id")), F.lit(False))
-    net = fit_language_network(docs.filter(~held_out))
+    try:
+        net = fit_language_network(docs.filter(~held_out))
+    except NothingToLearn:
+        return docs.select("doc_id", held_out.alias("held_out"), F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
     found = identify_languages(docs.select("doc_id", "text", held_out.alias("held_out")), net)
     return found.select("doc_id", "held_out", "lang_pred", "score")

@@ -63,7 +63,8 @@ class PieceModel:
     ``rank`` orders the merges, and single characters have -1.  ``left`` and
     ``right`` are the parts of a piece's last merge.  ``keys`` are the sorted
     hashes of the pieces and ``ids`` their ids in that order.  ``text`` holds
-    the bytes that each id stands for.
+    the bytes that each id stands for.  ``neighbours`` are all pairs of
+    characters that follow each other in a piece, as sorted numbers.
     """
 
     rank: np.ndarray
@@ -75,6 +76,7 @@ class PieceModel:
     ids: np.ndarray
     text: list[bytes]
     first_byte: int
+    neighbours: np.ndarray
 
     @classmethod
     def load(cls, model_file: str) -> PieceModel:
@@ -112,7 +114,8 @@ class PieceModel:
         order = np.argsort(keys)
         text = [names[i].replace(SPACE, " ").encode() if size[i] else b"" for i in range(n)]
         text[first_byte : first_byte + 256] = [bytes([b]) for b in range(256)]
-        return cls(ranks, left, right, size, sums, keys[order], ids[order], text, first_byte)
+        pairs = {(ord(a) << 21) | ord(b) for piece in rank for a, b in zip(piece, piece[1:], strict=False)}
+        return cls(ranks, left, right, size, sums, keys[order], ids[order], text, first_byte, np.array(sorted(pairs), np.int64))
 
     def find(self, sums: np.ndarray, size: np.ndarray | int) -> np.ndarray:
         """The id of each string of characters by its hash sum and length, or -1."""
@@ -195,24 +198,33 @@ class PieceEncoder:
         return best[:, 1:], size[:, 1:]
 
     def __call__(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of words, which are spans of UTF-8 bytes, and the number of ids of each."""
+        """The ids of words, which are spans of UTF-8 bytes, and the number of ids of each.
+
+        Words are cut between characters that no piece has side by side, so
+        long runs of characters without a space don't make long searches.
+        """
         raw = data.tobytes()
         words = [raw[a:b].decode() for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]
-        lengths = np.fromiter(map(len, words), np.int64, len(words))
+        characters = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)
+        word_ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)))
+        pairs = (characters[:-1].astype(np.int64) << 21) | characters[1:]
+        known = self.model.neighbours
+        cut = np.ones(len(characters) + 1, bool)
+        cut[1:-1] = known[np.minimum(np.searchsorted(known, pairs), len(known) - 1)] != pairs
+        cut[word_ends] = True
+        bounds = np.flatnonzero(cut)
+        first, lengths = bounds[:-1], np.diff(bounds)
         order = np.argsort(lengths, kind="stable")
-        characters = np.frombuffer("".join([words[i] for i in order.tolist()]).encode("utf-32-le"), np.uint32)
-        cuts = np.flatnonzero(np.concatenate([[True], np.diff(lengths[order]) != 0, [True]]))
-        found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []  # word, place, id
-        at = 0
-        for lo, hi in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True):
+        groups = np.flatnonzero(np.concatenate([[True], np.diff(lengths[order]) != 0, [True]]))
+        found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []  # part of a word, place, id
+        for lo, hi in zip(groups[:-1].tolist(), groups[1:].tolist(), strict=True):
             length = int(lengths[order[lo]])
-            for first in range(lo, hi, TOGETHER):
-                some = order[first : min(first + TOGETHER, hi)]
-                block = characters[at : at + len(some) * length].reshape(len(some), length)
-                at += block.size
-                found += self._paths(some, block)
-        word, place, ids = (np.concatenate(x) for x in zip(*found, strict=True)) if found else (np.zeros(0, np.int64),) * 3
-        order = np.lexsort((place, word))
+            for i in range(lo, hi, TOGETHER):
+                some = order[i : min(i + TOGETHER, hi)]
+                found += self._paths(some, characters[first[some][:, None] + np.arange(length)])
+        part, place, ids = (np.concatenate(x) for x in zip(*found, strict=True)) if found else (np.zeros(0, np.int64),) * 3
+        order = np.lexsort((place, part))
+        word = np.searchsorted(word_ends, first[part], side="right")
         return ids[order].astype(np.uint32), np.bincount(word, minlength=len(words))
 
     def _paths(self, some: np.ndarray, block: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:

@@ -1,23 +1,25 @@
 """Document quality by co-training: two classifiers that see different things teach each other.
 
-One classifier sees the words of a text.  The other sees only figures about
-the page: its size and shape.  Both learn from the same
-few labels.  In each round each of them reads all documents without a label and
-labels those it is surest of, and the other one learns from these too.  At the end both views are calibrated
-on labelled documents that neither has learned from, and their log odds are
-added into one score for every document.
+One classifier sees the words of a text.  The other sees only the page: its
+size and shape, and how good labelled documents of its source and language are.
+Both learn from the same few labels.  In each round each of them reads all
+documents without a label and labels those it is surest of, and the other one
+learns from these too.  At the end both views are calibrated on labelled
+documents that neither has learned from, and their log odds are added into one
+score for every document.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hourcast.llm.errors import NothingToLearn
 from hourcast.llm.words import SpanHasher, U, chunks, text_buffer, word_spans
 from hourcast.plans.common import snapshot
 from hourcast.session import ship_package
@@ -32,7 +34,11 @@ CONFIDENT = 0.9
 WORD_BUCKETS = 1 << 12
 #: Every so many labelled documents one is kept for calibration.
 CALIBRATION = 4
-SHAPE = (
+SCORES = ("text_score", "page_score", "quality_score")
+#: Columns with metadata of a page.  Their values are counted in so many buckets by hash, and a bucket's rate of good
+#: documents is drawn towards the rate of all, as if so many more documents had been counted.
+METADATA, RATE_BUCKETS, DRAWN = ("source", "lang"), 512, 20
+PAGE = (
     "log_characters",
     "characters_per_line",
     "letters",
@@ -43,11 +49,12 @@ SHAPE = (
     "other_symbols",
     "repeated_lines",
     "short_lines",
+    *METADATA,
 )
 
 
 def page_figures(text: Column) -> Column:
-    """Figures about the shape of a text, in order of ``SHAPE``; a null text counts as empty."""
+    """Figures about the shape of a text, the first ones of ``PAGE``; a null text counts as empty."""
     text = F.coalesce(text, F.lit(""))
     size = F.greatest(F.length(text), F.lit(1))
     share = lambda pattern: F.length(F.regexp_replace(text, pattern, "")) / size
@@ -145,6 +152,8 @@ class QualityModel:
     text: Calibrated
     page: Calibrated
     prior: float
+    #: For each metadata column the log odds of its buckets.
+    rates: dict[str, list[float]] = field(default_factory=dict)
 
     def scores(self, words: np.ndarray, page: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Probabilities of good quality: by text, by page and by both."""
@@ -184,7 +193,7 @@ def _matrices(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     words = np.zeros((rows.num_rows, WORD_BUCKETS), np.float32)
     for row, at, weight in zip(words, rows["buckets"].to_pylist(), rows["weights"].to_pylist(), strict=True):
         row[np.frombuffer(at, np.uint16)] = np.frombuffer(weight, np.float16)
-    return words, np.array(rows["page"].to_pylist(), float).reshape(-1, len(SHAPE))
+    return words, np.array(rows["page"].to_pylist(), float).reshape(-1, len(PAGE))
 
 
 def _surest(features: DataFrame, known: DataFrame, models: dict[str, Logistic], taken: dict[str, list[int]]) -> dict[tuple[str, int], list[int]]:
@@ -207,7 +216,7 @@ def _surest(features: DataFrame, known: DataFrame, models: dict[str, Logistic],
             at = np.frombuffer(b"".join(b.column(2).to_pylist()), np.uint16)
             weight = np.frombuffer(b"".join(b.column(3).to_pylist()), np.float16)
             words = np.bincount(np.repeat(np.arange(len(sizes)), sizes), weights[at] * weight, len(sizes)) + bias
-            page = models["page"].log_odds(b.column(1).flatten().to_numpy().reshape(-1, len(SHAPE)))
+            page = models["page"].log_odds(b.column(1).flatten().to_numpy().reshape(-1, len(PAGE)))
             keys = b.column(0).to_numpy()
             for name, odds in (("page", words), ("text", page)):
                 new = ~np.isin(keys, taken[name])
@@ -227,8 +236,37 @@ def _surest(features: DataFrame, known: DataFrame, models: dict[str, Logistic],
     return found
 
 
+def _bucket(name: str) -> Column:
+    return F.pmod(F.xxhash64(name), F.lit(RATE_BUCKETS)).cast("int")
+
+
+def metadata_rates(docs: DataFrame, known: DataFrame) -> dict[str, list[float]]:
+    """How much better than all the labelled documents of each bucket are, as log odds, for each metadata column.
+
+    ``docs`` has doc_id and may have the columns in ``METADATA``; ``known`` has labelled and quality.
+    """
+    names = [n for n in METADATA if n in docs.columns]
+    there = docs.select("doc_id", *(_bucket(n).alias(n) for n in names)).join(known, F.col("doc_id") == F.col("labelled"))
+    each = F.explode(F.array(*(F.struct(F.lit(n).alias("name"), F.col(n).alias("bucket")) for n in names))) if names else None
+    counts = [] if each is None else there.select("quality", each.alias("of")).groupBy("of").agg(F.sum("quality"), F.count("*")).collect()
+    rates = {n: [0.0] * RATE_BUCKETS for n in names}
+    for name in names:
+        own = [(of.bucket, good, n) for of, good, n in counts if of.name == name]
+        share = (sum(good for _, good, _ in own) + 1) / (sum(n for _, _, n in own) + 2)
+        for bucket, good, n in own:
+            odds = (good + DRAWN * share) / (n - good + DRAWN * (1 - share))
+            rates[name][bucket] = float(np.log(odds * (1 - share) / share))
+    return rates
+
+
+def _page(docs: DataFrame, rates: dict[str, list[float]]) -> Column:
+    """All figures of ``PAGE``; a metadata column that ``docs`` or ``rates`` doesn't have says nothing."""
+    rate = lambda n: F.get(F.lit(rates[n]), _bucket(n)) if n in rates and n in docs.columns else F.lit(0.0)
+    return F.concat(page_figures(F.col("text")), F.array(*(rate(n) for n in METADATA)))
+
+
 def fit_quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
-    """Train on ``docs`` (doc_id, text) and ``labels`` (doc_id, quality).
+    """Train on ``docs`` (doc_id, text, and source and lang if there) and ``labels`` (doc_id, quality).
 
     Of each class the ``LABELLED_PER_CLASS`` documents that come first in
     order of a hash are learned from.  All documents without a label take part
@@ -236,7 +274,8 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
     """
     known = labels.filter("quality in (0, 1)").groupBy(F.col("doc_id").alias("labelled")).agg(F.min("quality").alias("quality"))
     # written without the labels, so that only ids are joined with them
-    features = snapshot(docs.sparkSession, _with_features(docs.filter("doc_id is not null")), "quality_features")
+    rates = metadata_rates(docs, known)
+    features = snapshot(docs.sparkSession, _with_features(docs.filter("doc_id is not null"), rates), "quality_features")
     draw = F.xxhash64("doc_id", F.lit("draw"))
     there = features.select("doc_id").join(known, F.col("doc_id") == F.col("labelled"))
     first = lambda kind: (
@@ -250,7 +289,7 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
     rows = chosen.select("draw", "key", "quality", "page", "buckets", "weights").orderBy("draw", "key").toArrow()
     y = rows["quality"].to_numpy()
     if min((y == 0).sum(), (y == 1).sum()) < 2:
-        raise ValueError("good and bad labelled documents are needed, two of each at least")
+        raise NothingToLearn("good and bad labelled documents are needed, two of each at least")
     taken: dict[str, list[int]] = {"text": [], "page": []}
 
     def exchange(models: dict[str, Logistic]) -> Lessons:
@@ -258,7 +297,9 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
         keys = sorted({key for some in chosen.values() for key in some})
         if not keys:
             return {}
-        found = features.filter(F.col("key").isin(keys)).dropDuplicates(["key"]).orderBy("key").toArrow()
+        # copies may differ in their metadata
+        one = F.min(F.struct("page", "buckets", "weights")).alias("one")
+        found = features.filter(F.col("key").isin(keys)).groupBy("key").agg(one).select("key", "one.*").orderBy("key").toArrow()
         views, lessons = dict(zip(("text", "page"), _matrices(found), strict=True)), {}
         for name, x in views.items():
             some = [(key, kind) for kind in (0, 1) for key in chosen.get((name, kind), [])]
@@ -267,13 +308,13 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
             lessons[name] = x[at], np.array([kind for _, kind in some], y.dtype)
         return lessons
 
-    return co_train(*_matrices(rows), y, exchange)
+    return replace(co_train(*_matrices(rows), y, exchange), rates=rates)
 
 
-def _with_features(docs: DataFrame) -> DataFrame:
-    """(doc_id, key, page, buckets, weights) of ``docs`` (doc_id, text): equal texts have equal keys."""
+def _with_features(docs: DataFrame, rates: dict[str, list[float]]) -> DataFrame:
+    """(doc_id, key, page, buckets, weights) of ``docs`` (doc_id, text, ...): equal texts have equal keys."""
     ship_package(docs.sparkSession)
-    figures = docs.select("doc_id", F.xxhash64("text").alias("key"), page_figures(F.col("text")).alias("page"), "text")
+    figures = docs.select("doc_id", F.xxhash64("text").alias("key"), _page(docs, rates).alias("page"), "text")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -294,7 +335,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """
     spark = docs.sparkSession
     ship_package(spark)
-    names = ["text_score", "page_score", "quality_score"]
+    names = list(SCORES)
     kept = docs.drop(*names)
     at = kept.columns.index("text")
     shared = spark.sparkContext.broadcast(model)  # some thousand weights, whatever the input
@@ -306,18 +347,24 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
         bias = view.bias - view.mean @ weights
         for b in batches:
             words = np.array([weight @ weights[i] for i, weight in word_features(b.column(at))]) + bias
-            page = b.column(b.num_columns - 1).flatten().to_numpy().reshape(-1, len(SHAPE))
+            page = b.column(b.num_columns - 1).flatten().to_numpy().reshape(-1, len(PAGE))
             one = words * model.text.slope + model.text.offset
             two = model.page.log_odds(page)
             scores = [pa.array(_sigmoid(x)) for x in (one, two, one + two - model.prior)]
             yield pa.RecordBatch.from_arrays([*b.columns[:-1], *scores], names=[*b.schema.names[:-1], *names])
 
     schema = kept.withColumns({n: F.lit(0.0) for n in names}).schema
-    return kept.select("*", page_figures(F.col("text")).alias("__page")).mapInArrow(score, schema)
+    return kept.select("*", _page(docs, model.rates).alias("__page")).mapInArrow(score, schema)
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Quality scores of the whole ``documents`` table, learned from the ``labels`` table."""
-    docs = read_table(spark, tables_dir, "documents", ["doc_id", "text"])
-    model = fit_quality_model(docs, read_table(spark, tables_dir, "labels"))
-    return score_quality(docs, model).drop("text")
+    """Quality scores of the whole ``documents`` table, learned from the ``labels`` table.
+
+    If fewer than two documents of either class are labelled, all scores are null.
+    """
+    docs = read_table(spark, tables_dir, "documents", ["doc_id", "text", *METADATA])
+    try:
+        model = fit_quality_model(docs, read_table(spark, tables_dir, "labels"))
+    except NothingToLearn:
+        return docs.select("doc_id", *(F.lit(None).cast("double").alias(n) for n in SCORES))
+    return score_quality(docs, model).select("doc_id", *SCORES)

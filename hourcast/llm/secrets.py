@@ -13,9 +13,10 @@ from functools import reduce
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hourcast.llm.errors import NothingToLearn
 from hourcast.session import checkpoint_dir
 from hourcast.sources.tables import read_table
 
@@ -164,12 +165,12 @@ def train_forest(findings: DataFrame) -> RandomForestClassificationModel:
     first in order of a hash.  Both kinds weigh the same.  Rows without a
     value or label are left out, and both kinds must occur.
     """
-    order = Window.partitionBy("is_secret").orderBy(F.xxhash64("value", "before", "after"))
     known = findings.select("value", "before", "after", "is_secret").filter("length(value) > 0 and is_secret is not null").distinct()
-    known = known.withColumn("nth", F.row_number().over(order)).filter(F.col("nth") <= LEARNED_PER_KIND).checkpoint()
+    first = lambda kind: known.filter(F.col("is_secret") == kind).orderBy(F.xxhash64("value", "before", "after")).limit(LEARNED_PER_KIND)
+    known = first(True).union(first(False)).checkpoint()
     counts = {r.is_secret: r["count"] for r in known.groupBy("is_secret").count().collect()}
     if len(counts) < 2:
-        raise ValueError("real and false findings are both needed")
+        raise NothingToLearn("real and false findings are both needed")
     weight = F.when(F.col("is_secret"), 1.0 / counts[True]).otherwise(1.0 / counts[False]) * sum(counts.values()) / 2
     rows = _vectors(with_features(known)).select("vector", F.col("is_secret").cast("double").alias("label"), weight.alias("weight"))
     forest = RandomForestClassifier(
@@ -212,9 +213,15 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every candidate in the whole ``documents`` table with the forest's judgement.
 
     The table has no labels for secrets, so the forest learns from the
-    findings whose surroundings tell what they are.
+    findings whose surroundings tell what they are.  If these are all of one
+    kind, or none, every candidate stays, with a null score and judgement.
     """
     checkpoint_dir(spark)
     # the texts are searched once, for training and for the result
     found = candidates(read_table(spark, tables_dir, "documents", ["doc_id", "text"])).checkpoint()
-    return judge(found, train_forest(labelled_findings(found)))
+    try:
+        forest = train_forest(labelled_findings(found))
+    except NothingToLearn:
+        unknown = {"score": F.lit(None).cast("double"), "is_secret": F.lit(None).cast("boolean")}
+        return found.select("doc_id", "start", "value").withColumns(unknown)
+    return judge(found, forest)

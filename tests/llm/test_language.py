@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from corpus_pipeline import keep_known_languages
-from hourcast.llm.language import PAD, WINDOW, fit_language_network, gradients, identify_languages, new_network
+from hourcast.llm.language import PAD, WINDOW, document_languages, fit_language_network, gradients, identify_languages, new_network
 
 PARTS = {"aa": "ka lo mi tu re pa so".split(), "bb": "sch ung ver ßen ich tz äu".split(), "cc": "ción que ñar lla os".split()}
 
@@ -70,3 +70,12 @@ def test_gradients():
         down, _ = gradients(net, x, y)
         weight[at] += 1e-6
         assert grad[at] == pytest.approx((up - down) / 2e-6, rel=1e-3)
+
+
+def test_nothing_to_learn_from(spark, tmp_path):
+    docs = spark.createDataFrame([(1, "ka lo mi", None)], "doc_id long, text string, lang string")
+    for name, rows in (("unlabelled", docs), ("empty", docs.limit(0))):
+        rows.write.parquet(str(tmp_path / name / "documents.parquet"))
+    got = document_languages(spark, str(tmp_path / "unlabelled")).collect()
+    assert [(r.doc_id, r.lang_pred, r.score) for r in got] == [(1, "und", 0.0)]
+    assert document_languages(spark, str(tmp_path / "empty")).count() == 0

@@ -18,6 +18,7 @@ TEXTS = [
     "été naïve 中文 😀 \u0000 ￿ ẞ",
     "aaaaaaaaaaaaaaaaaaaaaaaaaaa bbbb ====================",
     "x" * 3000,
+    "".join(chr(0x4E00 + i * i % 5000) for i in range(300_000)),
     "many different words in a very long text " * 20000,
 ]
 

@@ -8,13 +8,15 @@ import numpy as np
 import pytest
 
 from hourcast.llm.quality import (
+    PAGE,
     PER_ROUND,
-    SHAPE,
+    SCORES,
     WORD_BUCKETS,
     Logistic,
     _matrices,
     _surest,
     _with_features,
+    document_quality,
     fit_quality_model,
     score_quality,
 )
@@ -54,10 +56,10 @@ def test_every_unlabelled_document_takes_part(spark):
     # one document that each view is surer of than of any other, wherever it stands
     sure = "\n".join(" ".join(GOOD) + "." for _ in range(3))
     docs = spark.createDataFrame([*rows, (77_777, sure)], "doc_id long, text string")
-    features = _with_features(docs)
+    features = _with_features(docs, {})
     models = {
         "text": Logistic(_matrices(features.filter("doc_id = 77777").toArrow())[0][0], -0.5, np.zeros(WORD_BUCKETS), np.ones(WORD_BUCKETS)),
-        "page": Logistic(np.zeros(len(SHAPE)), 0.0, np.zeros(len(SHAPE)), np.ones(len(SHAPE))),
+        "page": Logistic(np.zeros(len(PAGE)), 0.0, np.zeros(len(PAGE)), np.ones(len(PAGE))),
     }
     models["text"].weights = models["text"].weights * 20
     key = features.filter("doc_id = 77777").first().key
@@ -82,3 +84,24 @@ def test_both_classes_are_needed(spark, corpus):
     docs, labels, _ = corpus
     with pytest.raises(ValueError, match="good and bad"):
         fit_quality_model(docs, labels.filter("quality = 1"))
+
+
+def test_metadata_tell_documents_apart(spark):
+    # words and shape say nothing here
+    rng = random.Random(10)
+    rows = [(i, " ".join(rng.choice(BOTH) for _ in range(30)), "press" if i % 2 else "adverts", None) for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(200)], "doc_id long, quality int")
+    got = score_quality(docs, fit_quality_model(docs, labels)).filter("doc_id >= 200").collect()
+    assert sum((r.page_score >= 0.5) == (r.source == "press") for r in got) == len(got)
+
+
+def test_without_labels_scores_are_null(spark, tmp_path):
+    docs = spark.createDataFrame([(1, "a text", None, "web")], "doc_id long, text string, lang string, source string")
+    labels = spark.createDataFrame([], "doc_id long, quality int")
+    for i, rows in enumerate((docs, docs.limit(0))):
+        rows.write.parquet(str(tmp_path / str(i) / "documents.parquet"))
+        labels.write.parquet(str(tmp_path / str(i) / "labels.parquet"))
+        got = document_quality(spark, str(tmp_path / str(i)))
+        assert got.columns == ["doc_id", *SCORES]
+        assert [tuple(r) for r in got.collect()] == [(1, None, None, None)][i:]
