@@ -13,10 +13,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from hourcast.plans.common import load, store
+from hourcast.plans.ingest import VALIDATE_MESSAGES_SQL
 from hourcast.session import new_run_id
 from hourcast.sources.topic import read_topic_stream
 from hourcast.streaming import aggregates as agg
-from hourcast.streaming import ingest
+from hourcast.streaming import ingest, outages
 from hourcast.streaming.merge import read_merged
 
 # A stream takes a plain path for a folder; a pattern, even of one name, may match a file or a folder.
@@ -95,3 +96,35 @@ def hourly_series_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     q = ingest.run_stream(classified, agg.hourly_handler(table, first_batch=1), store(spark, "checkpoints", run))
     _drain(q)
     return agg.hourly_means_view(read_merged(spark, table))
+
+
+def station_outages(spark: SparkSession, tables_dir: str, minutes: int = 60) -> DataFrame:
+    """Times of over ``minutes`` in which a live station sent nothing, or only unusable readings.
+
+    The stream also reports each silence while it lasts; see
+    :func:`hourcast.streaming.outages.reported_silences`.
+    """
+    run = new_run_id("outages")
+    tables = store(spark, "streams", run)
+    classified = ingest.classify_stream(topic_stream(spark, tables_dir))
+    _drain(ingest.run_stream(classified, outages.silence_handler(tables, minutes), store(spark, "checkpoints", run)))
+    return outages.silences(spark, tables, minutes)
+
+
+# DuckDB statement of the same result, over views named after the tables.
+STATION_OUTAGES_SQL = f"""
+WITH r AS (
+  SELECT v.status, v.latitude, v.longitude, t."timestamp" AS broker_ts
+  FROM ({VALIDATE_MESSAGES_SQL}) v JOIN topic_records t USING (topic, "partition", "offset")),
+s AS (
+  SELECT latitude, longitude, broker_ts AS silent_from,
+         lead(broker_ts) OVER (PARTITION BY latitude, longitude ORDER BY broker_ts) AS silent_until
+  FROM r WHERE status = 'valid'),
+o AS (
+  SELECT * FROM s
+  WHERE epoch_us(coalesce(silent_until, (SELECT max("timestamp") FROM topic_records))) - epoch_us(silent_from) > 3600000000)
+SELECT o.latitude, o.longitude, silent_from, silent_until, count(r.status) AS rejected
+FROM o LEFT JOIN r ON r.status <> 'valid' AND r.latitude = o.latitude AND r.longitude = o.longitude
+  AND r.broker_ts > silent_from AND (silent_until IS NULL OR r.broker_ts < silent_until)
+GROUP BY ALL
+"""

@@ -2,7 +2,7 @@
 
 Running aggregates kept outside Spark's state store (hourly means, latest
 conditions, status counts) are stored as mergeable partial values: sums and
-counts, or maxima.  A batch reads and rewrites only the partitions with keys
+counts, maxima or minima.  A batch reads and rewrites only the partitions with keys
 that it touches.  Their new files lie beside the old ones, and a version, a
 small table that names the folder of every partition, is written last.  A
 version counts once it is complete, so a crash at any point leaves the one
@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 
 SUM = "sum"
 MAX = "max"
+MIN = "min"
+COMBINE = {SUM: F.sum, MAX: F.max, MIN: F.min}
 
 FOLDER = "_part"
 VERSION = "batch="
@@ -56,11 +58,11 @@ class MergedTable:
 
     ``partition`` is a column that follows from the keys, a date or a whole
     number.  ``values`` maps each value column to how it combines: ``"sum"``
-    adds, ``"max"`` keeps the greater (structs compare field by field).
+    adds, ``"max"`` keeps the greater and ``"min"`` the smaller (structs compare field by field).
     """
 
     def __init__(self, path: str, keys: Sequence[str], partition: str, values: dict[str, str]):
-        if unknown := set(values.values()) - {SUM, MAX}:
+        if unknown := set(values.values()) - set(COMBINE):
             raise ValueError(f"unknown ways to combine: {unknown}")
         self.path, self.keys, self.partition, self.values = path, list(keys), partition, values
         self._made: set[str] = set()
@@ -81,9 +83,10 @@ class MergedTable:
         replaced = {p: before[p] for p in touched if p in before}
         if replaced:
             new = new.unionByName(spark.read.parquet(*replaced.values()).withColumn(FOLDER, F.col(self.partition).cast("string")))
-        combine = [(F.sum if how == SUM else F.max)(c).alias(c) for c, how in self.values.items()]
+        combine = [COMBINE[how](c).alias(c) for c, how in self.values.items()]
         merged = new.groupBy(*self.keys, self.partition, FOLDER).agg(*combine)
-        after = before | (self._write_partitions(merged, touched) if touched else {})
+        # a table without rows has an empty partition, for its columns
+        after = before | (self._write_partitions(merged, touched) if touched or not before else {})
         self._write_version(spark, after, batch)
         self._delete(spark, [staged, *self._replaced])
         # whoever still reads the version before finds its files until the next batch
@@ -92,6 +95,9 @@ class MergedTable:
 
     def _write_partitions(self, merged: DataFrame, touched: list[str]) -> dict[str, str]:
         folder = os.path.join(self.path, "data", uuid.uuid4().hex)
+        if not touched:
+            merged.drop(FOLDER).write.parquet(folder)
+            return {"": folder}
         merged.hint("rebalance", FOLDER).write.partitionBy(FOLDER).parquet(folder)
         return {p: f"{folder}/{FOLDER}={p}" for p in touched}
 
