@@ -69,15 +69,21 @@ def _resolve(registry: reg.Registry) -> tuple[str, dict, dict, DataFrame]:
     return path, params, global_rows, reg.station_scalers(registry, path)
 
 
+def _with_station_scalers(rows: DataFrame, per_station: DataFrame) -> DataFrame:
+    """Hourly rows with their station's own scalers, if the version has any."""
+    if per_station.limit(1).count():
+        # a station's own scalers travel with its rows; the global ones with the weights
+        per = per_station.select(*[F.col(k).alias(f"_s_{k}") for k in ST], *[c for c in per_station.columns if c not in ST])
+        rows = rows.join(per, [F.col(k).eqNullSafe(F.col(f"_s_{k}")) for k in ST], "left").drop(*[f"_s_{k}" for k in ST])
+    return rows
+
+
 def scored_series(
     spark: SparkSession, tables_dir: str, rows: DataFrame, registry: reg.Registry | None = None
 ) -> DataFrame:
     """Every window within a ``split`` of the hourly ``rows``, scored with the current version, in °C."""
     path, params, global_rows, per_station = _resolve(registry or given_registry(spark, tables_dir))
-    if per_station.limit(1).count():
-        # a station's own scalers travel with its rows; the global ones with the weights
-        per = per_station.select(*[F.col(k).alias(f"_s_{k}") for k in ST], *[c for c in per_station.columns if c not in ST])
-        rows = rows.join(per, [F.col(k).eqNullSafe(F.col(f"_s_{k}")) for k in ST], "left").drop(*[f"_s_{k}" for k in ST])
+    rows = _with_station_scalers(rows, per_station)
     out = series_scoring.score_series(spark, rows, params, ST, STEPS, HORIZON, global_rows=global_rows)
     return out.select(*ST, "split", "ts", "actual", "predicted", F.lit(path).alias("path"))
 
@@ -219,6 +225,44 @@ def next_hour_forecast(spark: SparkSession, tables_dir: str, registry: reg.Regis
     return logged_station_forecasts(spark, tables_dir, registry or given_registry(spark, tables_dir))[0]
 
 
+def day_ahead_forecast(
+    spark: SparkSession, tables_dir: str, registry: reg.Registry | None = None, leads: int = 24
+) -> DataFrame:
+    """Every station's next ``leads`` hours, with the mean error that such forecasts had at each lead.
+
+    A forecast is an input of the next one, so errors grow with the lead.  The
+    past ones start from every 24 validation hours that ``leads`` more follow,
+    and count where the target hour has a temperature of its own.  The new
+    forecasts are logged to the prediction log.
+    """
+    path, params, global_rows, per_station = _resolve(registry or given_registry(spark, tables_dir))
+    readings = load(spark, tables_dir, "readings")
+    grid = hourly.hourly_grid(readings, ST).withColumn("measured", F.col("temperature"))
+    past = ft.split_chronological(hourly.add_calendar(hourly.fill_gaps(grid, ST)), ST, FRACTION).filter(F.col("split") == ft.VALIDATION)
+    newest = hourly.newest_features(readings, ST, STEPS)
+    last = newest.groupBy(*ST).agg(F.max("ts").alias("last"))
+    coming = last.select(*ST, F.explode(F.sequence(F.col("last") + one_hour(), F.col("last") + F.make_dt_interval(F.lit(0), F.lit(leads)), one_hour())).alias("ts"))
+    coming = newest.unionByName(hourly.add_calendar(coming), allowMissingColumns=True).withColumns({"split": F.lit("coming"), "measured": F.lit(None).cast("double")})
+    columns = [*ST, "ts", *hourly.FEATURES, "split", "measured"]
+    rows = _with_station_scalers(past.select(*columns).unionByName(coming.select(*columns)), per_station)
+    parts = series_scoring.forecast_ahead(spark, rows, params, ST, STEPS, leads, global_rows=global_rows)
+    ahead = F.col("split") == "coming"
+    own = lambda c: F.max(F.when(ahead, F.col(c)))
+    out = parts.groupBy(*ST, "lead").agg(
+        own("target_ts").alias("target_ts"), own("predicted").alias("predicted_temperature"),
+        F.sum("n").alias("past_forecasts"), F.sum("abs").alias("_abs"),
+    ).filter("target_ts is not null")
+    error = F.when(F.col("past_forecasts") > 0, F.col("_abs") / F.col("past_forecasts"))
+    requested = dt.datetime.now(dt.timezone.utc)
+    result = snapshot(
+        spark,
+        out.select(*ST, "lead", "target_ts", "predicted_temperature", "past_forecasts", error.alias("past_mae"), F.lit(path).alias("path")),
+        "day_ahead_forecast",
+    )
+    _log_predictions(spark, tables_dir, result, requested)
+    return result
+
+
 def raw_window_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Next-hour temperature from the 24 newest raw rows of the whole table, not resampled."""
     schema = "predicted_temperature double, predicted_temperature_next_hour double"
