@@ -1,13 +1,26 @@
-"""Connected components of an edge table, with DataFrame operations only."""
+"""Connected components of an edge table.
+
+Large graphs shrink in rounds of star steps, which are DataFrame operations.
+What fits into one partition of usual size is connected there in one step: each
+further round would cost the driver a dozen jobs for very little data.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from hourcast.session import checkpoint_dir
 
 MAX_ROUNDS = 100
+#: Edges that one task connects, about 32 MB: of numbers, and of strings such as urls.
+EDGES_PER_TASK, STRING_EDGES_PER_TASK = 2_000_000, 200_000
 
 
 def _to_smallest(edges: DataFrame) -> DataFrame:
@@ -43,10 +56,42 @@ def _round(edges: DataFrame) -> DataFrame:
     return linked.union(own).filter("u > v").distinct()
 
 
+def smallest_connected(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
+    """For each of the nodes 0, 1, ... the smallest one that the edges (a, b) connect it with."""
+    root = np.arange(nodes)
+    while True:
+        smaller = np.minimum(root[a], root[b])
+        before = root.copy()
+        for side in (a, b):
+            np.minimum.at(root, before[side], smaller)
+            np.minimum.at(root, side, smaller)
+        root = root[root]
+        if (root == before).all():
+            return root
+
+
+def _connected_at_once(edges: DataFrame) -> DataFrame:
+    """(node, component) of few edges (u, v), in one task."""
+    kind = edges.schema["u"].dataType.simpleString()
+
+    def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches(found) if (found := list(batches)) else None
+        if table is None or not table.num_rows:
+            return
+        u, v = table["u"], table["v"]
+        nodes = pc.unique(pa.chunked_array(u.chunks + v.chunks))
+        nodes = nodes.take(pc.sort_indices(nodes))
+        at = [pc.index_in(side, nodes).to_numpy() for side in (u, v)]
+        component = nodes.take(pa.array(smallest_connected(*at, len(nodes))))
+        yield from pa.table({"node": nodes, "component": component}).to_batches(max_chunksize=100_000)
+
+    return edges.coalesce(1).mapInArrow(connect, f"node {kind}, component {kind}")
+
+
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """(node, component) for every node of an edge; component is its smallest reachable node.
 
-    ``src`` and ``dst`` may have any ordered type.  Edges with a null end and
+    ``src`` and ``dst`` are numbers or strings.  Edges with a null end and
     edges from a node to itself link nothing; a node that has no other edge
     is absent.  Alternating star steps need a number of rounds that grows
     with the logarithm of the graph's size.  Every round is checkpointed to
@@ -55,7 +100,10 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     checkpoint_dir(edges.sparkSession)
     a, b = F.col(src), F.col(dst)
     now = edges.filter(a != b).select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct().checkpoint()
+    few = STRING_EDGES_PER_TASK if now.schema["u"].dataType == StringType() else EDGES_PER_TASK
     for _ in range(MAX_ROUNDS):
+        if now.count() <= few:
+            return _connected_at_once(now)
         if not _unsettled(now):
             break
         now = _round(now).checkpoint()

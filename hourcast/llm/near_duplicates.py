@@ -34,7 +34,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourcast.llm.components import connected_components
+from hourcast.llm.components import connected_components, smallest_connected
 from hourcast.llm.words import U, mix, shingle_hashes, text_buffer
 from hourcast.plans.common import snapshot
 from hourcast.session import checkpoint_dir, ship_package
@@ -191,16 +191,7 @@ def _to_roots(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """One edge for each document that the edges (a, b) connect: to the smallest it is connected with."""
     docs, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
     one, two = ends[: len(a)], ends[len(a) :]
-    root = np.arange(len(docs))
-    while True:
-        smaller = np.minimum(root[one], root[two])
-        before = root.copy()
-        for side in (one, two):
-            np.minimum.at(root, before[side], smaller)
-            np.minimum.at(root, side, smaller)
-        root = root[root]
-        if (root == before).all():
-            break
+    root = smallest_connected(one, two, len(docs))
     moved = root != np.arange(len(docs))
     return docs[moved], docs[root[moved]]
 
