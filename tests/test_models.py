@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -39,6 +40,16 @@ def _loop_forecast(params, x):
     return float((a @ params["dense_1/kernel"] + params["dense_1/bias"])[0])
 
 
+def test_network_keeps_inputs_not_all_gates_of_every_step():
+    params, x = nw.init_params(3), np.random.default_rng(3).normal(size=(512, 24, 4)).astype(np.float32)
+    tracemalloc.start()
+    found = nw.forward(params, x)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 8e6  # the gates' inputs of all 24 steps alone take 12.6 MB, more than a core's cache
+    np.testing.assert_allclose(found[:20, 0], [_loop_forecast(params, w) for w in x[:20]], atol=1e-5)
+
+
 def test_score_windows_matches_loop(spark, small_dir):
     registry = models.given_registry(spark, small_dir)
     path = reg.current_model(registry).collect()[0]["path"]
