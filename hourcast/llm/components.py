@@ -88,21 +88,23 @@ def _connected_at_once(edges: DataFrame) -> DataFrame:
     return edges.coalesce(1).mapInArrow(connect, f"node {kind}, component {kind}")
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", at_once: bool = True) -> DataFrame:
     """(node, component) for every node of an edge; component is its smallest reachable node.
 
     ``src`` and ``dst`` are numbers or strings.  Edges with a null end and
     edges from a node to itself link nothing; a node that has no other edge
     is absent.  Alternating star steps need a number of rounds that grows
     with the logarithm of the graph's size.  Every round is checkpointed to
-    the shared folder, so a lost executor costs one round at most.
+    the shared folder, so a lost executor costs one round at most.  With
+    ``at_once`` false, small graphs take these steps too and need no Python
+    on the executors.
     """
     checkpoint_dir(edges.sparkSession)
     a, b = F.col(src), F.col(dst)
     now = edges.filter(a != b).select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct().checkpoint()
     few = STRING_EDGES_PER_TASK if now.schema["u"].dataType == StringType() else EDGES_PER_TASK
     for _ in range(MAX_ROUNDS):
-        if now.count() <= few:
+        if at_once and now.count() <= few:
             return _connected_at_once(now)
         if not _unsettled(now):
             break

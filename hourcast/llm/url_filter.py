@@ -143,7 +143,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """
     pages = pages.select("page_id", "url", "html")
     found = lambda url: longest_rule(url_host(url), url_path(url), rules)
-    groups = connected_components(alias_edges(pages))
+    groups = connected_components(alias_edges(pages), at_once=False)
     known = groups.withColumn("found", found(F.col("node")))
     decided = known.groupBy("component").agg(
         F.coalesce(F.bool_or("found.allow"), F.lit(True)).alias("shared_allow")
