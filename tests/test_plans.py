@@ -18,6 +18,12 @@ def test_hourly_series_takes_two_exchanges(spark, small_dir):
     assert plan.count("Exchange hashpartitioning") == 2
 
 
+def test_only_hours_with_readings_are_sorted_and_filled(spark, small_dir):
+    plan = _plan(series.gap_fill(spark, small_dir))
+    added = plan.index("Generate explode")  # steps further up in the plan would see the empty hours too
+    assert plan.index("Window [") > added and plan.index("Sort [") > added
+
+
 def test_windows_reuse_the_station_partitioning(spark, small_dir):
     plan = _plan(ft.sliding_windows(training_data.station_features(spark, small_dir)))
     assert plan.count("Exchange hashpartitioning") == 2
