@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from hourcast.operators import features as ft
 from hourcast.operators import network as nw
 from hourcast.operators import registry as reg
-from hourcast.operators import scoring
+from hourcast.operators import scoring, series_scoring
 from hourcast.operators import training as training_ops
 from hourcast.operators.training import early_stopping_table, stopping_decisions, train_forecaster, with_rounds
 from hourcast.plans import models
@@ -242,3 +242,13 @@ def test_versions_in_groups_compare_alike(spark, small_dir, monkeypatch):
     assert len(whole) > 2 and sorted(whole["rank"])[0] == 1 and (whole.rmse >= whole.mae).all()
     monkeypatch.setattr(models, "VERSIONS_AT_ONCE", 3)
     assert_same_rows(models.version_comparison(spark, small_dir).toPandas(), whole, rel=1e-6)
+
+
+def test_equal_windows_run_through_the_network_once(monkeypatch):
+    rng = np.random.default_rng(1)
+    distinct = rng.normal(size=(5, 24, 4)).astype(np.float32)
+    x, params, forward, seen = distinct[[0, 1, 0, 2, 3, 4, 4, 0]], nw.init_params(3), nw.forward, []
+    monkeypatch.setattr(nw, "forward", lambda p, w: seen.append(len(w)) or forward(p, w))
+    scalers = np.zeros((8, 4)), np.ones((8, 4)), np.zeros(8), np.ones(8)
+    assert np.allclose(series_scoring.run_scaled(params, x, scalers), forward(params, x)[:, 0], atol=1e-6)
+    assert seen == [5]
