@@ -29,6 +29,13 @@ def test_windows_reuse_the_station_partitioning(spark, small_dir):
     assert plan.count("Exchange hashpartitioning") == 2
 
 
+def test_cutting_windows_sorts_no_hours_again(spark, small_dir):
+    features = training_data.station_features(spark, small_dir)
+    sorts = _plan(ft.split_chronological(features)).count("Sort [")
+    assert _plan(ft.sliding_windows(features)).count("Sort [") == sorts
+    assert _plan(ft.persistence_pairs(features)).count("Sort [") == sorts
+
+
 def test_top_k_per_station_is_a_grouped_limit(spark, small_dir):
     plan = _plan(series.latest_readings(spark, small_dir))
     assert "WindowGroupLimit" in plan
