@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from hourcast.operators import hourly
 from hourcast.operators import network as nw
 from hourcast.operators import registry as reg
+from hourcast.operators import series_scoring
 from hourcast.plans import models
 from hourcast.plans.common import load
 
@@ -56,3 +57,22 @@ def test_day_ahead_equals_a_plain_loop(spark, small_dir):
     coming = day(rows.tail(24))
     assert list(got.target_ts) == [ts for ts, _ in coming]
     assert list(got.predicted_temperature) == pytest.approx([p for _, p in coming], rel=1e-3, abs=0.01)
+
+
+@pytest.mark.parametrize("steps,leads", [(24, 24), (5, 9), (6, 3)])
+def test_windows_share_the_hours_they_have_in_common(monkeypatch, steps, leads):
+    rng, hour = np.random.default_rng(5), np.arange(240.0)
+    hours = np.column_stack([rng.normal(10, 5, 240), rng.normal(60, 9, 240), hour % 24, hour // 24 % 7])
+    hours[200, 1] = np.nan
+    params, mean, scale = nw.init_params(2), np.nanmean(hours, axis=0), np.nanstd(hours, axis=0)
+    ends, read, advance = np.arange(steps - 1, 240 - leads), [], nw._advance
+    monkeypatch.setattr(nw, "_advance", lambda w, col, *state: (read.append(col.shape[1]), advance(w, col, *state)))
+    got = series_scoring.run_ahead(params, hours, ends, steps, leads, (mean, scale, mean[0], scale[0]))
+    known, forecast = 240 * steps, sum(min(lead, steps) for lead in range(leads)) * len(ends)
+    assert sum(read) <= known + forecast
+
+    x = np.stack([hours[i - steps + 1 : i + 1] for i in ends])
+    for lead in range(1, leads + 1):
+        plain = nw.forward(params, ((x - mean) / scale).astype(np.float32))[:, 0] * scale[0] + mean[0]
+        assert got[:, lead - 1] == pytest.approx(plain, abs=1e-4, nan_ok=True)
+        x = np.concatenate([x[:, 1:], np.column_stack([plain, x[:, 0, 1], hours[ends + lead, 2:]])[:, None]], axis=1)
