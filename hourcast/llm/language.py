@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hourcast.llm.errors import NothingToLearn
-from hourcast.llm.words import text_buffer
+from hourcast.llm.words import chunks, text_buffer
 from hourcast.session import ship_package
 from hourcast.sources.tables import read_table
 
@@ -32,8 +32,8 @@ FILTERS = 12
 EMBEDDING = 8
 #: The symbol after the end of a text; bytes are 0 to 255.
 PAD = 256
-#: Windows that one step of the prediction holds in memory.
-STEP = 2048
+#: Windows that one step of the prediction holds in memory, about 6 MB.
+STEP = 256
 #: Most labelled texts per language and windows per text that training reads.
 TEXTS_PER_LANGUAGE, WINDOWS_PER_TEXT = 600, 4
 
@@ -265,16 +265,19 @@ def identify_languages(docs: DataFrame, net: ByteNetwork, text: str = "text") ->
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         predictor = Predictor(model.value)
         names = np.array(model.value.languages)
-        for b in batches:
-            p = predictor.texts(*text_buffer(b.column(b.schema.get_field_index(text))))
-            letters = b.column(b.num_columns - 1).to_numpy(zero_copy_only=False).astype(bool)
-            best = p.argmax(axis=1) if len(p) else np.zeros(0, int)
-            label = np.where(letters, names[best], UNKNOWN)
-            score = np.where(letters, p.max(axis=1, initial=0), 0.0)
-            yield pa.RecordBatch.from_arrays(
-                [*b.columns[:-1], pa.array(label.astype(object), pa.string()), pa.array(score, pa.float64())],
-                names=[*b.schema.names[:-1], "lang_pred", "score"],
-            )
+        for batch in batches:
+            data, offsets = text_buffer(batch.column(batch.schema.get_field_index(text)))
+            # whole batches would take their size in memory again on the way back
+            for first, last in chunks(offsets):
+                b = batch.slice(first, last - first)
+                p = predictor.texts(data, offsets[first : last + 1])
+                letters = b.column(b.num_columns - 1).to_numpy(zero_copy_only=False).astype(bool)
+                label = np.where(letters, names[p.argmax(axis=1)], UNKNOWN)
+                score = np.where(letters, p.max(axis=1), 0.0)
+                yield pa.RecordBatch.from_arrays(
+                    [*b.columns[:-1], pa.array(label.astype(object), pa.string()), pa.array(score, pa.float64())],
+                    names=[*b.schema.names[:-1], "lang_pred", "score"],
+                )
 
     has_letter = F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
     schema = kept.withColumns({"lang_pred": F.lit(""), "score": F.lit(0.0)}).schema

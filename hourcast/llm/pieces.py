@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourcast.llm.words import U, WordTable, encoded_texts, mix
+from hourcast.llm.words import CHUNK, U, WordTable, encoded_texts, mix
 from hourcast.session import ship_package
 from hourcast.sources.tables import read_table
 
@@ -291,7 +291,7 @@ def encode_pieces(docs: DataFrame, model: PieceModel, name: str = "model", decod
         pieces = pa.array(shared.value.text, pa.binary())
         for b in batches:
             texts, done = b.column(b.num_columns - 1), 0
-            for ids, size in encoded_texts(texts, piece_word_starts, words[0]):
+            for ids, size in encoded_texts(texts, piece_word_starts, words[0], CHUNK):
                 ends = np.concatenate([[0], np.cumsum(size)]).astype(np.int32)
                 null = texts.slice(done, len(size)).is_null()
                 lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(ids.astype(np.int32)), mask=null)

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
 
 from corpus_pipeline import keep_known_languages
-from hourcast.llm.language import PAD, WINDOW, document_languages, fit_language_network, gradients, identify_languages, new_network
+from hourcast.llm.language import PAD, WINDOW, Predictor, document_languages, fit_language_network, gradients, identify_languages, new_network
 
 PARTS = {"aa": "ka lo mi tu re pa so".split(), "bb": "sch ung ver ßen ich tz äu".split(), "cc": "ción que ñar lla os".split()}
 
@@ -79,3 +80,12 @@ def test_nothing_to_learn_from(spark, tmp_path):
     got = document_languages(spark, str(tmp_path / "unlabelled")).collect()
     assert [(r.doc_id, r.lang_pred, r.score) for r in got] == [(1, "und", 0.0)]
     assert document_languages(spark, str(tmp_path / "empty")).count() == 0
+
+
+def test_long_text_takes_little_memory():
+    predictor, data = Predictor(new_network(["aa", "bb"])), np.full(1 << 20, ord("a"), np.uint8)
+    tracemalloc.start()
+    predictor.texts(data, np.array([0, len(data)]))
+    _, most = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert most < 16 << 20
